@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,16 +16,19 @@ def streaming_new_user_profiles(spark: SparkSession, data_dir: str, out_dir: str
                                 stream: DataFrame | None = None) -> DataFrame:
     """New users' seed-movie profiles, kept current as answers arrive.
 
-    Seeds are computed once from the static tables.  Each micro-batch keeps
+    Seeds are computed once from the static tables and saved with the job.  Each micro-batch keeps
     answers about seeds, reduces them to the latest per (user, movie) by
     (answered_at, answer), and merges them into ``out_dir/answers`` keeping the
     later one, whatever order rows arrive in.  The profile is the merged
     answers of 1 to 5.
     """
     out = out_dir or new_run_dir(spark, "new-user-profiles")
-    seeds = onboarding_movie_seeds(spark, data_dir).select("movie_id")
-    seeds.write.parquet(f"{out}/seeds")
-    seed_ids = spark.read.parquet(f"{out}/seeds")
+    try:
+        # Seeds are fixed for the life of the stream: a restart reuses the saved ones.
+        seed_ids = spark.read.parquet(f"{out}/seeds")
+    except AnalysisException:
+        onboarding_movie_seeds(spark, data_dir).select("movie_id").write.parquet(f"{out}/seeds")
+        seed_ids = spark.read.parquet(f"{out}/seeds")
     source = stream if stream is not None else stream_table(spark, data_dir, "movie_answers")
     about_seeds = source.where(F.col("answer").isNotNull()).join(
         F.broadcast(seed_ids), "movie_id", "left_semi")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, VarianceThresholdSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,28 +36,58 @@ def tree_pipeline(num_features: int = NUM_FEATURES, max_depth: int = 5, max_bins
     return Pipeline(stages=[tf, dt])
 
 
-def fit_tree(examples: DataFrame, **params) -> PipelineModel:
-    """Fit the term-count tree on (tokens, label) rows."""
-    return tree_pipeline(**params).fit(examples)
+def fit_tree(examples: DataFrame, num_features: int = NUM_FEATURES, max_depth: int = 5,
+             max_bins: int = 32, impurity: str = "gini", seed: int = TREE_SEED,
+             tokens_col: str = "tokens", label_col: str = "label") -> PipelineModel:
+    """Fit the term-count tree on (tokens, label) rows.
+
+    Buckets whose count never varies (most often: no line uses them) cannot
+    give a split, so they are dropped before the tree is grown: the tree then
+    scans only the buckets in use.  The kept buckets stay in their original
+    order, so the fitted tree is the one grown on all buckets; its feature
+    indices refer to the kept buckets (see ``tree_feature_map``).
+    """
+    tf = HashingTF(inputCol=tokens_col, outputCol="term_counts", numFeatures=num_features)
+    counted = tf.transform(examples)
+    selector = VarianceThresholdSelector(featuresCol="term_counts", outputCol="features",
+                                         varianceThreshold=0.0).fit(counted)
+    dt = DecisionTreeClassifier(labelCol=label_col, featuresCol="features", maxDepth=max_depth,
+                                maxBins=max_bins, impurity=impurity, seed=seed)
+    if not selector.selectedFeatures:
+        dt.setFeaturesCol("term_counts")
+        return PipelineModel(stages=[tf, dt.fit(counted)])
+    return PipelineModel(stages=[tf, selector, dt.fit(selector.transform(counted))])
 
 
 def tree_model(model: PipelineModel) -> DecisionTreeClassificationModel:
     return model.stages[-1]
 
 
-def node_table(spark: SparkSession, model: DecisionTreeClassificationModel, path: str) -> DataFrame:
-    """Save the tree under ``path`` and return its nodes as a table.
+def tree_feature_map(model: PipelineModel) -> list[int] | None:
+    """Original bucket of each tree feature index, or None when no bucket was dropped."""
+    for stage in model.stages:
+        if hasattr(stage, "selectedFeatures"):
+            return list(stage.selectedFeatures)
+    return None
+
+
+def node_table(spark: SparkSession, model: PipelineModel, path: str) -> DataFrame:
+    """Save the tree of a fitted term-count pipeline under ``path`` and return its nodes.
 
-    Columns: node_id, depth, is_leaf, feature, threshold, left_child, right_child,
-    class_0, class_1 (training counts reaching the node), prediction, impurity,
-    gain.  A row goes left when feature value <= threshold.
+    Columns: node_id, depth, is_leaf, feature (the term bucket), threshold,
+    left_child, right_child, class_0, class_1 (training counts reaching the
+    node), prediction, impurity, gain.  A row goes left when its count in the
+    bucket is <= threshold.
     """
-    model.write().save(path)
+    tree_model(model).write().save(path)
     raw = spark.read.parquet(f"{path}/data")
+    feature_map = tree_feature_map(model)
+    index = F.col("split.featureIndex")
+    bucket = index if feature_map is None else F.element_at(F.lit(feature_map), index + 1)
     nodes = raw.select(
         F.col("id").alias("node_id"),
         (F.col("leftChild") < 0).alias("is_leaf"),
-        F.when(F.col("leftChild") >= 0, F.col("split.featureIndex")).alias("feature"),
+        F.when(F.col("leftChild") >= 0, bucket).alias("feature"),
         F.when(F.col("leftChild") >= 0, F.get(F.col("split.leftCategoriesOrThreshold"), 0))
         .alias("threshold"),
         F.when(F.col("leftChild") >= 0, F.col("leftChild")).alias("left_child"),

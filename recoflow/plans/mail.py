@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from recoflow.functions.hashing import uniform_hash
 from recoflow.functions.text import tokenize
-from recoflow.operators.tree import NUM_FEATURES, fit_tree, node_table, term_count_rows, tree_model
+from recoflow.operators.tree import (NUM_FEATURES, fit_tree, node_table, term_count_rows,
+                                     tree_feature_map, tree_model)
 from recoflow.session import new_run_dir
 from recoflow.sources.mail import class_label, mail_examples as examples_of, read_mail_lines
 
@@ -135,23 +136,28 @@ def decision_tree_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def decision_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted mail tree as a node table (saved under the work folder)."""
     path = new_run_dir(spark, "decision-tree")
-    return node_table(spark, tree_model(_fitted(spark, data_dir)), f"{path}/tree")
+    return node_table(spark, _fitted(spark, data_dir), f"{path}/tree")
 
 
 def fit_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the depth-5 gini tree on hashed term counts of all lines; one summary row.
 
-    Columns: lines (training rows), nodes, depth, features (the vector size),
-    root_feature and root_threshold, model_path (where the model is saved).
+    Columns: lines (training rows), nodes, depth, features (hash buckets),
+    used_features (buckets whose count varies), root_feature and root_threshold,
+    model_path (where the model is saved).
     """
-    model = tree_model(_fitted(spark, data_dir))
+    fitted = _fitted(spark, data_dir)
+    model = tree_model(fitted)
+    used = tree_feature_map(fitted)
     path = f"{new_run_dir(spark, 'decision-tree')}/tree"
-    nodes = node_table(spark, model, path)
+    nodes = node_table(spark, fitted, path)
     root = nodes.where(F.col("node_id") == 0)
     return root.select(
         (F.col("class_0") + F.col("class_1")).cast("bigint").alias("lines"),
         F.lit(model.numNodes).alias("nodes"), F.lit(model.depth).alias("depth"),
-        F.lit(model.numFeatures).alias("features"), F.col("feature").alias("root_feature"),
+        F.lit(NUM_FEATURES).alias("features"),
+        F.lit(model.numFeatures if used is None else len(used)).alias("used_features"),
+        F.col("feature").alias("root_feature"),
         F.col("threshold").alias("root_threshold"), F.lit(path).alias("model_path"))
 
 
@@ -165,7 +171,7 @@ def text_classifier(spark: SparkSession, data_dir: str, output_dir: str | None =
     out = output_dir or new_run_dir(spark, "text-classifier")
     model = _fitted(spark, data_dir)
     model.write().save(f"{out}/pipeline")
-    node_table(spark, tree_model(model), f"{out}/tree").write.parquet(f"{out}/nodes")
+    node_table(spark, model, f"{out}/tree").write.parquet(f"{out}/nodes")
     tree_predictions(spark, data_dir).write.parquet(f"{out}/predictions")
     predictions = spark.read.parquet(f"{out}/predictions")
     (predictions.where(F.col("in_test"))

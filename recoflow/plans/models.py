@@ -15,11 +15,28 @@ from pyspark.sql import DataFrame, SparkSession
 from recoflow.session import new_run_dir
 
 _CACHE: dict[tuple, tuple[DataFrame, DataFrame]] = {}
+_TABLES: dict[tuple, DataFrame] = {}
 
 
 def clear_cache() -> None:
-    """Forget fitted models (the written factor folders stay where they are)."""
+    """Forget fitted models and saved inputs (the written folders stay where they are)."""
     _CACHE.clear()
+    _TABLES.clear()
+
+
+def cached_table(spark: SparkSession, key: tuple, build: Callable[[], DataFrame], job: str
+                 ) -> DataFrame:
+    """Write ``build()`` once under the work folder and reuse it for ``key``.
+
+    Used for small inputs that several steps of a job share (new users'
+    profiles, with their id check), so each is computed and checked once.
+    """
+    full_key = (spark.sparkContext.applicationId,) + key
+    if full_key not in _TABLES:
+        path = new_run_dir(spark, job)
+        build().write.parquet(path)
+        _TABLES[full_key] = spark.read.parquet(path)
+    return _TABLES[full_key]
 
 
 def cached_factors(spark: SparkSession, key: tuple,

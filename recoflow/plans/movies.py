@@ -21,7 +21,7 @@ from recoflow.operators.factors import dot, fit_als, score_pairs
 from recoflow.operators.merge import latest_ratings as latest_of, merge_batch
 from recoflow.operators.splits import SPLIT_NAMES, id_product_split as id_split, timestamp_split as ts_split
 from recoflow.operators.topk import top_k_by_dot
-from recoflow.plans.models import cached_factors
+from recoflow.plans.models import cached_factors, cached_table
 from recoflow.session import new_run_dir
 from recoflow.sources.ratings import (catalog_titles, load_movies as read_catalog, quarantined_answers,
                                       quarantined_ratings, read_ratings, valid_ratings)
@@ -221,12 +221,16 @@ def assert_new_users(new_users: DataFrame, existing_users: DataFrame, what: str)
 def new_user_movie_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """New users' answers about the seed movies as rating rows (user_id, movie_id, rating).
 
-    Fails when a new user id already occurs in ``movie_ratings``.
+    Fails when a new user id already occurs in ``movie_ratings``.  Built and
+    checked once per application and data folder, then shared by the jobs.
     """
-    answers = read_table(spark, data_dir, "movie_answers")
-    assert_new_users(answers, read_ratings(spark, data_dir), "movie_ratings")
-    seeds = onboarding_movie_seeds(spark, data_dir)
-    return movie_profiles(answers, seeds)
+
+    def build():
+        answers = read_table(spark, data_dir, "movie_answers")
+        assert_new_users(answers, read_ratings(spark, data_dir), "movie_ratings")
+        return movie_profiles(answers, onboarding_movie_seeds(spark, data_dir))
+
+    return cached_table(spark, ("movie_profiles", data_dir), build, "movie-profiles")
 
 
 def quarantine_movie_answers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -417,11 +421,6 @@ def write_current_ratings(current: DataFrame, table_dir: str, buckets: int = 16)
 # Explicit factor model.
 
 
-def _profiles_unchecked(spark: SparkSession, data_dir: str) -> DataFrame:
-    answers = read_table(spark, data_dir, "movie_answers")
-    return movie_profiles(answers, onboarding_movie_seeds(spark, data_dir))
-
-
 def explicit_training(spark: SparkSession, data_dir: str, split: str = "id_product") -> DataFrame:
     """Training rows: the training part of a split plus every new-user profile row."""
     ratings = load_ratings(spark, data_dir)
@@ -524,13 +523,34 @@ def validation_rmse(spark: SparkSession, data_dir: str, rank: int = EXPLICIT_RAN
 
 
 def als_rank_selection(spark: SparkSession, data_dir: str, ranks=(8, 12),
-                       regs=(0.01, 0.1, 1.0)) -> DataFrame:
-    """Validation RMSE over a grid of rank and regularisation; the best row is chosen."""
-    rows = []
-    for rank in ranks:
-        for reg in regs:
-            r = validation_rmse(spark, data_dir, rank=rank, reg=reg).collect()[0]
-            rows.append((rank, float(reg), r["rmse"], r["n_scored"]))
+                       regs=(0.01, 0.1, 1.0), parallelism: int = 3) -> DataFrame:
+    """Validation RMSE over a grid of rank and regularisation; the best row is chosen.
+
+    Training and validation rows are written once and shared by every grid
+    point; the fits run as concurrent Spark jobs from ``parallelism`` threads.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    base = new_run_dir(spark, "rank-selection")
+    explicit_training(spark, data_dir, "timestamp").write.parquet(f"{base}/training")
+    val = ts_split(load_ratings(spark, data_dir)).where(F.col("split") == "validation")
+    val.select("user_id", "movie_id", "rating").write.parquet(f"{base}/validation")
+    train = spark.read.parquet(f"{base}/training")
+    validation = spark.read.parquet(f"{base}/validation")
+
+    def point(grid):
+        rank, reg = grid
+        model = fit_als(train, "user_id", "movie_id", "rating", rank=rank,
+                        max_iter=EXPLICIT_ITERATIONS, reg=reg)
+        users = model.userFactors.select(F.col("id").cast("bigint").alias("id"), "features")
+        items = model.itemFactors.select(F.col("id").cast("bigint").alias("id"), "features")
+        r = squared_error_summary(validation, users, items).collect()[0]
+        rmse = r["rmse"] if r["n_scored"] else None
+        return rank, float(reg), rmse, r["n_scored"]
+
+    grid = [(rank, reg) for rank in ranks for reg in regs]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        rows = list(pool.map(point, grid))
     finite = [r for r in rows if r[2] is not None and not math.isnan(r[2])]
     best = min(finite, key=lambda r: (r[2], r[0], r[1])) if finite else None
     return spark.createDataFrame(
@@ -546,7 +566,7 @@ def recommend_all_users_explicit(spark: SparkSession, data_dir: str,
     candidates = movies.join(catalog_ids, movies["id"] == catalog_ids["movie_id"], "left_semi") \
         .select(F.col("id").alias("movie_id"), "features")
     seen = load_ratings(spark, data_dir).select("user_id", "movie_id").unionByName(
-        _profiles_unchecked(spark, data_dir).select("user_id", "movie_id"))
+        new_user_movie_profiles(spark, data_dir).select("user_id", "movie_id"))
     return top_k_by_dot(users.select(F.col("id").alias("user_id"), "features"), candidates, k,
                         exclude=seen, user_col="user_id", item_col="movie_id")
 

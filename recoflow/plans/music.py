@@ -11,7 +11,7 @@ from recoflow.operators.aliases import (alias_anomalies as anomalies_of, merge_p
 from recoflow.operators.approx import approx_distinct_per_key, heavy_hitters
 from recoflow.operators.factors import fit_als
 from recoflow.operators.topk import top_k_by_dot
-from recoflow.plans.models import cached_factors
+from recoflow.plans.models import cached_factors, cached_table
 from recoflow.plans.movies import assert_new_users
 from recoflow.session import new_run_dir
 from recoflow.sources.artists import (alias_targets, artist_line_rejects as rejects_of, artist_names,
@@ -256,10 +256,17 @@ def artist_profiles(answers: DataFrame, seeds: DataFrame) -> DataFrame:
 
 
 def new_user_artist_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New users' answers about seed artists as play rows; fails on a user id already in plays."""
-    answers = read_table(spark, data_dir, "artist_answers")
-    assert_new_users(answers, _plays(spark, data_dir), "artist_plays")
-    return artist_profiles(answers, artist_seeds(spark, data_dir))
+    """New users' answers about seed artists as play rows; fails on a user id already in plays.
+
+    Built and checked once per application and data folder, then shared.
+    """
+
+    def build():
+        answers = read_table(spark, data_dir, "artist_answers")
+        assert_new_users(answers, _plays(spark, data_dir), "artist_plays")
+        return artist_profiles(answers, artist_seeds(spark, data_dir))
+
+    return cached_table(spark, ("artist_profiles", data_dir), build, "artist-profiles")
 
 
 def quarantine_artist_answers(spark: SparkSession, data_dir: str) -> DataFrame:

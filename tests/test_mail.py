@@ -102,3 +102,22 @@ def test_error_rate_laws(spark, small_dir):
     paths = mail._examples(spark, small_dir).select("path", "in_test").distinct().collect()
     share = sum(p["in_test"] for p in paths) / len(paths)
     assert abs(share - 0.3) <= 4 * (0.21 / len(paths)) ** 0.5
+
+
+def test_dropping_constant_buckets_keeps_the_tree(spark, small_dir):
+    from recoflow.operators.tree import tree_pipeline
+    examples = mail._examples(spark, small_dir)
+    full = tree_pipeline().fit(examples.select("tokens", "label"))
+    slim = mail._fitted(spark, small_dir)
+    nodes = mail.decision_tree_nodes(spark, small_dir).collect()
+    full_tree = full.stages[-1]
+    assert full_tree.numNodes == slim.stages[-1].numNodes == len(nodes)
+    assert full_tree.depth == max(n["depth"] for n in nodes)
+    splits_full = sorted((int(line.split("feature ")[1].split(" ")[0]),
+                          float(line.split("<= ")[1].rstrip(")")))
+                         for line in full_tree.toDebugString.splitlines() if "<=" in line)
+    splits_table = sorted((n["feature"], n["threshold"]) for n in nodes if not n["is_leaf"])
+    assert splits_full == splits_table
+    a = {(r["path"], r["line_no"]): r["prediction"] for r in full.transform(examples).collect()}
+    b = {(r["path"], r["line_no"]): r["prediction"] for r in slim.transform(examples).collect()}
+    assert a == b

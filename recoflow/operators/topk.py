@@ -90,9 +90,12 @@ def top_k_by_dot(users: DataFrame, items: DataFrame, k: int, exclude: DataFrame
     out_schema = f"{user_col} bigint, rank int, {item_col} bigint, score double"
     u = users.select(F.col(user_col).cast("bigint").alias("_u"), F.col("features").alias("_uf"))
     if exclude is not None:
+        # Distinct pairs first: that shuffle hashes (user, item), so a very active
+        # user's rows spread over many tasks, and the per-user list that follows
+        # holds each item once, so it is bounded by the item count.
         seen = (exclude.select(F.col(user_col).cast("bigint").alias("_u"),
-                               F.col(item_col).cast("bigint").alias("_i"))
-                .groupBy("_u").agg(F.collect_set("_i").alias("_seen")))
+                               F.col(item_col).cast("bigint").alias("_i")).distinct()
+                .groupBy("_u").agg(F.collect_list("_i").alias("_seen")))
         u = u.join(seen, "_u", "left")
     else:
         u = u.withColumn("_seen", F.lit(None).cast("array<bigint>"))

@@ -8,6 +8,7 @@ under their own names, for checking the jobs on small data.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 from pyspark.sql import DataFrame, SparkSession
@@ -211,9 +212,14 @@ def movie_profiles(answers: DataFrame, seeds: DataFrame) -> DataFrame:
 
 
 def assert_new_users(new_users: DataFrame, existing_users: DataFrame, what: str) -> None:
-    """Fail when a new user id already occurs among existing users."""
-    clash = new_users.select("user_id").distinct().join(
-        existing_users.select("user_id"), "user_id", "left_semi").limit(1).collect()
+    """Fail when a new user id already occurs among existing users.
+
+    The existing side (all raters) is the streamed side of a left-semi join, so
+    the distinct new ids are the build side, which adaptive execution
+    broadcasts once its measured size is under the broadcast threshold.
+    """
+    ids = new_users.select("user_id").distinct()
+    clash = existing_users.select("user_id").join(ids, "user_id", "left_semi").limit(1).collect()
     if clash:
         raise ValueError(f"new user id {clash[0]['user_id']} already occurs in {what}")
 
@@ -374,13 +380,20 @@ def sample_ratings_by_movie(spark: SparkSession, data_dir: str, fraction: float
 # Upserts.
 
 
+def utc_seconds(instant: str) -> float:
+    """Epoch seconds of an ISO date-time read in UTC unless it names its own offset."""
+    t = dt.datetime.fromisoformat(instant)
+    if t.tzinfo is None:
+        t = t.replace(tzinfo=dt.timezone.utc)
+    return t.timestamp()
+
+
 def upsert_ratings(spark: SparkSession, data_dir: str,
                    cutoff: str = "2025-01-01 00:00:00") -> DataFrame:
     """Current ratings after merging rows that arrived at or after ``cutoff`` into
     the current-ratings table of the rows that arrived before it."""
     valid = _valid(spark, data_dir)
-    at = F.to_utc_timestamp(F.lit(cutoff).cast("timestamp_ntz").cast("timestamp"),
-                            spark.conf.get("spark.sql.session.timeZone"))
+    at = F.timestamp_seconds(F.lit(utc_seconds(cutoff)))
     target = latest_of(valid.where(F.col("ingested_at") < at), versions=False)
     batch = valid.where(F.col("ingested_at") >= at)
     return merge_batch(target, batch).drop("action")

@@ -39,7 +39,7 @@ def read_text_folders(spark: SparkSession, folders: dict[str, str]) -> DataFrame
     """
     frames = []
     for class_name, folder in folders.items():
-        files = spark.read.option("wholetext", "true").text(folder).select(
+        files = spark.read.text(folder, wholetext=True).select(
             F.col("_metadata.file_path").alias("path"), F.col("value"))
         lines = files.select(
             "path", F.lit(class_name).alias("class_name"),

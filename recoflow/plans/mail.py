@@ -180,3 +180,28 @@ def text_classifier(spark: SparkSession, data_dir: str, output_dir: str | None =
      .withColumn("error_rate", F.col("n_wrong") / F.col("n_test"))
      .write.parquet(f"{out}/error_rate"))
     return predictions
+
+
+# ---------------------------------------------------------------------------
+# Message-level classifier.
+
+
+def message_examples(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED) -> DataFrame:
+    """One example per message (all lines of a path): path, tokens (in line order), label, in_test."""
+    lines = _tokens(spark, data_dir)
+    ordered = F.array_sort(F.collect_list(F.struct("line_no", "tokens")))
+    messages = lines.groupBy("path", "class_name").agg(
+        F.flatten(F.transform(ordered, lambda x: x["tokens"])).alias("tokens"))
+    return messages.select("path", "tokens", class_label().alias("label"),
+                           (uniform_hash(seed, F.col("path")) < TEST_SHARE).alias("in_test"))
+
+
+def message_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The depth-5 gini tree fitted on whole messages instead of lines.
+
+    Same hashed term counts, labels, test paths and tree settings as the line
+    classifier; one row per message: path, label, in_test, prediction.
+    """
+    examples = message_examples(spark, data_dir)
+    model = fit_tree(examples.select("tokens", "label"))
+    return model.transform(examples).select("path", "label", "in_test", "prediction")

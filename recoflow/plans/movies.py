@@ -499,6 +499,32 @@ def explicit_test_error(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.select("mse", "n_scored", F.col("n_all").alias("n_test"))
 
 
+BASELINE_TEST_ERROR_SQL = f"""{_WITH_PROFILES},
+training AS (SELECT user_id, movie_id, rating FROM valid_ratings WHERE (user_id * movie_id) % 10 <= 3
+             UNION ALL SELECT user_id, movie_id, rating FROM movie_profiles),
+means AS (SELECT movie_id, avg(rating) AS mean_rating FROM training GROUP BY movie_id),
+test AS (SELECT movie_id, rating FROM valid_ratings WHERE (user_id * movie_id) % 10 > 3)
+SELECT avg(power(t.rating - coalesce(m.mean_rating, (SELECT avg(rating) FROM training)), 2)) AS mse,
+       count(*) AS n_test, count(m.mean_rating) AS n_known_movie
+FROM test t LEFT JOIN means m USING (movie_id)"""
+
+
+def baseline_test_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test error of a movie-mean baseline, the yardstick for the factor model's test error.
+
+    Each id-product test row is predicted by its movie's mean training rating
+    (training as for the explicit model), or by the overall training mean for
+    a movie without training rows.  Columns: mse, n_test, n_known_movie.
+    """
+    train = explicit_training(spark, data_dir)
+    means = train.groupBy("movie_id").agg(F.avg("rating").alias("mean_rating"))
+    overall = train.agg(F.avg("rating")).scalar()
+    test = _test_rows(spark, data_dir).join(means, "movie_id", "left")
+    err = F.pow(F.col("rating") - F.coalesce(F.col("mean_rating"), overall), 2)
+    return test.agg(F.avg(err).alias("mse"), F.count(F.lit(1)).alias("n_test"),
+                    F.count("mean_rating").alias("n_known_movie"))
+
+
 def mean_squared_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """n, mse and rmse over the scored test pairs."""
     pairs = score_test_pairs(spark, data_dir)

@@ -132,3 +132,28 @@ def windowed_rating_counts_watermark(spark: SparkSession, data_dir: str,
                   .option("path", f"{out}/windows"), f"{out}/_checkpoint")
     return read_table_or_empty(spark, f"{out}/windows",
                                "window_start timestamp, window_end timestamp, ratings bigint")
+
+
+def streaming_daily_rating_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                                  stream: DataFrame | None = None) -> DataFrame:
+    """Per UTC day of rated_at: valid ratings, distinct raters and mean rating, kept current.
+
+    Spark's state store keeps a count and a rating sum per (day, user); each
+    micro-batch merges the changed pairs into ``out_dir/day_users`` (replace
+    by key).  The day table aggregates those pairs, so late rows update their
+    day and a replayed batch changes nothing.
+    """
+    out = out_dir or new_run_dir(spark, "daily-counts")
+    day = F.date_from_unix_date(F.floor(F.col("rated_at") / 86400).cast("int"))
+    pairs = valid_ratings(_source(spark, data_dir, stream)).groupBy(day.alias("day"), "user_id").agg(
+        F.count(F.lit(1)).alias("ratings"), F.sum("rating").alias("rating_sum"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        merge_keyed(batch.sparkSession, f"{out}/day_users", batch, ["day", "user_id"])
+
+    for_each_batch(pairs, handle, f"{out}/_checkpoint", output_mode="update")
+    table = read_table_or_empty(spark, f"{out}/day_users",
+                                "day date, user_id bigint, ratings bigint, rating_sum double")
+    return table.groupBy("day").agg(
+        F.sum("ratings").alias("ratings"), F.count(F.lit(1)).alias("raters"),
+        (F.sum("rating_sum") / F.sum("ratings")).alias("mean_rating"))

@@ -121,3 +121,12 @@ def test_dropping_constant_buckets_keeps_the_tree(spark, small_dir):
     a = {(r["path"], r["line_no"]): r["prediction"] for r in full.transform(examples).collect()}
     b = {(r["path"], r["line_no"]): r["prediction"] for r in slim.transform(examples).collect()}
     assert a == b
+
+
+def test_message_classifier_one_row_per_message(spark, small_dir):
+    got = mail.message_text_classifier(spark, small_dir)
+    paths = mail.mail_examples(spark, small_dir).select("path").distinct().count()
+    assert got.count() == paths == got.select("path").distinct().count()
+    counts = mail.message_term_counts(spark, small_dir).groupBy("path").agg(F.sum("count").alias("n"))
+    tokens = mail.message_examples(spark, small_dir).select("path", F.size("tokens").alias("t"))
+    assert counts.join(tokens, "path").where(F.col("n") != F.col("t")).count() == 0

@@ -35,3 +35,10 @@ CASES = [
 def test_movie_job_matches_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_same_rows(job(spark, data_dir), duck(data_dir), sql)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_baseline_error_matches_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    assert_same_rows(movies.baseline_test_error(spark, data_dir), duck(data_dir),
+                     movies.BASELINE_TEST_ERROR_SQL)

@@ -106,3 +106,13 @@ def test_windowed_counts_never_exceed_batch(spark, small_dir, scratch):
 def test_table_stream_reads_single_file_tables(spark, small_dir, scratch, name):
     got = ratings.streaming_ratings_ingest(spark, small_dir, out_dir=f"{scratch}/o")
     assert got.count() == movies._valid(spark, small_dir).count()
+
+
+def test_daily_counts_stream_equals_batch(spark, odd_dir, scratch):
+    got = _run_in_two_goes(spark, odd_dir, "movie_ratings", scratch,
+                           ratings.streaming_daily_rating_counts, "ingested_at")
+    want = movies.daily_rating_counts(spark, odd_dir)
+    assert sorted((r["day"], r["ratings"], r["raters"], round(r["mean_rating"], 9))
+                  for r in got.collect()) == \
+        sorted((r["day"], r["ratings"], r["raters"], round(r["mean_rating"], 9))
+               for r in want.collect())

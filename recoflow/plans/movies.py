@@ -162,11 +162,24 @@ def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_ratings(read_ratings(spark, data_dir))
 
 
-def load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid ratings (user_id, movie_id, rating, rated_at); see ``quarantine_ratings``."""
+def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _valid(spark, data_dir).select("user_id", "movie_id", "rating", "rated_at")
 
 
+def load_ratings(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None
+                 ) -> DataFrame:
+    """The ratings loader: valid ratings (user_id, movie_id, rating, rated_at).
+
+    Reads with the declared schema (a type mismatch fails the read) and writes
+    the invalid rows with their reason to ``quarantine_dir`` (a fresh folder
+    under the work folder by default).  Valid rows and quarantined rows
+    together are the input, as a multiset.
+    """
+    out = quarantine_dir or f"{new_run_dir(spark, 'load-ratings')}/quarantine"
+    quarantine_ratings(spark, data_dir).write.mode("errorifexists").parquet(out)
+    return _ratings(spark, data_dir)
+
+
 def quarantine_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invalid rating rows with their reason."""
     return quarantined_ratings(read_ratings(spark, data_dir))
@@ -227,13 +240,16 @@ def assert_new_users(new_users: DataFrame, existing_users: DataFrame, what: str)
 def new_user_movie_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """New users' answers about the seed movies as rating rows (user_id, movie_id, rating).
 
-    Fails when a new user id already occurs in ``movie_ratings``.  Built and
-    checked once per application and data folder, then shared by the jobs.
+    Fails when a new user id already occurs in ``movie_ratings``; null and
+    out-of-range answers are written to a quarantine table.  Built and checked
+    once per application and data folder, then shared by the jobs.
     """
 
     def build():
         answers = read_table(spark, data_dir, "movie_answers")
         assert_new_users(answers, read_ratings(spark, data_dir), "movie_ratings")
+        quarantined_answers(answers).write.parquet(
+            f"{new_run_dir(spark, 'movie-profiles')}/quarantine_answers")
         return movie_profiles(answers, onboarding_movie_seeds(spark, data_dir))
 
     return cached_table(spark, ("movie_profiles", data_dir), build, "movie-profiles")
@@ -257,17 +273,17 @@ def seed_answer_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def timestamp_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid ratings with bucket (rated_at mod 10) and split (training/validation/test)."""
-    return ts_split(load_ratings(spark, data_dir))
+    return ts_split(_ratings(spark, data_dir))
 
 
 def id_product_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid ratings with split: training when user_id * movie_id mod 10 is at most 3."""
-    return id_split(load_ratings(spark, data_dir))
+    return id_split(_ratings(spark, data_dir))
 
 
 def split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per timestamp part, each part also counting every new-user profile row."""
-    counts = ts_split(load_ratings(spark, data_dir)).groupBy("split").agg(
+    counts = ts_split(_ratings(spark, data_dir)).groupBy("split").agg(
         F.count(F.lit(1)).alias("ratings"))
     profile_rows = new_user_movie_profiles(spark, data_dir).agg(F.count(F.lit(1))).scalar()
     parts = spark.createDataFrame([(n,) for n in SPLIT_NAMES], "split string")
@@ -279,12 +295,12 @@ def split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid rating rows per movie (catalogue not consulted)."""
-    return count_per_key(load_ratings(spark, data_dir), "movie_id", "ratings")
+    return count_per_key(_ratings(spark, data_dir), "movie_id", "ratings")
 
 
 def most_rated_movies(spark: SparkSession, data_dir: str, k: int = SEED_POOL) -> DataFrame:
     """The ``k`` movies with most valid ratings: rank, movie_id, ratings."""
-    counts = count_per_key(load_ratings(spark, data_dir), "movie_id", "ratings")
+    counts = count_per_key(_ratings(spark, data_dir), "movie_id", "ratings")
     return top_k(counts, [F.col("ratings").desc(), F.col("movie_id")], k).select(
         "rank", "movie_id", "ratings")
 
@@ -298,7 +314,7 @@ def normalize_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def ratings_missing_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rated movie ids with no catalogue row, with rating and distinct-rater counts."""
     ids = read_table(spark, data_dir, "movies").select("movie_id")
-    missing = load_ratings(spark, data_dir).join(ids, "movie_id", "left_anti")
+    missing = _ratings(spark, data_dir).join(ids, "movie_id", "left_anti")
     return missing.groupBy("movie_id").agg(F.count(F.lit(1)).alias("ratings"),
                                            F.countDistinct("user_id").alias("raters"))
 
@@ -314,7 +330,7 @@ def duplicate_catalog_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per rater: rows, distinct movies, first and last rated_at, mean rating."""
-    return load_ratings(spark, data_dir).groupBy("user_id").agg(
+    return _ratings(spark, data_dir).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("ratings"), F.countDistinct("movie_id").alias("movies"),
         F.min("rated_at").alias("first_rated_at"), F.max("rated_at").alias("last_rated_at"),
         F.avg("rating").alias("mean_rating"))
@@ -323,7 +339,7 @@ def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day of rated_at: ratings, distinct raters, mean rating."""
     day = F.date_from_unix_date(F.floor(F.col("rated_at") / 86400).cast("int"))
-    return load_ratings(spark, data_dir).groupBy(day.alias("day")).agg(
+    return _ratings(spark, data_dir).groupBy(day.alias("day")).agg(
         F.count(F.lit(1)).alias("ratings"), F.countDistinct("user_id").alias("raters"),
         F.avg("rating").alias("mean_rating"))
 
@@ -350,12 +366,12 @@ def movie_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct raters per movie (HyperLogLog++)."""
-    return approx_distinct_per_key(load_ratings(spark, data_dir), "movie_id", "user_id", "raters")
+    return approx_distinct_per_key(_ratings(spark, data_dir), "movie_id", "user_id", "raters")
 
 
 def approx_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of each movie's ratings."""
-    return approx_quantiles_per_key(load_ratings(spark, data_dir), "movie_id", "rating")
+    return approx_quantiles_per_key(_ratings(spark, data_dir), "movie_id", "rating")
 
 
 def sample_ratings_by_movie(spark: SparkSession, data_dir: str, fraction: float = 0.01,
@@ -399,6 +415,23 @@ def upsert_ratings(spark: SparkSession, data_dir: str,
     return merge_batch(target, batch).drop("action")
 
 
+def upsert_ratings_job(spark: SparkSession, data_dir: str, cutoff: str = "2025-01-01 00:00:00",
+                       output_dir: str | None = None) -> DataFrame:
+    """The upsert job: write the current-ratings table of rows that arrived before
+    ``cutoff``, merge the rows that arrived at or after it into that table in
+    place, write the inserted / replaced / ignored counts, and return the table.
+    """
+    out = output_dir or new_run_dir(spark, "upsert-ratings")
+    valid = _valid(spark, data_dir)
+    at = F.timestamp_seconds(F.lit(utc_seconds(cutoff)))
+    write_current_ratings(latest_of(valid.where(F.col("ingested_at") < at), versions=False),
+                          f"{out}/current")
+    report = upsert_table(spark, f"{out}/current", valid.where(F.col("ingested_at") >= at))
+    report.write.parquet(f"{out}/report")
+    return spark.read.parquet(f"{out}/current").select(
+        "user_id", "movie_id", "rating", "rated_at", "ingested_at")
+
+
 def upsert_table(spark: SparkSession, table_dir: str, batch: DataFrame,
                  buckets: int = 16) -> DataFrame:
     """Merge ``batch`` into the current-ratings table at ``table_dir`` in place.
@@ -436,7 +469,7 @@ def write_current_ratings(current: DataFrame, table_dir: str, buckets: int = 16)
 
 def explicit_training(spark: SparkSession, data_dir: str, split: str = "id_product") -> DataFrame:
     """Training rows: the training part of a split plus every new-user profile row."""
-    ratings = load_ratings(spark, data_dir)
+    ratings = _ratings(spark, data_dir)
     parts = id_split(ratings) if split == "id_product" else ts_split(ratings)
     train = parts.where(F.col("split") == "training").select("user_id", "movie_id", "rating")
     return train.unionByName(new_user_movie_profiles(spark, data_dir))
@@ -465,7 +498,7 @@ def fit_explicit_als(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return id_split(load_ratings(spark, data_dir)).where(F.col("split") == "test").select(
+    return id_split(_ratings(spark, data_dir)).where(F.col("split") == "test").select(
         "user_id", "movie_id", "rating")
 
 
@@ -555,7 +588,7 @@ def validation_rmse(spark: SparkSession, data_dir: str, rank: int = EXPLICIT_RAN
                     reg: float = EXPLICIT_REG) -> DataFrame:
     """RMSE on the timestamp validation part of a model fit on the timestamp training part."""
     users, movies = explicit_factors(spark, data_dir, split="timestamp", rank=rank, reg=reg)
-    val = ts_split(load_ratings(spark, data_dir)).where(F.col("split") == "validation")
+    val = ts_split(_ratings(spark, data_dir)).where(F.col("split") == "validation")
     s = squared_error_summary(val.select("user_id", "movie_id", "rating"), users, movies)
     return s.select(F.when(F.col("n_scored") > 0, F.col("rmse")).alias("rmse"), "n_scored",
                     F.col("n_all").alias("n_validation"))
@@ -572,7 +605,7 @@ def als_rank_selection(spark: SparkSession, data_dir: str, ranks=(8, 12),
 
     base = new_run_dir(spark, "rank-selection")
     explicit_training(spark, data_dir, "timestamp").write.parquet(f"{base}/training")
-    val = ts_split(load_ratings(spark, data_dir)).where(F.col("split") == "validation")
+    val = ts_split(_ratings(spark, data_dir)).where(F.col("split") == "validation")
     val.select("user_id", "movie_id", "rating").write.parquet(f"{base}/validation")
     train = spark.read.parquet(f"{base}/training")
     validation = spark.read.parquet(f"{base}/validation")
@@ -604,12 +637,26 @@ def recommend_all_users_explicit(spark: SparkSession, data_dir: str,
     catalog_ids = read_table(spark, data_dir, "movies").select("movie_id").distinct()
     candidates = movies.join(catalog_ids, movies["id"] == catalog_ids["movie_id"], "left_semi") \
         .select(F.col("id").alias("movie_id"), "features")
-    seen = load_ratings(spark, data_dir).select("user_id", "movie_id").unionByName(
+    seen = _ratings(spark, data_dir).select("user_id", "movie_id").unionByName(
         new_user_movie_profiles(spark, data_dir).select("user_id", "movie_id"))
     return top_k_by_dot(users.select(F.col("id").alias("user_id"), "features"), candidates, k,
                         exclude=seen, user_col="user_id", item_col="movie_id")
 
 
+def recommend_all_users_explicit_job(spark: SparkSession, data_dir: str,
+                                     output_dir: str | None = None) -> DataFrame:
+    """Recommend for every rater and write the table clustered for lookup by user.
+
+    The table (under ``output_dir``, by default a fresh folder under the work
+    folder) is partitioned by a hash bucket of user_id and sorted by user
+    within each file, so a lookup reads one bucket and skips row groups by the
+    user_id statistics.  Returns the table's rows.
+    """
+    out = output_dir or f"{new_run_dir(spark, 'recommend-all-explicit')}/recommendations"
+    write_recommendations_by_user(recommend_all_users_explicit(spark, data_dir), out)
+    return spark.read.parquet(out).select("user_id", "rank", "movie_id", "score")
+
+
 def write_recommendations_by_user(recs: DataFrame, path: str, buckets: int = 64) -> None:
     """Write recommendations clustered for lookup by user: bucketed folders, sorted by user."""
     (recs.withColumn("user_bucket", F.pmod(F.xxhash64("user_id"), F.lit(buckets)))

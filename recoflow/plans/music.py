@@ -258,12 +258,15 @@ def artist_profiles(answers: DataFrame, seeds: DataFrame) -> DataFrame:
 def new_user_artist_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """New users' answers about seed artists as play rows; fails on a user id already in plays.
 
-    Built and checked once per application and data folder, then shared.
+    Null and out-of-range answers are written to a quarantine table.  Built and
+    checked once per application and data folder, then shared.
     """
 
     def build():
         answers = read_table(spark, data_dir, "artist_answers")
         assert_new_users(answers, _plays(spark, data_dir), "artist_plays")
+        quarantined_answers(answers).write.parquet(
+            f"{new_run_dir(spark, 'artist-profiles')}/quarantine_answers")
         return artist_profiles(answers, artist_seeds(spark, data_dir))
 
     return cached_table(spark, ("artist_profiles", data_dir), build, "artist-profiles")

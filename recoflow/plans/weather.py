@@ -139,8 +139,15 @@ FROM scored"""
 # Coded days and Naive Bayes.
 
 
-def load_coded_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Usable coded days with kind 'train' (labelled) or 'score' (label null)."""
+def load_coded_days(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None
+                    ) -> DataFrame:
+    """The coded-days loader: usable days with kind 'train' (labelled) or 'score'.
+
+    Unusable rows are written with their reason to ``quarantine_dir`` (a fresh
+    folder under the work folder by default).
+    """
+    out = quarantine_dir or f"{new_run_dir(spark, 'load-coded-days')}/quarantine"
+    quarantine_coded_days(spark, data_dir).write.mode("errorifexists").parquet(out)
     return usable_coded_days(spark, data_dir)
 
 

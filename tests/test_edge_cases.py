@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -180,3 +181,41 @@ def test_null_movie_id_fails_catalogue(spark):
     df = spark.createDataFrame([(None, "x", "g"), (1, "y", "g")], "movie_id bigint, title string, genres string")
     with pytest.raises(Exception):
         catalog_titles(df).collect()
+
+
+def test_load_ratings_quarantine_law(spark, odd_dir, scratch):
+    valid = movies.load_ratings(spark, odd_dir, quarantine_dir=f"{scratch}/q")
+    bad = spark.read.parquet(f"{scratch}/q")
+    raw = movies.read_ratings(spark, odd_dir)
+    cols = ["user_id", "movie_id", "rating", "rated_at"]
+    both = movies._valid(spark, odd_dir).unionByName(bad.drop("reason"))
+    assert both.exceptAll(raw).count() == 0 and raw.exceptAll(both).count() == 0
+    assert valid.columns == cols
+    assert set(r["reason"] for r in bad.select("reason").distinct().collect()) <= {
+        "null_movie_id", "null_rating", "rating_out_of_range"}
+
+
+def test_declared_schema_rejects_type_mismatch(spark, scratch):
+    from recoflow.sources.tables import read_table
+    # Made-up table whose rating column is text instead of a number.
+    spark.createDataFrame([(1, 2, "4.5", 100, None)],
+                          "user_id bigint, movie_id bigint, rating string, rated_at bigint, "
+                          "ingested_at timestamp").write.parquet(f"{scratch}/movie_ratings.parquet")
+    with pytest.raises(Exception):
+        read_table(spark, scratch, "movie_ratings").collect()
+
+
+def test_upsert_job_equals_latest(spark, odd_dir, scratch):
+    got = movies.upsert_ratings_job(spark, odd_dir, output_dir=f"{scratch}/u")
+    want = movies.latest_ratings(spark, odd_dir).drop("versions")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    report = spark.read.parquet(f"{scratch}/u/report").first()
+    assert report["inserted"] + report["replaced"] > 0
+
+
+def test_recommendations_table_by_user(spark, small_dir, scratch):
+    out = f"{scratch}/recs"
+    got = movies.recommend_all_users_explicit_job(spark, small_dir, output_dir=out)
+    want = movies.recommend_all_users_explicit(spark, small_dir)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert any(name.startswith("user_bucket=") for name in os.listdir(out))

@@ -85,6 +85,17 @@ def bucket_counts(tokens: Column, num_buckets: int = 10000) -> Column:
     return _bucket_counts(tokens)
 
 
+def legacy_bucket(term: Column, num_buckets: int = 10000) -> Column:
+    """The bucket the RDD-based hashing term counter gave a term.
+
+    That older counter hashed with Spark SQL's ``hash`` (MurmurHash3 whose
+    last partial word is mixed byte by byte), so its buckets differ from
+    ``HashingTF`` for terms whose UTF-8 length is not a multiple of 4.
+    JVM-side: no Python involved.
+    """
+    return F.pmod(F.hash(term), F.lit(num_buckets))
+
+
 def uniform_hash(seed: int, *keys: Column) -> Column:
     """A number in [0, 1) that depends only on ``seed`` and the key columns.
 

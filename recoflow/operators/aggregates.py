@@ -42,6 +42,16 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
             .where(F.col(rank_col) <= k))
 
 
+def rmse(df: DataFrame, actual: str = "rating", predicted: str = "prediction",
+         n: int | None = None) -> DataFrame:
+    """One row: root of the summed squared error over ``n`` (default: the rows scored),
+    with the sum and the row count; null when the divisor is 0."""
+    sq = F.pow(F.col(actual) - F.col(predicted), 2)
+    out = df.agg(F.sum(sq).alias("sse"), F.count(F.lit(1)).alias("rows"))
+    divisor = F.col("rows") if n is None else F.lit(n)
+    return out.withColumn("rmse", F.sqrt(F.try_divide(F.col("sse"), divisor)))
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                    payload: Sequence[str], versions_col: str | None = None) -> DataFrame:
     """Per key, the row that is largest in ``order`` (lexicographic), plus a row count.

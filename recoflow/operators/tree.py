@@ -8,19 +8,25 @@ from pyspark.ml.feature import HashingTF, VarianceThresholdSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recoflow.functions.hashing import bucket_counts
+from recoflow.functions.hashing import bucket_counts, legacy_bucket
 
 NUM_FEATURES = 10000
 TREE_SEED = 42
 
 
 def term_count_rows(df: DataFrame, keys: list[str], tokens_col: str = "tokens",
-                    num_buckets: int = NUM_FEATURES) -> DataFrame:
+                    num_buckets: int = NUM_FEATURES, legacy: bool = False) -> DataFrame:
     """One row per (keys..., bucket) with the number of tokens hashed into it.
 
     Buckets are counted inside each row's task (no shuffle); the bucket of a
-    token equals its index in ``HashingTF(numFeatures=num_buckets)``.
+    token equals its index in ``HashingTF(numFeatures=num_buckets)``.  With
+    ``legacy`` the older RDD-based counter's buckets are used instead, counted
+    with a group-by on the exploded tokens.
     """
+    if legacy:
+        tokens = df.select(*keys, F.explode(F.col(tokens_col)).alias("_t"))
+        return tokens.groupBy(*keys, legacy_bucket(F.col("_t"), num_buckets).cast("int").alias("bucket")) \
+            .agg(F.count(F.lit(1)).cast("double").alias("count"))
     counted = df.select(*keys, bucket_counts(F.col(tokens_col), num_buckets).alias("_bc"))
     return counted.select(*keys, F.inline(F.arrays_zip(
         F.col("_bc.buckets").alias("bucket"), F.col("_bc.counts").alias("count"))))

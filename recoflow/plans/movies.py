@@ -217,10 +217,15 @@ def latest_seed_answers(answers: DataFrame, seeds: DataFrame) -> DataFrame:
                           ["answered_at", "answer"])
 
 
-def movie_profiles(answers: DataFrame, seeds: DataFrame) -> DataFrame:
-    """New users' rating rows: latest answer per seed, kept when it is 1 to 5."""
+def movie_profiles(answers: DataFrame, seeds: DataFrame, keep_zero: bool = False) -> DataFrame:
+    """New users' rating rows: latest answer per seed, kept when it is 1 to 5.
+
+    ``keep_zero`` also keeps 0 ("not seen") as a rating of 0, as the original
+    job did.
+    """
     latest = latest_seed_answers(answers, seeds)
-    return latest.where(F.col("answer").between(1, 5)).select(
+    low = 0 if keep_zero else 1
+    return latest.where(F.col("answer").between(low, 5)).select(
         "user_id", "movie_id", F.col("answer").cast("double").alias("rating"))
 
 

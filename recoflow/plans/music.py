@@ -202,9 +202,14 @@ def most_played_artists(spark: SparkSession, data_dir: str, k: int = SEED_ARTIST
     return _most_played(spark, data_dir, k).select("rank", "artist_id", "plays")
 
 
-def resolve_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plays with alias ids replaced by their target (one hop), summed per (user, artist)."""
-    return merge_plays(resolve_one_hop(_plays(spark, data_dir), _targets(spark, data_dir)))
+def resolve_aliases(spark: SparkSession, data_dir: str, merge: bool = True) -> DataFrame:
+    """Plays with alias ids replaced by their target (one hop), summed per (user, artist).
+
+    With ``merge=False`` the resolved rows are returned one per input row, as
+    the original job trained on them.
+    """
+    resolved = resolve_one_hop(_plays(spark, data_dir), _targets(spark, data_dir))
+    return merge_plays(resolved) if merge else resolved.select("user_id", "artist_id", "plays")
 
 
 def resolve_aliases_transitive(spark: SparkSession, data_dir: str) -> DataFrame:

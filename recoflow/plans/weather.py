@@ -185,10 +185,23 @@ def naive_bayes_posteriors(spark: SparkSession, data_dir: str) -> DataFrame:
     return _model(spark, data_dir).transform(days, ["day_id"])
 
 
-def naive_bayes_test_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accuracy of the all-rows model on part 'b' of the seeded day split."""
-    test = day_parts(labelled_days(spark, data_dir)).where(F.col("part") == "b")
-    scored = _model(spark, data_dir).transform(test, ["day_id", "label"])
+def naive_bayes_test_accuracy(spark: SparkSession, data_dir: str, fit_on: str = "all"
+                              ) -> DataFrame:
+    """Accuracy on part 'b' of the seeded day split.
+
+    ``fit_on="all"`` fits on every labelled day, test days included, as the
+    original job did; ``fit_on="training"`` fits on part 'a' only.
+    """
+    parts = day_parts(labelled_days(spark, data_dir))
+    test = parts.where(F.col("part") == "b")
+    if fit_on == "all":
+        model = _model(spark, data_dir)
+    elif fit_on == "training":
+        model = NaiveBayesModel.from_table(
+            fit_table(parts.where(F.col("part") == "a"), FEATURES, smoothing=SMOOTHING), FEATURES)
+    else:
+        raise ValueError("fit_on is 'all' or 'training'")
+    scored = model.transform(test, ["day_id", "label"])
     return scored.agg(F.count(F.lit(1)).alias("n_test"),
                       F.count_if(F.col("prediction") == F.col("label")).alias("n_correct")
                       ).withColumn("accuracy", F.when(F.col("n_test") > 0,

@@ -12,7 +12,10 @@ from recoflow.operators.aggregates import latest_per_key
 from recoflow.session import new_run_dir
 from recoflow.sources.tables import SCHEMAS, table_path
 
+# Hash buckets of a keyed table; a merge rewrites only the buckets it touches.
+# Set spark.recoflow.merge.buckets to scale them with the table.
 MERGE_BUCKETS = 16
+BUCKETS_CONF = "spark.recoflow.merge.buckets"
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -69,7 +72,7 @@ def read_table_or_empty(spark: SparkSession, path: str, schema: str) -> DataFram
 
 
 def merge_keyed(spark: SparkSession, table_dir: str, updates: DataFrame, keys: Sequence[str],
-                order: Sequence[str] | None = None, buckets: int = MERGE_BUCKETS) -> None:
+                order: Sequence[str] | None = None, buckets: int | None = None) -> None:
     """Merge ``updates`` into the keyed table at ``table_dir`` in place.
 
     The table is stored partitioned by ``bucket`` (a hash of the keys).  With
@@ -78,6 +81,7 @@ def merge_keyed(spark: SparkSession, table_dir: str, updates: DataFrame, keys: S
     buckets that receive updates are rewritten, from a staged copy, with
     dynamic partition overwrite.
     """
+    buckets = buckets or int(spark.conf.get(BUCKETS_CONF, str(MERGE_BUCKETS)))
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
     upd = updates.withColumn("bucket", bucket)
     cols = updates.columns

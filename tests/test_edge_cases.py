@@ -15,6 +15,7 @@ from recoflow.operators.merge import latest_ratings, merge_batch
 from recoflow.operators.naive_bayes import NaiveBayesModel, fit_table
 from recoflow.operators.splits import id_product_split, random_parts, timestamp_split
 from recoflow.plans import movies
+from recoflow.sources.tables import read_table
 from recoflow.sources.artists import artists_fill_bad, parse_artist_lines_strict
 
 
@@ -219,3 +220,28 @@ def test_recommendations_table_by_user(spark, small_dir, scratch):
     want = movies.recommend_all_users_explicit(spark, small_dir)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert any(name.startswith("user_bucket=") for name in os.listdir(out))
+
+
+def test_option_switches(spark, small_dir):
+    from recoflow.functions.hashing import legacy_bucket
+    from recoflow.operators.aggregates import rmse
+    from recoflow.plans import music, weather
+    words = spark.createDataFrame([("a",), ("abcd",), ("daily",)], "w string")
+    got = {r["w"]: r["b"] for r in words.select("w", legacy_bucket(F.col("w")).alias("b")).collect()}
+    assert got == {"a": 3170, "abcd": 7100, "daily": 972}
+    unmerged = music.resolve_aliases(spark, small_dir, merge=False)
+    merged = music.resolve_aliases(spark, small_dir)
+    assert unmerged.count() == read_table(spark, small_dir, "artist_plays").count()
+    assert unmerged.agg(F.sum("plays")).first()[0] == merged.agg(F.sum("plays")).first()[0]
+    acc = weather.naive_bayes_test_accuracy(spark, small_dir, fit_on="training").first()
+    assert 0 <= acc["accuracy"] <= 1
+    pairs = spark.createDataFrame([(3.0, 1.0), (1.0, 1.0)], "rating double, prediction double")
+    assert rmse(pairs).first()["rmse"] == pytest.approx(math.sqrt(2.0))
+    assert rmse(pairs, n=4).first()["rmse"] == pytest.approx(1.0)
+    assert rmse(pairs, n=0).first()["rmse"] is None
+    answers = read_table(spark, small_dir, "movie_answers")
+    seeds = movies.onboarding_movie_seeds(spark, small_dir)
+    with_zero = movies.movie_profiles(answers, seeds, keep_zero=True)
+    zeros = movies.latest_seed_answers(answers, seeds).where(F.col("answer") == 0).count()
+    assert with_zero.where(F.col("rating") == 0).count() == zeros
+    assert with_zero.count() == movies.movie_profiles(answers, seeds).count() + zeros

@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 
 from recoflow.operators.aggregates import top_k_per_group
 
-# Largest candidate set broadcast as one dense matrix (rows of rank floats).
+# Largest candidate set broadcast as one dense matrix: at most this many items
+# and at most MAX_BROADCAST_BYTES of float64 factors plus ids.
 MAX_BROADCAST_ITEMS = 1_000_000
+MAX_BROADCAST_BYTES = 128 << 20
 # Score matrix cells computed at once inside a task (8 bytes each).
 BLOCK_CELLS = 1 << 23
 
@@ -100,9 +102,11 @@ def top_k_by_dot(users: DataFrame, items: DataFrame, k: int, exclude: DataFrame
     else:
         u = u.withColumn("_seen", F.lit(None).cast("array<bigint>"))
     it = items.select(F.col(item_col).cast("bigint").alias("_i"), F.col("features").alias("_if"))
-    n_items = it.count()
+    size = it.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("_if")).alias("rank")).first()
+    n_items, rank = size["n"], size["rank"] or 0
+    fits = n_items <= max_broadcast_items and n_items * (rank + 1) * 8 <= MAX_BROADCAST_BYTES
 
-    if n_items <= max_broadcast_items:
+    if fits:
         local = it.toPandas()
         bc = spark.sparkContext.broadcast(
             (local["_i"].to_numpy(dtype=np.int64), _matrix(local["_if"]) if n_items else
@@ -122,7 +126,8 @@ def top_k_by_dot(users: DataFrame, items: DataFrame, k: int, exclude: DataFrame
 
     n_users = u.count()
     n_blocks = max(1, math.ceil(n_users / users_per_block))
-    n_chunks = max(1, math.ceil(n_items / max_broadcast_items))
+    per_chunk = max(1, min(max_broadcast_items, MAX_BROADCAST_BYTES // ((rank + 1) * 8)))
+    n_chunks = max(1, math.ceil(n_items / per_chunk))
     ub = (u.withColumn("_blk", F.pmod(F.xxhash64("_u"), F.lit(n_blocks)))
           .withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.lit(n_chunks - 1)))))
     ib = (it.withColumn("_chunk", F.pmod(F.xxhash64("_i"), F.lit(n_chunks)))

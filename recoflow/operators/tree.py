@@ -42,11 +42,29 @@ def tree_pipeline(num_features: int = NUM_FEATURES, max_depth: int = 5, max_bins
     return Pipeline(stages=[tf, dt])
 
 
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Spread a small input over the cluster's cores before compute-heavy fitting.
+
+    An input with fewer partitions than the default parallelism (a small table
+    stored as one file) is hash-partitioned on ``keys`` and sorted by them in
+    each partition, so every rerun sees the same rows in the same order (the
+    tree's threshold sample depends on both).  Larger inputs are left as read.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys).sortWithinPartitions(*keys)
+
+
 def fit_tree(examples: DataFrame, num_features: int = NUM_FEATURES, max_depth: int = 5,
              max_bins: int = 32, impurity: str = "gini", seed: int = TREE_SEED,
-             tokens_col: str = "tokens", label_col: str = "label") -> PipelineModel:
+             tokens_col: str = "tokens", label_col: str = "label",
+             keys: list[str] | None = None) -> PipelineModel:
     """Fit the term-count tree on (tokens, label) rows.
 
+    ``keys`` identify an example; given them, a small input is first spread
+    over the cluster (see ``spread``).
+
     Buckets whose count never varies (most often: no line uses them) cannot
     give a split, so they are dropped before the tree is grown: the tree then
     scans only the buckets in use.  The kept buckets stay in their original
@@ -54,6 +72,8 @@ def fit_tree(examples: DataFrame, num_features: int = NUM_FEATURES, max_depth: i
     indices refer to the kept buckets (see ``tree_feature_map``).
     """
     tf = HashingTF(inputCol=tokens_col, outputCol="term_counts", numFeatures=num_features)
+    if keys:
+        examples = spread(examples, keys).select(tokens_col, label_col)
     counted = tf.transform(examples)
     selector = VarianceThresholdSelector(featuresCol="term_counts", outputCol="features",
                                          varianceThreshold=0.0).fit(counted)

@@ -109,7 +109,8 @@ _TREES: dict[tuple, object] = {}
 def _fitted(spark: SparkSession, data_dir: str):
     key = (spark.sparkContext.applicationId, data_dir)
     if key not in _TREES:
-        _TREES[key] = fit_tree(_examples(spark, data_dir).select("tokens", "label"))
+        examples = _examples(spark, data_dir).select("path", "line_no", "tokens", "label")
+        _TREES[key] = fit_tree(examples, keys=["path", "line_no"])
     return _TREES[key]
 
 
@@ -203,5 +204,5 @@ def message_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     classifier; one row per message: path, label, in_test, prediction.
     """
     examples = message_examples(spark, data_dir)
-    model = fit_tree(examples.select("tokens", "label"))
+    model = fit_tree(examples.select("path", "tokens", "label"), keys=["path"])
     return model.transform(examples).select("path", "label", "in_test", "prediction")

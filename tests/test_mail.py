@@ -130,3 +130,12 @@ def test_message_classifier_one_row_per_message(spark, small_dir):
     counts = mail.message_term_counts(spark, small_dir).groupBy("path").agg(F.sum("count").alias("n"))
     tokens = mail.message_examples(spark, small_dir).select("path", F.size("tokens").alias("t"))
     assert counts.join(tokens, "path").where(F.col("n") != F.col("t")).count() == 0
+
+
+def test_tree_is_reproducible(spark, small_dir):
+    from recoflow.operators.tree import fit_tree
+    examples = mail._examples(spark, small_dir).select("path", "line_no", "tokens", "label")
+    a = fit_tree(examples, keys=["path", "line_no"]).stages[-1].toDebugString
+    b = fit_tree(examples.repartition(3), keys=["path", "line_no"]).stages[-1].toDebugString
+    # The first line names the model instance; the tree itself follows.
+    assert a.splitlines()[1:] == b.splitlines()[1:]

@@ -106,8 +106,18 @@ def node_table(spark: SparkSession, model: PipelineModel, path: str) -> DataFram
     bucket is <= threshold.
     """
     tree_model(model).write().save(path)
+    return saved_node_table(spark, path, tree_feature_map(model))
+
+
+def saved_tree_path(model: PipelineModel, pipeline_path: str) -> str:
+    """Folder of the tree inside a pipeline saved at ``pipeline_path``."""
+    index = len(model.stages) - 1
+    return f"{pipeline_path}/stages/{index}_{tree_model(model).uid}"
+
+
+def saved_node_table(spark: SparkSession, path: str, feature_map: list[int] | None) -> DataFrame:
+    """The node table of a tree saved at ``path`` (see ``node_table``)."""
     raw = spark.read.parquet(f"{path}/data")
-    feature_map = tree_feature_map(model)
     index = F.col("split.featureIndex")
     bucket = index if feature_map is None else F.element_at(F.lit(feature_map), index + 1)
     nodes = raw.select(

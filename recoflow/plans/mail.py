@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from recoflow.functions.hashing import uniform_hash
 from recoflow.functions.text import tokenize
-from recoflow.operators.tree import (NUM_FEATURES, fit_tree, node_table, term_count_rows,
-                                     tree_feature_map, tree_model)
+from recoflow.operators.tree import (NUM_FEATURES, fit_tree, node_table, saved_node_table,
+                                     saved_tree_path, term_count_rows, tree_feature_map,
+                                     tree_model)
 from recoflow.session import new_run_dir
 from recoflow.sources.mail import class_label, mail_examples as examples_of, read_mail_lines
 
@@ -172,7 +173,8 @@ def text_classifier(spark: SparkSession, data_dir: str, output_dir: str | None =
     out = output_dir or new_run_dir(spark, "text-classifier")
     model = _fitted(spark, data_dir)
     model.write().save(f"{out}/pipeline")
-    node_table(spark, model, f"{out}/tree").write.parquet(f"{out}/nodes")
+    saved_node_table(spark, saved_tree_path(model, f"{out}/pipeline"),
+                     tree_feature_map(model)).write.parquet(f"{out}/nodes")
     tree_predictions(spark, data_dir).write.parquet(f"{out}/predictions")
     predictions = spark.read.parquet(f"{out}/predictions")
     (predictions.where(F.col("in_test"))

@@ -139,3 +139,14 @@ def test_tree_is_reproducible(spark, small_dir):
     b = fit_tree(examples.repartition(3), keys=["path", "line_no"]).stages[-1].toDebugString
     # The first line names the model instance; the tree itself follows.
     assert a.splitlines()[1:] == b.splitlines()[1:]
+
+
+def test_text_classifier_saves_tree_and_nodes(spark, small_dir, scratch):
+    out = f"{scratch}/tc"
+    preds = mail.text_classifier(spark, small_dir, output_dir=out)
+    nodes = spark.read.parquet(f"{out}/nodes")
+    assert nodes.count() == mail.decision_tree_nodes(spark, small_dir).count()
+    err = spark.read.parquet(f"{out}/error_rate").first()
+    want = mail.decision_tree_error_rate(spark, small_dir).first()
+    assert (err["n_test"], err["n_wrong"]) == (want["n_test"], want["n_wrong"])
+    assert preds.count() == mail.mail_examples(spark, small_dir).count()

@@ -7,11 +7,13 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns anchor with \A and \z: in Java regular expressions "$" also matches
+# before a final line terminator, which would strip too much.
 # Characters Java's String.trim removes: every code point up to U+0020.
 _CONTROL_OR_SPACE = "[\\x00-\\x20]"
 # Java's \s: space, tab, line feed, vertical tab, form feed, carriage return.
 _WHITESPACE_RUN = "[ \\t\\n\\x0B\\f\\r]+"
-_INT_LITERAL = "^[+-]?[0-9]+$"
+_INT_LITERAL = "\\A[+-]?[0-9]+\\z"
 
 
 def java_split(col: Column, sep: str) -> Column:
@@ -23,7 +25,7 @@ def java_split(col: Column, sep: str) -> Column:
     if len(sep) != 1:
         raise ValueError("java_split takes a single-character separator")
     pattern = re.escape(sep)
-    stripped = F.regexp_replace(col, f"(?:{pattern})+$", "")
+    stripped = F.regexp_replace(col, f"(?:{pattern})+\\z", "")
     return (F.when(col == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
             .otherwise(F.split(stripped, pattern, -1)))
@@ -31,7 +33,7 @@ def java_split(col: Column, sep: str) -> Column:
 
 def java_trim(col: Column) -> Column:
     """Trim every character up to U+0020 from both ends, as Java's ``String.trim``."""
-    return F.regexp_replace(col, f"^{_CONTROL_OR_SPACE}+|{_CONTROL_OR_SPACE}+$", "")
+    return F.regexp_replace(col, f"\\A{_CONTROL_OR_SPACE}+|{_CONTROL_OR_SPACE}+\\z", "")
 
 
 def collapse_whitespace(col: Column) -> Column:
@@ -39,6 +41,11 @@ def collapse_whitespace(col: Column) -> Column:
     return F.regexp_replace(col, _WHITESPACE_RUN, " ")
 
 
+def strip_spaces(col: Column) -> Column:
+    """Remove spaces (U+0020 only) at both ends."""
+    return F.regexp_replace(col, "\\A +| +\\z", "")
+
+
 def parse_int32(col: Column) -> Column:
     """An optionally signed decimal integer that fits 32 bits signed, else null."""
     return F.when(col.rlike(_INT_LITERAL), col.try_cast("int"))
@@ -64,7 +71,7 @@ def normalize_text(col: Column, lower: bool = True, strip_quotes: bool = True,
     if collapse:
         out = collapse_whitespace(out)
     if trim:
-        out = F.regexp_replace(out, "^ +| +$", "")
+        out = strip_spaces(out)
     return out
 
 

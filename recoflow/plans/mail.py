@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recoflow.functions.hashing import uniform_hash
-from recoflow.functions.text import tokenize
+from recoflow.functions.text import strip_spaces, tokenize
 from recoflow.operators.tree import (NUM_FEATURES, fit_tree, node_table, saved_node_table,
                                      saved_tree_path, term_count_rows, tree_feature_map,
                                      tree_model)
@@ -85,7 +85,7 @@ def mail_corpus_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = lines.groupBy("class_name", "path").agg(content.alias("content"))
     per_class = messages.groupBy("class_name").agg(
         F.count(F.lit(1)).alias("messages"), F.countDistinct("content").alias("distinct_messages"))
-    empty_subject = (F.col("line_no") == 1) & (F.regexp_replace("text", "^ +| +$", "") == "Subject:")
+    empty_subject = (F.col("line_no") == 1) & (strip_spaces(F.col("text")) == "Subject:")
     per_line = lines.groupBy("class_name").agg(
         F.count(F.lit(1)).alias("lines"), F.count_if(empty_subject).alias("empty_subjects"),
         F.avg(F.size(tokenize(F.col("text")))).alias("mean_tokens"))

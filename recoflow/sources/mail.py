@@ -43,7 +43,7 @@ def read_text_folders(spark: SparkSession, folders: dict[str, str]) -> DataFrame
             F.col("_metadata.file_path").alias("path"), F.col("value"))
         lines = files.select(
             "path", F.lit(class_name).alias("class_name"),
-            F.posexplode(F.split(F.regexp_replace("value", "\r?\n$", ""), "\r?\n")))
+            F.posexplode(F.split(F.regexp_replace("value", "\r?\n\\z", ""), "\r?\n")))
         frames.append(lines.select("path", "class_name",
                                    (F.col("pos") + 1).cast("int").alias("line_no"),
                                    F.col("col").alias("text")))

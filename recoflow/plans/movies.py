@@ -18,7 +18,7 @@ from recoflow.functions.hashing import uniform_hash
 from recoflow.functions.text import normalize_text
 from recoflow.operators.aggregates import count_per_key, latest_per_key, top_k
 from recoflow.operators.approx import approx_distinct_per_key, approx_quantiles_per_key
-from recoflow.operators.factors import dot, fit_als, score_pairs
+from recoflow.operators.factors import dot, fit_factors, score_pairs
 from recoflow.operators.merge import latest_ratings as latest_of, merge_batch
 from recoflow.operators.splits import SPLIT_NAMES, id_product_split as id_split, timestamp_split as ts_split
 from recoflow.operators.topk import top_k_by_dot
@@ -486,10 +486,8 @@ def explicit_factors(spark: SparkSession, data_dir: str, split: str = "id_produc
     """(user_factors, movie_factors) of the explicit model, fitted once per application."""
 
     def fit():
-        model = fit_als(explicit_training(spark, data_dir, split), "user_id", "movie_id", "rating",
-                        rank=rank, max_iter=max_iter, reg=reg)
-        return (model.userFactors.select(F.col("id").cast("bigint").alias("id"), "features"),
-                model.itemFactors.select(F.col("id").cast("bigint").alias("id"), "features"))
+        return tuple(fit_factors(explicit_training(spark, data_dir, split), "user_id", "movie_id",
+                                 "rating", rank=rank, max_iter=max_iter, reg=reg))
 
     return cached_factors(spark, ("explicit", data_dir, split, rank, reg, max_iter), fit,
                           "explicit-factors")
@@ -617,10 +615,8 @@ def als_rank_selection(spark: SparkSession, data_dir: str, ranks=(8, 12),
 
     def point(grid):
         rank, reg = grid
-        model = fit_als(train, "user_id", "movie_id", "rating", rank=rank,
-                        max_iter=EXPLICIT_ITERATIONS, reg=reg)
-        users = model.userFactors.select(F.col("id").cast("bigint").alias("id"), "features")
-        items = model.itemFactors.select(F.col("id").cast("bigint").alias("id"), "features")
+        users, items = fit_factors(train, "user_id", "movie_id", "rating", rank=rank,
+                                   max_iter=EXPLICIT_ITERATIONS, reg=reg)
         r = squared_error_summary(validation, users, items).collect()[0]
         rmse = r["rmse"] if r["n_scored"] else None
         return rank, float(reg), rmse, r["n_scored"]

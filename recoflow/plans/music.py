@@ -9,7 +9,7 @@ from recoflow.operators.aggregates import sum_per_key, top_k
 from recoflow.operators.aliases import (alias_anomalies as anomalies_of, merge_plays,
                                         resolve_chains, resolve_one_hop, resolve_transitive)
 from recoflow.operators.approx import approx_distinct_per_key, heavy_hitters
-from recoflow.operators.factors import fit_als
+from recoflow.operators.factors import fit_factors
 from recoflow.operators.topk import top_k_by_dot
 from recoflow.plans.models import cached_factors, cached_table
 from recoflow.plans.movies import assert_new_users
@@ -296,11 +296,9 @@ def implicit_factors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
     """(user_factors, artist_factors) of the implicit model, fitted once per application."""
 
     def fit():
-        model = fit_als(implicit_training(spark, data_dir), "user_id", "artist_id", "plays",
-                        rank=IMPLICIT_RANK, max_iter=IMPLICIT_ITERATIONS, reg=IMPLICIT_REG,
-                        implicit=True, alpha=IMPLICIT_ALPHA)
-        return (model.userFactors.select(F.col("id").cast("bigint").alias("id"), "features"),
-                model.itemFactors.select(F.col("id").cast("bigint").alias("id"), "features"))
+        return tuple(fit_factors(implicit_training(spark, data_dir), "user_id", "artist_id", "plays",
+                                 rank=IMPLICIT_RANK, max_iter=IMPLICIT_ITERATIONS, reg=IMPLICIT_REG,
+                                 implicit=True, alpha=IMPLICIT_ALPHA))
 
     return cached_factors(spark, ("implicit", data_dir), fit, "implicit-factors")
 

@@ -19,12 +19,13 @@ from recoflow.functions.text import normalize_text
 from recoflow.operators.aggregates import count_per_key, latest_per_key, top_k
 from recoflow.operators.approx import approx_distinct_per_key, approx_quantiles_per_key
 from recoflow.operators.factors import dot, fit_factors, score_pairs
-from recoflow.operators.merge import latest_ratings as latest_of, merge_batch
+from recoflow.operators.merge import KEYS, ORDER, latest_ratings as latest_of, merge_batch
 from recoflow.operators.splits import SPLIT_NAMES, id_product_split as id_split, timestamp_split as ts_split
 from recoflow.operators.topk import top_k_by_dot
 from recoflow.plans.models import cached_factors, cached_table
 from recoflow.session import new_run_dir
-from recoflow.sources.ratings import (catalog_titles, load_movies as read_catalog, quarantined_answers,
+from recoflow.sources.keyed import merge_keyed, read_keyed
+from recoflow.sources.ratings import (load_movies as read_catalog, quarantined_answers,
                                       quarantined_ratings, read_ratings, valid_ratings)
 from recoflow.sources.tables import read_table
 
@@ -433,39 +434,42 @@ def upsert_ratings_job(spark: SparkSession, data_dir: str, cutoff: str = "2025-0
                           f"{out}/current")
     report = upsert_table(spark, f"{out}/current", valid.where(F.col("ingested_at") >= at))
     report.write.parquet(f"{out}/report")
-    return spark.read.parquet(f"{out}/current").select(
-        "user_id", "movie_id", "rating", "rated_at", "ingested_at")
+    return read_current_ratings(spark, f"{out}/current")
 
 
-def upsert_table(spark: SparkSession, table_dir: str, batch: DataFrame,
-                 buckets: int = 16) -> DataFrame:
-    """Merge ``batch`` into the current-ratings table at ``table_dir`` in place.
+CURRENT_SCHEMA = ("user_id bigint, movie_id bigint, rating double, rated_at bigint, "
+                  "ingested_at timestamp")
 
-    The table is stored partitioned by ``bucket`` = pmod(hash(user_id), buckets).
-    Only buckets that receive an insert or a replacement are rewritten (dynamic
-    partition overwrite), from a staged copy of their merged rows.  Returns one
-    row of counts: inserted, replaced, ignored.
+
+def upsert_table(spark: SparkSession, table_dir: str, batch: DataFrame) -> DataFrame:
+    """Merge a batch of valid ratings into the current-ratings table at ``table_dir``.
+
+    The table is a keyed table (``recoflow.sources.keyed``): the merge appends
+    a new version of only the hash buckets the batch touches, and a batch row
+    wins only when it is later by (rated_at, ingested_at, rating).  Returns one
+    row of counts: inserted, replaced, ignored (batch pairs that lost).
     """
-    target = spark.read.parquet(table_dir)
-    merged = merge_batch(target.drop("bucket"), batch).withColumn(
-        "bucket", F.pmod(F.hash("user_id"), F.lit(buckets)))
-    stage = new_run_dir(spark, "upsert-stage")
-    merged.write.parquet(stage)
-    staged = spark.read.parquet(stage)
-    counts = staged.agg(*[F.count_if(F.col("action") == a).alias(a)
-                          for a in ("inserted", "replaced", "ignored")]).collect()[0]
-    touched = staged.where(F.col("action").isin("inserted", "replaced")).select("bucket").distinct()
-    rewrite = staged.join(touched, "bucket", "left_semi").drop("action")
-    (rewrite.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(table_dir))
+    target = read_keyed(spark, table_dir, CURRENT_SCHEMA)
+    counts = merge_batch(target, batch).agg(
+        *[F.count_if(F.col("action") == a).alias(a) for a in ("inserted", "replaced", "ignored")]
+    ).collect()[0]
+    best = latest_per_key(batch, KEYS, ORDER, ORDER).select(*CURRENT_SCHEMA_COLUMNS)
+    merge_keyed(spark, table_dir, best, list(KEYS), order=list(ORDER))
     return spark.createDataFrame([(counts["inserted"], counts["replaced"], counts["ignored"])],
                                  "inserted bigint, replaced bigint, ignored bigint")
 
 
-def write_current_ratings(current: DataFrame, table_dir: str, buckets: int = 16) -> None:
-    """Write a current-ratings table in the bucketed layout ``upsert_table`` updates."""
-    (current.withColumn("bucket", F.pmod(F.hash("user_id"), F.lit(buckets)))
-     .write.mode("errorifexists").partitionBy("bucket").parquet(table_dir))
+CURRENT_SCHEMA_COLUMNS = ["user_id", "movie_id", "rating", "rated_at", "ingested_at"]
+
+
+def write_current_ratings(current: DataFrame, table_dir: str) -> None:
+    """Create the keyed current-ratings table that ``upsert_table`` merges into."""
+    merge_keyed(current.sparkSession, table_dir, current.select(*CURRENT_SCHEMA_COLUMNS), list(KEYS))
+
+
+def read_current_ratings(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current rows of a current-ratings table."""
+    return read_keyed(spark, table_dir, CURRENT_SCHEMA)
 
 
 # ---------------------------------------------------------------------------

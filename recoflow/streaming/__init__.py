@@ -2,8 +2,9 @@
 
 Sources are folders of Parquet files; every job keeps its progress in a
 checkpoint folder, so a stopped job resumes where it left off.  Sinks are
-exactly-once: each micro-batch is written to its own ``batch=<id>`` folder
-with overwrite (a replayed batch rewrites the same folder), or merged into a
-keyed table by a rule that gives the same table when a batch is applied
-twice (replace by key, or keep the larger version).
+exactly-once and never delete anything: appended rows go through Spark's
+Parquet file sink (its commit log makes a replayed micro-batch land once),
+and keyed results are merged into versioned keyed tables
+(``recoflow.sources.keyed``) by rules that give the same table when a batch
+is applied twice (replace by key, or keep the later version).
 """

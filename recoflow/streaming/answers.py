@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from recoflow.operators.aggregates import latest_per_key
 from recoflow.plans.movies import onboarding_movie_seeds
 from recoflow.session import new_run_dir
-from recoflow.streaming.common import for_each_batch, merge_keyed, read_table_or_empty, stream_table
+from recoflow.sources.keyed import merge_keyed, read_keyed
+from recoflow.streaming.common import for_each_batch, stream_table
 
 
 def streaming_new_user_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -40,7 +41,7 @@ def streaming_new_user_profiles(spark: SparkSession, data_dir: str, out_dir: str
                     order=["answered_at", "answer"])
 
     for_each_batch(about_seeds, handle, f"{out}/_checkpoint")
-    answers = read_table_or_empty(spark, f"{out}/answers",
+    answers = read_keyed(spark, f"{out}/answers",
                                   "user_id bigint, movie_id bigint, answered_at timestamp, answer bigint")
     return answers.where(F.col("answer").between(1, 5)).select(
         "user_id", "movie_id", F.col("answer").cast("double").alias("rating"))

@@ -2,22 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from recoflow.operators.aggregates import latest_per_key
-from recoflow.session import new_run_dir
 from recoflow.sources.tables import SCHEMAS, table_path
 
-# Hash buckets of a keyed table; a merge rewrites only the buckets it touches.
-# Set spark.recoflow.merge.buckets to scale them with the table.
-MERGE_BUCKETS = 16
-BUCKETS_CONF = "spark.recoflow.merge.buckets"
-
-
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -50,57 +41,18 @@ def stream_folder(spark: SparkSession, folder: str, name: str,
     return reader.parquet(folder)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch to its own folder; replaying the batch rewrites it."""
-    df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
-
-
-def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All batch folders under ``path`` (without the batch column); empty when none."""
+def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows a file sink has committed at ``path`` (empty with ``schema`` when none)."""
     try:
-        return spark.read.schema(schema).parquet(path).drop("batch")
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
 
 
-def read_table_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path).drop("bucket").select(
-            *[c.strip().split(" ")[0] for c in schema.split(",")])
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
-def merge_keyed(spark: SparkSession, table_dir: str, updates: DataFrame, keys: Sequence[str],
-                order: Sequence[str] | None = None, buckets: int | None = None) -> None:
-    """Merge ``updates`` into the keyed table at ``table_dir`` in place.
-
-    The table is stored partitioned by ``bucket`` (a hash of the keys).  With
-    ``order`` None an update replaces its key's row; otherwise the row larger in
-    ``order`` wins.  Both rules give the same table when applied twice.  Only
-    buckets that receive updates are rewritten, from a staged copy, with
-    dynamic partition overwrite.
-    """
-    buckets = buckets or int(spark.conf.get(BUCKETS_CONF, str(MERGE_BUCKETS)))
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-    upd = updates.withColumn("bucket", bucket)
-    cols = updates.columns
-    try:
-        current = spark.read.parquet(table_dir)
-    except AnalysisException:
-        upd.write.partitionBy("bucket").parquet(table_dir)
-        return
-    touched = upd.select("bucket").distinct()
-    cur = current.join(F.broadcast(touched), "bucket", "left_semi").select(*cols, "bucket")
-    if order is None:
-        merged = cur.join(upd.select(*keys), list(keys), "left_anti").unionByName(upd)
-    else:
-        payload = [c for c in cols if c not in keys]
-        merged = latest_per_key(cur.unionByName(upd), keys, order, payload).withColumn("bucket", bucket)
-    stage = new_run_dir(spark, "merge-stage")
-    merged.select(*cols, "bucket").write.parquet(stage)
-    (spark.read.parquet(stage).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table_dir))
+def file_sink(stream: DataFrame, path: str, checkpoint: str) -> None:
+    """Append a stream to Parquet files at ``path`` exactly once (Spark's file sink log)."""
+    run_available(stream.writeStream.outputMode("append").format("parquet").option("path", path),
+                  checkpoint)
 
 
 def run_available(stream_writer, checkpoint: str) -> None:

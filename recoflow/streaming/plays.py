@@ -9,7 +9,8 @@ from recoflow.operators.aliases import resolve_one_hop
 from recoflow.session import new_run_dir
 from recoflow.sources.artists import alias_targets
 from recoflow.sources.tables import read_table
-from recoflow.streaming.common import for_each_batch, merge_keyed, read_table_or_empty, stream_table
+from recoflow.sources.keyed import merge_keyed, read_keyed
+from recoflow.streaming.common import for_each_batch, stream_table
 
 STREAMING_PLAY_TOTALS_SQL = """WITH t AS (SELECT alias_id, min(canonical_id) AS canonical_id FROM artist_aliases
                                 WHERE alias_id IS NOT NULL GROUP BY alias_id)
@@ -38,6 +39,6 @@ def streaming_play_totals(spark: SparkSession, data_dir: str, out_dir: str | Non
         merge_keyed(batch.sparkSession, f"{out}/pairs", batch, ["artist_id", "user_id"])
 
     for_each_batch(pairs, handle, f"{out}/_checkpoint", output_mode="update")
-    table = read_table_or_empty(spark, f"{out}/pairs", "artist_id bigint, user_id bigint, plays bigint")
+    table = read_keyed(spark, f"{out}/pairs", "artist_id bigint, user_id bigint, plays bigint")
     return table.groupBy("artist_id").agg(F.sum("plays").alias("plays"),
                                           F.count(F.lit(1)).alias("listeners"))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recoflow.plans.weather import class_counts_of
 from recoflow.session import new_run_dir
-from recoflow.streaming.common import for_each_batch, merge_keyed, read_table_or_empty, stream_table
+from recoflow.sources.keyed import merge_keyed, read_keyed
+from recoflow.streaming.common import for_each_batch, stream_table
 
 
 def streaming_class_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -24,5 +25,5 @@ def streaming_class_counts(spark: SparkSession, data_dir: str, out_dir: str | No
         merge_keyed(batch.sparkSession, f"{out}/counts", batch, ["feature", "value"])
 
     for_each_batch(counts, handle, f"{out}/_checkpoint", output_mode="update")
-    return read_table_or_empty(spark, f"{out}/counts",
+    return read_keyed(spark, f"{out}/counts",
                                "feature string, value string, yes_count bigint, no_count bigint")

@@ -127,7 +127,7 @@ def test_upsert_in_place(spark, small_dir, scratch):
                                  table)
     counts = movies.upsert_table(spark, table, valid.where(F.col("ingested_at") >= cutoff)).first()
     assert counts["inserted"] + counts["replaced"] + counts["ignored"] > 0
-    after = spark.read.parquet(table).drop("bucket")
+    after = movies.read_current_ratings(spark, table)
     want = latest_ratings(valid, False)
     assert after.exceptAll(want).count() == 0 and want.exceptAll(after).count() == 0
     again = movies.upsert_table(spark, table, valid.where(F.col("ingested_at") >= cutoff)).first()

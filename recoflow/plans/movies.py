@@ -390,9 +390,11 @@ def sample_ratings_by_movie(spark: SparkSession, data_dir: str, fraction: float
                      F.col("rated_at"), F.unix_micros("ingested_at"))
     kept = valid.where(u < fraction)
     cols = ["user_id", "movie_id", "rating", "rated_at"]
+    # One pass per movie finds both its first row and whether any row was kept.
     firsts = valid.groupBy("movie_id").agg(
-        F.min(F.struct("user_id", "rated_at", "rating", "ingested_at")).alias("_f"))
-    filled = firsts.join(kept.select("movie_id").distinct(), "movie_id", "left_anti").select(
+        F.min(F.struct("user_id", "rated_at", "rating", "ingested_at")).alias("_f"),
+        F.max(u < fraction).alias("_any_kept"))
+    filled = firsts.where(~F.col("_any_kept")).select(
         F.col("_f.user_id").alias("user_id"), "movie_id", F.col("_f.rating").alias("rating"),
         F.col("_f.rated_at").alias("rated_at"))
     return kept.select(*cols).unionByName(filled)

@@ -29,7 +29,7 @@ from recoflow.sources.ratings import (load_movies as read_catalog, quarantined_a
                                       quarantined_ratings, read_ratings, valid_ratings)
 from recoflow.sources.tables import read_table
 
-# Parameters of the original jobs.
+# Default parameters of the explicit recommender.
 SEED_POOL = 50          # most-rated movies considered for onboarding
 SEED_COUNT = 10         # movies a new user is asked about
 EXPLICIT_RANK = 8
@@ -221,8 +221,8 @@ def latest_seed_answers(answers: DataFrame, seeds: DataFrame) -> DataFrame:
 def movie_profiles(answers: DataFrame, seeds: DataFrame, keep_zero: bool = False) -> DataFrame:
     """New users' rating rows: latest answer per seed, kept when it is 1 to 5.
 
-    ``keep_zero`` also keeps 0 ("not seen") as a rating of 0, as the original
-    job did.
+    ``keep_zero`` also keeps 0 ("not seen") as a rating of 0, for training on
+    the raw answers.
     """
     latest = latest_seed_answers(answers, seeds)
     low = 0 if keep_zero else 1

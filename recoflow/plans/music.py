@@ -19,7 +19,7 @@ from recoflow.sources.artists import (alias_targets, artist_line_rejects as reje
 from recoflow.sources.ratings import quarantined_answers
 from recoflow.sources.tables import read_table
 
-# Parameters of the original jobs.
+# Default parameters of the implicit recommender.
 SEED_ARTISTS = 10
 IMPLICIT_RANK = 10
 IMPLICIT_ITERATIONS = 5
@@ -205,8 +205,8 @@ def most_played_artists(spark: SparkSession, data_dir: str, k: int = SEED_ARTIST
 def resolve_aliases(spark: SparkSession, data_dir: str, merge: bool = True) -> DataFrame:
     """Plays with alias ids replaced by their target (one hop), summed per (user, artist).
 
-    With ``merge=False`` the resolved rows are returned one per input row, as
-    the original job trained on them.
+    With ``merge=False`` the resolved rows are returned one per input row, for
+    training on unmerged rows.
     """
     resolved = resolve_one_hop(_plays(spark, data_dir), _targets(spark, data_dir))
     return merge_plays(resolved) if merge else resolved.select("user_id", "artist_id", "plays")

@@ -189,8 +189,8 @@ def naive_bayes_test_accuracy(spark: SparkSession, data_dir: str, fit_on: str =
                               ) -> DataFrame:
     """Accuracy on part 'b' of the seeded day split.
 
-    ``fit_on="all"`` fits on every labelled day, test days included, as the
-    original job did; ``fit_on="training"`` fits on part 'a' only.
+    ``fit_on="all"`` (the default) fits on every labelled day, test days
+    included; ``fit_on="training"`` fits on part 'a' only.
     """
     parts = day_parts(labelled_days(spark, data_dir))
     test = parts.where(F.col("part") == "b")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from recoflow.sources.tables import read_table
 
-# Folder label of each class, as the original job assigns them.
+# Numeric label of each class folder: ham is 1, spam is 0.
 CLASS_LABELS = {"ham": 1.0, "spam": 0.0}
 
 

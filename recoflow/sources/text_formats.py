@@ -1,4 +1,5 @@
-"""Readers for the plain-text files the original jobs consumed.
+"""Readers for plain-text inputs: delimited ratings, catalogue, plays, aliases,
+weather rows and coded examples.
 
 Each reader declares its schema; strict readers fail the job on a malformed
 line (``FAILFAST``), tolerant ones keep going as described.  A header line
@@ -43,7 +44,7 @@ def read_movies_csv(spark: SparkSession, path: str, header: bool = False,
     """``id,title,...`` lines into movie_id, title; later fields are ignored.
 
     Quoted titles keep their commas; ``cut_at_comma`` ignores quotes, so a
-    title ends at its first comma as in the original job.  A missing id fails.
+    title ends at its first comma.  A missing id fails.
     """
     raw = (spark.read.option("sep", ",").option("header", header).option("mode", "PERMISSIVE")
            .option("quote", "\u0000" if cut_at_comma else '"').csv(path))

@@ -105,6 +105,7 @@ def test_alias_chains_and_cycles(spark):
 
 
 def test_merge_rules(spark):
+    # Made-up ratings: one replaced, one late row that loses, one new pair.
     cols = "user_id bigint, movie_id bigint, rating double, rated_at bigint, ingested_at timestamp"
     target = spark.createDataFrame(
         [(1, 1, 3.0, 100, None), (1, 2, 4.0, 200, None)], cols).withColumn(

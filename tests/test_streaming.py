@@ -116,3 +116,20 @@ def test_daily_counts_stream_equals_batch(spark, odd_dir, scratch):
                   for r in got.collect()) == \
         sorted((r["day"], r["ratings"], r["raters"], round(r["mean_rating"], 9))
                for r in want.collect())
+
+
+STREAM_SQL = [
+    (ratings.streaming_ratings_ingest, ratings.STREAMING_RATINGS_INGEST_SQL),
+    (ratings.streaming_rating_counts, ratings.STREAMING_RATING_COUNTS_SQL),
+    (ratings.streaming_latest_ratings, movies.UPSERT_RATINGS_SQL),
+    (ratings.streaming_daily_rating_counts, movies.DAILY_RATING_COUNTS_SQL),
+    (plays.streaming_play_totals, plays.STREAMING_PLAY_TOTALS_SQL),
+    (stream_weather.streaming_class_counts, weather.CLASS_COUNTS_SQL),
+    (answers.streaming_new_user_profiles, movies.NEW_USER_MOVIE_PROFILES_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", STREAM_SQL, ids=[j.__name__ for j, _ in STREAM_SQL])
+def test_stream_over_whole_table_matches_sql(spark, odd_dir, job, sql):
+    from tests.compare import assert_same_rows, duck
+    assert_same_rows(job(spark, odd_dir), duck(odd_dir), sql)

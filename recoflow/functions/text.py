@@ -56,6 +56,17 @@ def field(arr: Column, index: int) -> Column:
     return F.get(arr, index)
 
 
+def field_or_default(arr: Column, index: int, type_name: str, default) -> Column:
+    """Field ``index`` of a split line as ``type_name``, or ``default`` when the
+    field is missing or does not parse (integers must fit the type)."""
+    raw = F.get(arr, index)
+    if type_name in ("int", "bigint"):
+        value = F.when(raw.rlike(_INT_LITERAL), raw.try_cast(type_name))
+    else:
+        value = raw.try_cast(type_name)
+    return F.coalesce(value, F.lit(default).cast(type_name))
+
+
 def normalize_text(col: Column, lower: bool = True, strip_quotes: bool = True,
                    collapse: bool = True, trim: bool = True) -> Column:
     """Normalise text for matching; each step can be switched off.

@@ -20,6 +20,13 @@ from pyspark.sql import functions as F
 CLASSES = (0.0, 1.0)
 
 
+def assemble_features(df: DataFrame, features: Sequence[str], out_col: str = "features"
+                      ) -> DataFrame:
+    """Pack numeric columns into one ``pyspark.ml`` vector column (for ``pyspark.ml`` models)."""
+    from pyspark.ml.feature import VectorAssembler
+    return VectorAssembler(inputCols=list(features), outputCol=out_col).transform(df)
+
+
 def fit_table(df: DataFrame, features: Sequence[str], label_col: str = "label",
               smoothing: float = 1.0, classes: Sequence[float] = CLASSES) -> DataFrame:
     """Fit and return the model table: label, rows, prior, theta_<feature>...

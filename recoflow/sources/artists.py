@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recoflow.functions.text import (collapse_whitespace, field, java_split, java_trim,
-                                     parse_int32)
+from recoflow.functions.text import (collapse_whitespace, field, field_or_default, java_split,
+                                     java_trim, parse_int32)
 from recoflow.sources.tables import read_table
 
 BAD_ARTIST_ID = 9999
@@ -54,7 +54,7 @@ def artists_fill_bad(lines: DataFrame, bad_id: int = BAD_ARTIST_ID,
     kept; otherwise everything after the id.
     """
     fields = java_split(collapse_whitespace(F.col("line")), " ")
-    artist_id = F.coalesce(parse_int32(field(fields, 0)), F.lit(bad_id)).cast("bigint")
+    artist_id = field_or_default(fields, 0, "int", bad_id).cast("bigint")
     if first_word:
         name = F.coalesce(field(fields, 1), F.lit(""))
     else:

@@ -246,3 +246,15 @@ def test_option_switches(spark, small_dir):
     zeros = movies.latest_seed_answers(answers, seeds).where(F.col("answer") == 0).count()
     assert with_zero.where(F.col("rating") == 0).count() == zeros
     assert with_zero.count() == movies.movie_profiles(answers, seeds).count() + zeros
+
+
+def test_field_or_default_and_assembly(spark):
+    from recoflow.functions.text import field_or_default
+    from recoflow.operators.naive_bayes import assemble_features
+    df = spark.createDataFrame([("7 x",), ("y",), ("",), ("99999999999 z",)], "t string")
+    parts = java_split(F.col("t"), " ")
+    got = [tuple(r) for r in df.select(field_or_default(parts, 0, "int", 9999),
+                                       field_or_default(parts, 1, "string", "")).collect()]
+    assert got == [(7, "x"), (9999, ""), (9999, ""), (9999, "z")]
+    v = assemble_features(spark.createDataFrame([(1.0, 2.0)], "a double, b double"), ["a", "b"])
+    assert list(v.first()["features"]) == [1.0, 2.0]

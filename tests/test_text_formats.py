@@ -85,3 +85,20 @@ def test_text_folders(spark, scratch):
                     ("m2.txt", "ham", 2, ""), ("m2.txt", "ham", 3, "end"),
                     ("s1.txt", "spam", 1, "Subject: buy"), ("s1.txt", "spam", 2, "now")]
     assert df.where(F.col("class_name") == "spam").count() == 2
+
+
+def test_text_inputs_feed_the_jobs(spark, scratch):
+    from recoflow.plans import movies
+    # Made-up ratings and catalogue in the plain-text formats.
+    lines = "".join(f"{u},{m},{(u * m) % 5 + 1}.0,{1000 + u * 7 + m}\n"
+                    for u in range(1, 30) for m in range(1, 15) if (u + m) % 3)
+    r = _write(f"{scratch}/in", "ratings.csv", lines)
+    c = _write(f"{scratch}/in", "movies.csv", "".join(f'{m},"Film {m}, The (2001)",Drama\n'
+                                                    for m in range(1, 15)))
+    tables = f"{scratch}/tables"
+    tf.read_ratings_csv(spark, r).write.parquet(f"{tables}/movie_ratings.parquet")
+    tf.read_movies_csv(spark, c).write.parquet(f"{tables}/movies.parquet")
+    seeds = movies.onboarding_movie_seeds(spark, tables).collect()
+    assert len(seeds) == 10
+    assert all(s["title"].startswith("Film ") for s in seeds)
+    assert movies.latest_ratings(spark, tables).count() == len(lines.splitlines())

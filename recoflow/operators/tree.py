@@ -63,26 +63,57 @@ def fit_tree(examples: DataFrame, num_features: int = NUM_FEATURES, max_depth: i
     """Fit the term-count tree on (tokens, label) rows.
 
     ``keys`` identify an example; given them, a small input is first spread
-    over the cluster (see ``spread``).
+    over the cluster (see ``spread``).  See ``fit_tree_on_counts`` for the tree.
+    """
+    tf = HashingTF(inputCol=tokens_col, outputCol="term_counts", numFeatures=num_features)
+    if keys:
+        examples = spread(examples, keys).select(tokens_col, label_col)
+    fitted = fit_tree_on_counts(tf.transform(examples), max_depth=max_depth, max_bins=max_bins,
+                                impurity=impurity, seed=seed, label_col=label_col)
+    return PipelineModel(stages=[tf, *fitted.stages])
 
-    Buckets whose count never varies (most often: no line uses them) cannot
+
+def fit_tree_on_counts(counted: DataFrame, max_depth: int = 5, max_bins: int = 32,
+                       impurity: str = "gini", seed: int = TREE_SEED, label_col: str = "label",
+                       counts_col: str = "term_counts") -> PipelineModel:
+    """Fit the tree on term-count vectors.
+
+    Buckets whose count never varies (most often: no example uses them) cannot
     give a split, so they are dropped before the tree is grown: the tree then
     scans only the buckets in use.  The kept buckets stay in their original
     order, so the fitted tree is the one grown on all buckets; its feature
     indices refer to the kept buckets (see ``tree_feature_map``).
     """
-    tf = HashingTF(inputCol=tokens_col, outputCol="term_counts", numFeatures=num_features)
-    if keys:
-        examples = spread(examples, keys).select(tokens_col, label_col)
-    counted = tf.transform(examples)
-    selector = VarianceThresholdSelector(featuresCol="term_counts", outputCol="features",
+    selector = VarianceThresholdSelector(featuresCol=counts_col, outputCol="features",
                                          varianceThreshold=0.0).fit(counted)
     dt = DecisionTreeClassifier(labelCol=label_col, featuresCol="features", maxDepth=max_depth,
                                 maxBins=max_bins, impurity=impurity, seed=seed)
     if not selector.selectedFeatures:
-        dt.setFeaturesCol("term_counts")
-        return PipelineModel(stages=[tf, dt.fit(counted)])
-    return PipelineModel(stages=[tf, selector, dt.fit(selector.transform(counted))])
+        dt.setFeaturesCol(counts_col)
+        return PipelineModel(stages=[dt.fit(counted)])
+    return PipelineModel(stages=[selector, dt.fit(selector.transform(counted))])
+
+
+def count_vectors(counts: DataFrame, keys: list[str], num_buckets: int = NUM_FEATURES,
+                  out_col: str = "term_counts", universe: DataFrame | None = None) -> DataFrame:
+    """Sparse term-count vectors from (keys..., bucket, count) rows.
+
+    Each group holds at most ``num_buckets`` entries, whatever the size of the
+    text behind it; a small Python helper packs them into a vector.  Keys in
+    ``universe`` without any count get an empty vector.
+    """
+    from pyspark.ml.linalg import SparseVector, VectorUDT
+
+    @F.udf(VectorUDT())
+    def pack(entries):
+        pairs = sorted((e["bucket"], e["count"]) for e in entries)
+        return SparseVector(num_buckets, [p[0] for p in pairs], [p[1] for p in pairs])
+
+    grouped = counts.groupBy(*keys).agg(F.collect_list(F.struct("bucket", "count")).alias("_e"))
+    if universe is not None:
+        grouped = universe.select(*keys).distinct().join(grouped, list(keys), "left")
+    entries = F.coalesce(F.col("_e"), F.array().cast("array<struct<bucket:int,count:double>>"))
+    return grouped.select(*keys, pack(entries).alias(out_col))
 
 
 def tree_model(model: PipelineModel) -> DecisionTreeClassificationModel:

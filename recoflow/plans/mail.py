@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from recoflow.functions.hashing import uniform_hash
 from recoflow.functions.text import strip_spaces, tokenize
-from recoflow.operators.tree import (NUM_FEATURES, fit_tree, node_table, saved_node_table,
-                                     saved_tree_path, term_count_rows, tree_feature_map,
-                                     tree_model)
+from recoflow.operators.tree import (NUM_FEATURES, count_vectors, fit_tree, fit_tree_on_counts,
+                                     node_table, saved_node_table, saved_tree_path, spread,
+                                     term_count_rows, tree_feature_map, tree_model)
 from recoflow.session import new_run_dir
 from recoflow.sources.mail import class_label, mail_examples as examples_of, read_mail_lines
 
@@ -79,12 +79,22 @@ def message_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mail_corpus_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per class: messages, lines, distinct message contents, empty subjects, mean tokens."""
+    """Per class: messages, lines, distinct message contents, empty subjects, mean tokens.
+
+    A message's content is compared by a fingerprint built with aggregates
+    only: two sums (with different seeds) of 64-bit hashes of (line_no, text)
+    over its lines, and its line count.  Equal contents always give equal
+    fingerprints; two different contents agree on all 128 hash bits only by
+    chance.  No message is ever gathered into one row, however long it is.
+    """
     lines = read_mail_lines(spark, data_dir)
-    content = F.transform(F.array_sort(F.collect_list(F.struct("line_no", "text"))), lambda x: x["text"])
-    messages = lines.groupBy("class_name", "path").agg(content.alias("content"))
+    h1 = F.xxhash64(F.lit(1), "line_no", "text").cast("decimal(20,0)")
+    h2 = F.xxhash64(F.lit(2), "line_no", "text").cast("decimal(20,0)")
+    messages = lines.groupBy("class_name", "path").agg(
+        F.sum(h1).alias("_h1"), F.sum(h2).alias("_h2"), F.count(F.lit(1)).alias("_n"))
     per_class = messages.groupBy("class_name").agg(
-        F.count(F.lit(1)).alias("messages"), F.countDistinct("content").alias("distinct_messages"))
+        F.count(F.lit(1)).alias("messages"),
+        F.countDistinct("_h1", "_h2", "_n").alias("distinct_messages"))
     empty_subject = (F.col("line_no") == 1) & (strip_spaces(F.col("text")) == "Subject:")
     per_line = lines.groupBy("class_name").agg(
         F.count(F.lit(1)).alias("lines"), F.count_if(empty_subject).alias("empty_subjects"),
@@ -190,13 +200,16 @@ def text_classifier(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def message_examples(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED) -> DataFrame:
-    """One example per message (all lines of a path): path, tokens (in line order), label, in_test."""
-    lines = _tokens(spark, data_dir)
-    ordered = F.array_sort(F.collect_list(F.struct("line_no", "tokens")))
-    messages = lines.groupBy("path", "class_name").agg(
-        F.flatten(F.transform(ordered, lambda x: x["tokens"])).alias("tokens"))
-    return messages.select("path", "tokens", class_label().alias("label"),
-                           (uniform_hash(seed, F.col("path")) < TEST_SHARE).alias("in_test"))
+    """One example per message (all lines of a path): path, label, in_test, term_counts.
+
+    The vector is built from the per-(path, bucket) counts, which are summed
+    map-side and hold at most 10,000 entries per message.
+    """
+    paths = read_mail_lines(spark, data_dir).select("path", class_label().alias("label"))
+    vectors = count_vectors(message_term_counts(spark, data_dir), ["path", "label"], universe=paths)
+    return vectors.select("path", "label",
+                          (uniform_hash(seed, F.col("path")) < TEST_SHARE).alias("in_test"),
+                          "term_counts")
 
 
 def message_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,5 +219,5 @@ def message_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     classifier; one row per message: path, label, in_test, prediction.
     """
     examples = message_examples(spark, data_dir)
-    model = fit_tree(examples.select("path", "tokens", "label"), keys=["path"])
+    model = fit_tree_on_counts(spread(examples, ["path"]).select("term_counts", "label"))
     return model.transform(examples).select("path", "label", "in_test", "prediction")

@@ -127,9 +127,9 @@ def test_message_classifier_one_row_per_message(spark, small_dir):
     got = mail.message_text_classifier(spark, small_dir)
     paths = mail.mail_examples(spark, small_dir).select("path").distinct().count()
     assert got.count() == paths == got.select("path").distinct().count()
-    counts = mail.message_term_counts(spark, small_dir).groupBy("path").agg(F.sum("count").alias("n"))
-    tokens = mail.message_examples(spark, small_dir).select("path", F.size("tokens").alias("t"))
-    assert counts.join(tokens, "path").where(F.col("n") != F.col("t")).count() == 0
+    lines = mail.tokenize_lines(spark, small_dir).groupBy("path").agg(F.sum("n_tokens").alias("t"))
+    vectors = {r["path"]: sum(r["term_counts"].values) for r in mail.message_examples(spark, small_dir).collect()}
+    assert all(vectors[r["path"]] == r["t"] for r in lines.collect())
 
 
 def test_tree_is_reproducible(spark, small_dir):
@@ -150,3 +150,12 @@ def test_text_classifier_saves_tree_and_nodes(spark, small_dir, scratch):
     want = mail.decision_tree_error_rate(spark, small_dir).first()
     assert (err["n_test"], err["n_wrong"]) == (want["n_test"], want["n_wrong"])
     assert preds.count() == mail.mail_examples(spark, small_dir).count()
+
+
+def test_message_without_tokens_keeps_a_row(spark):
+    from recoflow.operators.tree import count_vectors
+    # Made-up counts: message "b" has no tokens at all.
+    counts = spark.createDataFrame([("a", 1.0, 5, 2.0)], "path string, label double, bucket int, count double")
+    paths = spark.createDataFrame([("a", 1.0), ("b", 0.0)], "path string, label double")
+    got = {r["path"]: r["term_counts"] for r in count_vectors(counts, ["path", "label"], universe=paths).collect()}
+    assert got["a"][5] == 2.0 and got["b"].numNonzeros() == 0

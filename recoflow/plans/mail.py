@@ -218,6 +218,10 @@ def message_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     Same hashed term counts, labels, test paths and tree settings as the line
     classifier; one row per message: path, label, in_test, prediction.
     """
-    examples = message_examples(spark, data_dir)
-    model = fit_tree_on_counts(spread(examples, ["path"]).select("term_counts", "label"))
+    # The vectors feed several passes (selection, split finding, binning,
+    # scoring): write them once instead of hashing the text again each time.
+    path = f"{new_run_dir(spark, 'message-classifier')}/examples"
+    spread(message_examples(spark, data_dir), ["path"]).write.parquet(path)
+    examples = spark.read.parquet(path)
+    model = fit_tree_on_counts(examples.select("term_counts", "label"))
     return model.transform(examples).select("path", "label", "in_test", "prediction")

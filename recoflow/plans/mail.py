@@ -48,6 +48,65 @@ TEST_PATHS_SQL = """test_paths AS (
   SELECT DISTINCT path, ('0x' || substr(md5('11:' || path), 1, 8))::BIGINT / 4294967296.0 < 0.3 AS in_test
   FROM mail_lines)"""
 
+# MurmurHash3 (x86, 32-bit, seed 42) over a token's UTF-8 bytes, in SQL with
+# unsigned 64-bit arithmetic masked to 32 bits.
+_MASK32 = "4294967295"
+
+
+def _mul32(a: str, c: str) -> str:
+    return f"((({a})::UBIGINT * {c}::UBIGINT) % 4294967296::UBIGINT)"
+
+
+def _rotl32(x: str, r: int) -> str:
+    return f"(((({x}) << {r}) | (({x}) >> {32 - r})) & {_MASK32}::UBIGINT)"
+
+
+def _mix_k(k: str) -> str:
+    return _mul32(_rotl32(_mul32(k, "3432918353"), 15), "461845907")
+
+
+TOKEN_HASH_SQL = f"""token_bytes AS (
+  SELECT t, list_transform(range(octet_length(encode(t))::BIGINT),
+         lambda i: ('0x' || substr(hex(encode(t)), (2 * i + 1)::BIGINT, 2))::UBIGINT) AS b
+  FROM (SELECT DISTINCT t FROM mail_token_rows) d),
+token_blocks AS (
+  SELECT t, len(b) AS n,
+         list_transform(range((len(b) // 4)::BIGINT), lambda j: b[4 * j + 1] | (b[4 * j + 2] << 8)
+                        | (b[4 * j + 3] << 16) | (b[4 * j + 4] << 24)) AS ks,
+         list_reduce(list_transform(range((len(b) % 4)::BIGINT),
+                                    lambda j: b[(len(b) // 4) * 4 + j + 1] << (8 * j)),
+                     lambda a, x: a | x, 0::UBIGINT) AS tail
+  FROM token_bytes),
+token_body AS (
+  SELECT t, n, tail,
+         list_reduce(ks, lambda h, k: (({_mul32(_rotl32(f"xor(h, {_mix_k('k')})", 13), '5')}
+                                        + 3864292196::UBIGINT) % 4294967296::UBIGINT), 42::UBIGINT) AS h
+  FROM token_blocks),
+token_mixed AS (
+  SELECT t, xor(CASE WHEN n % 4 > 0 THEN xor(h, {_mix_k('tail')}) ELSE h END, n::UBIGINT) AS h
+  FROM token_body),
+token_final AS (
+  SELECT t, xor(h3, h3 >> 16) AS h FROM (
+    SELECT t, {_mul32('xor(h2, h2 >> 13)', '3266489909')} AS h3 FROM (
+      SELECT t, {_mul32('xor(h, h >> 16)', '2246822507')} AS h2 FROM token_mixed) x) y),
+token_buckets AS (
+  SELECT t, CAST((((CASE WHEN h >= 2147483648 THEN h::BIGINT - 4294967296 ELSE h::BIGINT END)
+                   % 10000) + 10000) % 10000 AS INTEGER) AS bucket
+  FROM token_final)"""
+
+_WITH_TOKEN_BUCKETS = f"""WITH {MAIL_TOKENS_SQL},
+mail_token_rows AS (SELECT path, line_no, class_name, unnest(tokens) AS t FROM mail_tokens),
+{TOKEN_HASH_SQL}"""
+
+HASHED_TERM_COUNTS_SQL = f"""{_WITH_TOKEN_BUCKETS}
+SELECT r.path, r.line_no, b.bucket, CAST(count(*) AS DOUBLE) AS count
+FROM mail_token_rows r JOIN token_buckets b USING (t) GROUP BY r.path, r.line_no, b.bucket"""
+
+MESSAGE_TERM_COUNTS_SQL = f"""{_WITH_TOKEN_BUCKETS}
+SELECT r.path, CASE r.class_name WHEN 'ham' THEN 1.0 WHEN 'spam' THEN 0.0 END AS label, b.bucket,
+       CAST(count(*) AS DOUBLE) AS count
+FROM mail_token_rows r JOIN token_buckets b USING (t) GROUP BY r.path, r.class_name, b.bucket"""
+
 # ---------------------------------------------------------------------------
 
 

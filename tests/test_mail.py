@@ -14,6 +14,8 @@ CASES = [
     (mail.mail_examples, mail.MAIL_EXAMPLES_SQL),
     (mail.tokenize_lines, mail.TOKENIZE_LINES_SQL),
     (mail.mail_corpus_summary, mail.MAIL_CORPUS_SUMMARY_SQL),
+    (mail.hashed_term_counts, mail.HASHED_TERM_COUNTS_SQL),
+    (mail.message_term_counts, mail.MESSAGE_TERM_COUNTS_SQL),
 ]
 
 

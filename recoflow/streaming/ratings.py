@@ -101,9 +101,10 @@ def windowed_rating_counts_watermark(spark: SparkSession, data_dir: str,
     """Hourly rating counts by rating time, final once the watermark passes the hour.
 
     Event time is ``rated_at``; the watermark trails the latest event time seen
-    by one day.  A window is written once (append mode) when the watermark
-    passes its end, and rows arriving after that are dropped, not counted.
-    Valid rows only.  Columns: window_start, window_end, ratings.
+    by one day.  A window is written once (append mode), at the end of the
+    micro-batch that runs with the watermark past its end; rows for it that
+    arrive in later micro-batches are dropped, not counted.  Valid rows only.
+    Columns: window_start, window_end, ratings.
     """
     out = out_dir or new_run_dir(spark, "windowed-counts")
     source = valid_ratings(_source(spark, data_dir, stream)).withColumn(

@@ -3,6 +3,8 @@ final tables equal the batch results."""
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -133,3 +135,24 @@ STREAM_SQL = [
 def test_stream_over_whole_table_matches_sql(spark, odd_dir, job, sql):
     from tests.compare import assert_same_rows, duck
     assert_same_rows(job(spark, odd_dir), duck(odd_dir), sql)
+
+
+def test_watermark_drops_rows_for_closed_hours(spark, scratch):
+    # Made-up ratings.  Batch 1: three rows in hour T and one two days later, which moves the
+    # watermark past hour T.  Batch 2: a later row; hour T is finalised with 3 rows at its end.
+    # Batch 3: one more row for hour T, which arrives after finalisation and is dropped.
+    t0 = 1_700_000_000 - 1_700_000_000 % 3600
+    cols = "user_id bigint, movie_id bigint, rating double, rated_at bigint, ingested_at timestamp"
+    src, out = f"{scratch}/source", f"{scratch}/out"
+    batches = [[(1, 1, 4.0, t0 + 10), (2, 1, 3.0, t0 + 20), (3, 2, 5.0, t0 + 30),
+                (4, 2, 2.0, t0 + 2 * 86400)],
+               [(6, 3, 4.0, t0 + 2 * 86400 + 60)],
+               [(5, 1, 1.0, t0 + 40)]]
+    for rows in batches:
+        spark.createDataFrame([r + (None,) for r in rows], cols).withColumn(
+            "ingested_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(src)
+        time.sleep(1.1)
+    got = ratings.windowed_rating_counts_watermark(
+        spark, scratch, out_dir=out, stream=stream_folder(spark, src, "movie_ratings", 1))
+    counts = {r["window_start"].timestamp(): r["ratings"] for r in got.collect()}
+    assert counts.get(float(t0)) == 3

@@ -90,17 +90,16 @@ def top_k_by_dot(users: DataFrame, items: DataFrame, k: int, exclude: DataFrame
     """
     spark = users.sparkSession
     out_schema = f"{user_col} bigint, rank int, {item_col} bigint, score double"
-    u = users.select(F.col(user_col).cast("bigint").alias("_u"), F.col("features").alias("_uf"))
-    if exclude is not None:
-        # Distinct pairs first: that shuffle hashes (user, item), so a very active
-        # user's rows spread over many tasks, and the per-user list that follows
-        # holds each item once, so it is bounded by the item count.
-        seen = (exclude.select(F.col(user_col).cast("bigint").alias("_u"),
-                               F.col(item_col).cast("bigint").alias("_i")).distinct()
-                .groupBy("_u").agg(F.collect_list("_i").alias("_seen")))
-        u = u.join(seen, "_u", "left")
+    base = users.select(F.col(user_col).cast("bigint").alias("_u"), F.col("features").alias("_uf"))
+    # Distinct pairs first: that shuffle hashes (user, item), so a very active
+    # user's rows spread over many tasks, and a list that follows holds each
+    # item once.
+    pairs = None if exclude is None else exclude.select(
+        F.col(user_col).cast("bigint").alias("_u"), F.col(item_col).cast("bigint").alias("_i")).distinct()
+    if pairs is not None:
+        u = base.join(pairs.groupBy("_u").agg(F.collect_list("_i").alias("_seen")), "_u", "left")
     else:
-        u = u.withColumn("_seen", F.lit(None).cast("array<bigint>"))
+        u = base.withColumn("_seen", F.lit(None).cast("array<bigint>"))
     it = items.select(F.col(item_col).cast("bigint").alias("_i"), F.col("features").alias("_if"))
     size = it.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("_if")).alias("rank")).first()
     n_items, rank = size["n"], size["rank"] or 0
@@ -124,13 +123,25 @@ def top_k_by_dot(users: DataFrame, items: DataFrame, k: int, exclude: DataFrame
 
         return u.mapInPandas(score_partitions, out_schema)
 
-    n_users = u.count()
+    n_users = base.count()
     n_blocks = max(1, math.ceil(n_users / users_per_block))
     per_chunk = max(1, min(max_broadcast_items, MAX_BROADCAST_BYTES // ((rank + 1) * 8)))
     n_chunks = max(1, math.ceil(n_items / per_chunk))
-    ub = (u.withColumn("_blk", F.pmod(F.xxhash64("_u"), F.lit(n_blocks)))
+
+    def chunk_of(c):
+        return F.pmod(F.xxhash64(c), F.lit(n_chunks))
+
+    ub = (base.withColumn("_blk", F.pmod(F.xxhash64("_u"), F.lit(n_blocks)))
           .withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.lit(n_chunks - 1)))))
-    ib = (it.withColumn("_chunk", F.pmod(F.xxhash64("_i"), F.lit(n_chunks)))
+    if pairs is not None:
+        # Each (user, chunk) carries only the seen items of that chunk, so a
+        # group's lists are bounded by the chunk size.
+        per_chunk_seen = pairs.withColumn("_chunk", chunk_of(F.col("_i"))).groupBy("_u", "_chunk").agg(
+            F.collect_list("_i").alias("_seen"))
+        ub = ub.join(per_chunk_seen, ["_u", "_chunk"], "left")
+    else:
+        ub = ub.withColumn("_seen", F.lit(None).cast("array<bigint>"))
+    ib = (it.withColumn("_chunk", chunk_of(F.col("_i")))
           .withColumn("_blk", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))))
 
     def score_pair(upd: pd.DataFrame, ipd: pd.DataFrame) -> pd.DataFrame:

@@ -664,6 +664,26 @@ def recommend_all_users_explicit_job(spark: SparkSession, data_dir: str,
     return spark.read.parquet(out).select("user_id", "rank", "movie_id", "score")
 
 
+def similar_movies(spark: SparkSession, data_dir: str, k: int = ALL_USER_RECS) -> DataFrame:
+    """For each catalogue movie with factors, the ``k`` most similar other catalogue movies.
+
+    Similarity is the cosine of the explicit model's movie factors: factors
+    are scaled to unit length, then ranked with the exact blocked top-k scorer,
+    each movie excluded from its own list.  Columns: movie_id, rank,
+    similar_movie_id, similarity.
+    """
+    _, movies = explicit_factors(spark, data_dir)
+    catalog_ids = read_table(spark, data_dir, "movies").select(F.col("movie_id").alias("id")).distinct()
+    norm = F.sqrt(F.aggregate(F.col("features"), F.lit(0.0), lambda acc, v: acc + v * v))
+    unit = movies.join(catalog_ids, "id", "left_semi").where(norm > 0).select(
+        "id", F.transform("features", lambda v: (v / norm).cast("float")).alias("features"))
+    selves = unit.select(F.col("id").alias("movie_id"), F.col("id").alias("similar_movie_id"))
+    recs = top_k_by_dot(unit.select(F.col("id").alias("movie_id"), "features"),
+                        unit.select(F.col("id").alias("similar_movie_id"), "features"), k,
+                        exclude=selves, user_col="movie_id", item_col="similar_movie_id")
+    return recs.select("movie_id", "rank", "similar_movie_id", F.col("score").alias("similarity"))
+
+
 def write_recommendations_by_user(recs: DataFrame, path: str, buckets: int = 64) -> None:
     """Write recommendations clustered for lookup by user: bucketed folders, sorted by user."""
     (recs.withColumn("user_bucket", F.pmod(F.xxhash64("user_id"), F.lit(buckets)))

@@ -118,3 +118,18 @@ def test_rank_selection_picks_one(spark, small_dir):
     assert len({r["n_scored"] for r in grid}) == 1
     best = min(grid, key=lambda r: (r["rmse"], r["rank"], r["reg"]))
     assert best["chosen"]
+
+
+def test_similar_movies_equal_brute_force(spark, small_dir):
+    _, items = movies.explicit_factors(spark, small_dir)
+    catalog = {r["movie_id"] for r in movies.load_movies(spark, small_dir).collect()}
+    vecs = {i: v / np.linalg.norm(v) for i, v in _factors(items).items() if i in catalog}
+    got = {}
+    for r in movies.similar_movies(spark, small_dir).collect():
+        got.setdefault(r["movie_id"], []).append((r["rank"], r["similar_movie_id"], r["similarity"]))
+    assert got.keys() == vecs.keys()
+    for m, rows in got.items():
+        rows.sort()
+        want = sorted(((-float(vecs[m] @ vecs[o]), o) for o in vecs if o != m))[:10]
+        assert [o for _, o, _ in rows] == [o for _, o in want]
+        assert all(abs(s + w) < 1e-5 for (_, _, s), (w, _) in zip(rows, want))

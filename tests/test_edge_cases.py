@@ -258,3 +258,25 @@ def test_field_or_default_and_assembly(spark):
     assert got == [(7, "x"), (9999, ""), (9999, ""), (9999, "z")]
     v = assemble_features(spark.createDataFrame([(1.0, 2.0)], "a double, b double"), ["a", "b"])
     assert list(v.first()["features"]) == [1.0, 2.0]
+
+
+def test_keyed_merges_only_add_files(spark, scratch):
+    from recoflow.sources.keyed import merge_keyed, read_keyed
+
+    def files(root):
+        return {os.path.join(d, f) for d, _, fs in os.walk(root) for f in fs}
+
+    table = f"{scratch}/keyed"
+    # Made-up keyed rows: a replace merge, then a merge that keeps the larger version.
+    merge_keyed(spark, table, spark.createDataFrame([(1, 5), (2, 7)], "k bigint, v bigint"), ["k"])
+    before = files(table)
+    merge_keyed(spark, table, spark.createDataFrame([(2, 9), (3, 1)], "k bigint, v bigint"), ["k"])
+    merge_keyed(spark, table, spark.createDataFrame([(2, 4)], "k bigint, v bigint"), ["k"], order=["v"])
+    after = files(table)
+    assert before <= after and len(after) > len(before)
+    got = sorted(tuple(r) for r in read_keyed(spark, table, "k bigint, v bigint").collect())
+    assert got == [(1, 5), (2, 9), (3, 1)]
+    # Rows written without a commit file stay invisible, even under the newest version number.
+    spark.createDataFrame([(1, 99, 0, 2 ** 62)], "k bigint, v bigint, bucket int, version bigint") \
+        .write.mode("append").partitionBy("bucket", "version").parquet(f"{table}/data")
+    assert sorted(tuple(r) for r in read_keyed(spark, table, "k bigint, v bigint").collect()) == got

@@ -277,6 +277,8 @@ def test_keyed_merges_only_add_files(spark, scratch):
     got = sorted(tuple(r) for r in read_keyed(spark, table, "k bigint, v bigint").collect())
     assert got == [(1, 5), (2, 9), (3, 1)]
     # Rows written without a commit file stay invisible, even under the newest version number.
-    spark.createDataFrame([(1, 99, 0, 2 ** 62)], "k bigint, v bigint, bucket int, version bigint") \
-        .write.mode("append").partitionBy("bucket", "version").parquet(f"{table}/data")
+    one = spark.createDataFrame([(1, 99)], "k bigint, v bigint")
+    (one.withColumn("bucket", F.pmod(F.xxhash64("k"), F.lit(16)).cast("int"))
+     .withColumn("version", F.lit(2 ** 62)).write.mode("append")
+     .partitionBy("bucket", "version").parquet(f"{table}/data"))
     assert sorted(tuple(r) for r in read_keyed(spark, table, "k bigint, v bigint").collect()) == got

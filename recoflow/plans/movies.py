@@ -604,11 +604,12 @@ def validation_rmse(spark: SparkSession, data_dir: str, rank: int = EXPLICIT_RAN
 
 
 def als_rank_selection(spark: SparkSession, data_dir: str, ranks=(8, 12),
-                       regs=(0.01, 0.1, 1.0), parallelism: int = 3) -> DataFrame:
+                       regs=(0.01, 0.1, 1.0), parallelism: int | None = None) -> DataFrame:
     """Validation RMSE over a grid of rank and regularisation; the best row is chosen.
 
     Training and validation rows are written once and shared by every grid
-    point; the fits run as concurrent Spark jobs from ``parallelism`` threads.
+    point; the fits run as concurrent Spark jobs from ``parallelism`` threads
+    (by default one per grid point, at most eight).
     """
     from concurrent.futures import ThreadPoolExecutor
 
@@ -628,7 +629,8 @@ def als_rank_selection(spark: SparkSession, data_dir: str, ranks=(8, 12),
         return rank, float(reg), rmse, r["n_scored"]
 
     grid = [(rank, reg) for rank in ranks for reg in regs]
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+    workers = parallelism or min(len(grid), 8)
+    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
         rows = list(pool.map(point, grid))
     finite = [r for r in rows if r[2] is not None and not math.isnan(r[2])]
     best = min(finite, key=lambda r: (r[2], r[0], r[1])) if finite else None

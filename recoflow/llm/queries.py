@@ -11,14 +11,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recoflow.llm.common import id_remainder, read_raw
 from recoflow.llm.exact import find_copies
+from recoflow.llm.language import identify_languages, learn_languages
 from recoflow.llm.leaks import find_leaks
+from recoflow.llm.licenses import scan_licenses
 from recoflow.llm.near import similarity_join
 from recoflow.llm.packing import pack
+from recoflow.llm.pages import extract_articles
+from recoflow.llm.private import find_private
+from recoflow.llm.scoring import learn, score_documents
 from recoflow.llm.toxicity import Lexicon, learn_lexicon, score_toxicity
 
 
@@ -69,3 +74,47 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = score_toxicity(read_raw(spark, data_dir, "documents"), toxicity_lexicon(spark, data_dir, fold=0))
     return scored.select("doc_id", (id_remainder(F.col("doc_id"), 5) == 0).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted language of every document; a quarter of them is held out from learning."""
+    docs = read_raw(spark, data_dir, "documents")
+    held_out = id_remainder(F.col("doc_id"), 4) == 2
+    found = identify_languages(docs, learn_languages(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def private_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document, with a digest of the four basic kinds."""
+    found = find_private(read_raw(spark, data_dir, "documents"))
+    basic = ("email", "ip", "card", "phone")
+
+    def listed(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    counts = [F.size(of_kind(k)).cast("bigint").alias(f"n_{k}") for k in basic]
+    digest = F.sha2(listed(of_kind(*basic)), 256)
+    return found.select("doc_id", *counts, digest.alias("base_sha256"), listed(F.col("spans")).alias("spans"),
+                        F.col("spans.score").alias("scores"))
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every web page, and its length in code points."""
+    return extract_articles(read_raw(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document by the model and by word counts; a seventh is held out."""
+    docs, folder = read_raw(spark, data_dir, "documents"), os.environ["TOKENIZER_DIR"]
+    held_out = id_remainder(F.col("doc_id"), 7) == 2
+    model, words = learn(docs.where(~held_out), folder)
+    found = score_documents(docs, model, words, folder)
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every licence notice of every document, with its family and how near it is to a template."""
+    return scan_licenses(read_raw(spark, data_dir, "documents"))

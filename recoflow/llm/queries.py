@@ -65,8 +65,7 @@ def leaked_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_lexicon(spark: SparkSession, data_dir: str, fold: int | None = None) -> Lexicon:
     """Learn the toxicity lexicon from the labelled documents whose id hashes outside ``fold``."""
     docs, labels = (read_raw(spark, data_dir, t) for t in ("documents", "labels"))
-    rows = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
-    return learn_lexicon(rows if fold is None else rows.where(id_remainder(F.col("doc_id"), 5) != fold))
+    return learn_lexicon(docs, labels if fold is None else labels.where(id_remainder(F.col("doc_id"), 5) != fold))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recoflow.llm.common import texts_of, with_texts
+from recoflow.llm.common import saved, texts_of, with_texts
 
 #: Letters of other scripts that look like Latin ones, and the Latin ones.
 HOMOGLYPHS = str.maketrans("авекмнорстухіјѕԁɡοαεικνρτυ", "abekmhopctyxijsdgoaeikvptu")
@@ -108,23 +108,28 @@ def _fit_scale(features: np.ndarray, toxic: np.ndarray) -> tuple[float, float, f
     return float(w[0]), float(w[1]), float(w[2])
 
 
-def learn_lexicon(labelled: DataFrame, most_rows: int = 12_000, most_entries: int = 5_000,
+def learn_lexicon(docs: DataFrame, labels: DataFrame, most_rows: int = 12_000, most_entries: int = 5_000,
                   least_evidence: float = 24.0) -> Lexicon:
-    """Learn a lexicon from (text, toxic 0/1); rows with a null in either are left out.
+    """Learn a lexicon from the texts of ``docs`` whose ids ``labels`` marks as toxic (1) or clean (0).
 
-    Of each label, about ``most_rows`` rows are used, chosen by a hash of the text.  An entry is a word or
-    its beginning.  It needs a log-likelihood ratio of ``least_evidence`` against chance, and its weight is
-    its log odds in toxic texts.  Phrases of two words that hold an entry but occur in clean texts only become
-    exceptions.  Without toxic or clean rows the lexicon is empty, and every text scores alike.
+    Of each label, about ``most_rows`` rows are used, chosen by a hash of the id; this bounds what is broadcast
+    and what is read again.  Rows with a null in id, text or label are left out.  An entry is a word or its
+    beginning.  It needs a log-likelihood ratio of ``least_evidence`` against chance, and its weight is its log odds
+    in toxic texts.  Phrases of two words that hold an entry but occur in clean texts only become exceptions.
+    Without toxic or clean rows the lexicon is empty, and every text scores alike.
     """
-    rows = labelled.where("text is not null and toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
-    totals = {r[0]: r[1] for r in rows.groupBy("toxic").count().collect()}
+    marked = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    totals = {r[0]: r[1] for r in marked.groupBy("toxic").count().collect()}
     if len(totals) < 2:
         return Lexicon({}, scale=(-2.0 if totals.get(0) else 2.0 if totals else -2.0, 0.0, 0.0))
     share = F.when(F.col("toxic") == 1, F.lit(min(1.0, most_rows / totals[1]))).otherwise(
         F.lit(min(1.0, most_rows / totals[0])))
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
-    n = {k: min(v, most_rows) for k, v in totals.items()}
+    picked = marked.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    chosen = saved(docs.where("text is not null").select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+                   .select("text", "toxic"), "labelled")
+    n = {0: 0, 1: 0} | {r[0]: r[1] for r in chosen.groupBy("toxic").count().collect()}
+    if not n[0] or not n[1]:
+        return Lexicon({}, scale=(-2.0, 0.0, 0.0))
 
     toxic = F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("toxic")
     clean = F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0)).alias("clean")

@@ -12,7 +12,9 @@ def labelled(spark, n=400):
     # "grubwort" and "snarkel" are made-up insults.
     rows = [(text(i, 60) + (" grubwort " + text(-i, 5) + " snarkels" if i % 4 == 0 else ""), int(i % 4 == 0))
             for i in range(n)]
-    return spark.createDataFrame([*rows, (None, 1), ("x", None), ("", 0)], "text string, toxic int")
+    rows = [(i, *r) for i, r in enumerate([*rows, (None, 1), ("x", None), ("", 0)])]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    return table.select("doc_id", "text"), table.select("doc_id", "toxic")
 
 
 def test_folds_disguises():
@@ -21,7 +23,7 @@ def test_folds_disguises():
 
 
 def test_finds_disguised_words_and_leaves_clean_texts(spark):
-    lexicon = learn_lexicon(labelled(spark))
+    lexicon = learn_lexicon(*labelled(spark))
     docs = [(i, text(5000 + i, 80)) for i in range(50)] + [
         (100, text(1, 40) + " Grubw0rt! " + text(2, 20)), (101, text(1, 40) + " snаrkel " + text(2, 20)), *odd_rows()]
     found = {r.doc_id: r.score for r in score_toxicity(table(spark, docs), lexicon).collect()}
@@ -30,7 +32,8 @@ def test_finds_disguised_words_and_leaves_clean_texts(spark):
 
 
 def test_without_labels_all_texts_score_alike(spark):
-    lexicon = learn_lexicon(labelled(spark).limit(0))
+    docs, labels = labelled(spark)
+    lexicon = learn_lexicon(docs, labels.limit(0))
     assert len({r.score for r in score_toxicity(table(spark, odd_rows()), lexicon).collect()}) == 1
 
 

@@ -58,7 +58,8 @@ def attend(w: dict[str, np.ndarray], seen: np.ndarray) -> tuple[np.ndarray, dict
     a = q @ k.transpose(0, 2, 1)
     a += w["place"]
     np.exp(a, out=a)
-    a *= (seen != PAD)[:, None]
+    padded = np.flatnonzero((seen == PAD).any(axis=1))
+    a[padded] *= (seen[padded] != PAD)[:, None]
     a /= a.sum(axis=-1, keepdims=True) + np.float32(1e-9)
     z = np.tanh(w["own"][last] + a @ v)
     return z, {"q": q, "k": k, "v": v, "a": a}
@@ -97,9 +98,10 @@ def predict(w: dict[str, np.ndarray], z: np.ndarray, before: np.ndarray, want: n
 def score_blocks(model: Model, seen: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """log10 probability of each target given the tokens before it; 0 where a target is padding."""
     out = np.zeros(targets.shape, dtype=np.float64)
-    for at in range(0, len(seen), 256):
-        part = slice(at, at + 256)
-        z, _ = attend(model.weights, seen[part])
+    for at in range(0, len(seen), 1024):
+        part = slice(at, at + 1024)
+        z = np.concatenate([attend(model.weights, seen[i:i + 32])[0]  # small enough for a core's cache
+                            for i in range(at, min(at + 1024, len(seen)), 32)])
         real = targets[part] >= 0
         ids = targets[part][real]
         out[part][real] = predict(model.weights, z[real], seen[part, BLOCK:][real], model.class_of[ids]) + model.within[ids]

@@ -138,7 +138,7 @@ def train(counts: np.ndarray, inputs: np.ndarray, targets: np.ndarray, steps: in
     pair = np.zeros((CLASSES + 1, CLASSES))
     np.add.at(pair, (seen[:, BLOCK:][real], want[real]), 1)
     prior = np.bincount(model.class_of, counts + 1.0, CLASSES)
-    pair = (pair + 20 * prior / prior.sum()).reshape(-1, GROUPS, MEMBERS)
+    pair = (pair + 60 * prior / prior.sum()).reshape(-1, GROUPS, MEMBERS)
     groups = pair.sum(axis=2)
 
     def start(*shape: int, size: float) -> np.ndarray:

@@ -25,7 +25,7 @@ def java_split(col: Column, sep: str) -> Column:
     if len(sep) != 1:
         raise ValueError("java_split takes a single-character separator")
     pattern = re.escape(sep)
-    stripped = F.regexp_replace(col, f"(?:{pattern})+\\z", "")
+    stripped = F.rtrim(col, F.lit(sep))
     return (F.when(col == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
             .otherwise(F.split(stripped, pattern, -1)))

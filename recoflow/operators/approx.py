@@ -32,9 +32,9 @@ def heavy_hitters(df: DataFrame, key: str, weight: str, min_share: float = 0.01)
 
     One scan: per-key totals are combined map-side (so a hot key costs one row
     per partition in the shuffle), the grand total is a scalar subquery over those totals,
-    and only keys over the threshold are kept.
+    and only keys over the threshold are kept.  If all weights are 0, shares are null.
     """
     totals = df.groupBy(key).agg(F.sum(F.col(weight).cast("bigint")).alias(weight))
     grand = totals.agg(F.sum(weight)).scalar()
     return (totals.where(F.col(weight) >= F.lit(min_share) * grand)
-            .select(key, weight, (F.col(weight) / grand).alias("share")))
+            .select(key, weight, F.try_divide(F.col(weight), grand).alias("share")))

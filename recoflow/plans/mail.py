@@ -10,6 +10,7 @@ from recoflow.functions.text import strip_spaces, tokenize
 from recoflow.operators.tree import (NUM_FEATURES, count_vectors, fit_tree, fit_tree_on_counts,
                                      node_table, saved_node_table, saved_tree_path, spread,
                                      term_count_rows, tree_feature_map, tree_model)
+from recoflow.plans.models import input_state
 from recoflow.session import new_run_dir
 from recoflow.sources.mail import class_label, mail_examples as examples_of, read_mail_lines
 
@@ -177,7 +178,7 @@ _TREES: dict[tuple, object] = {}
 
 
 def _fitted(spark: SparkSession, data_dir: str):
-    key = (spark.sparkContext.applicationId, data_dir)
+    key = (spark.sparkContext.applicationId, data_dir, input_state(spark, data_dir, ["mail_lines"]))
     if key not in _TREES:
         examples = _examples(spark, data_dir).select("path", "line_no", "tokens", "label")
         _TREES[key] = fit_tree(examples, keys=["path", "line_no"])
@@ -249,7 +250,7 @@ def text_classifier(spark: SparkSession, data_dir: str, output_dir: str | None =
     (predictions.where(F.col("in_test"))
      .agg(F.count(F.lit(1)).alias("n_test"),
           F.count_if(F.col("prediction") != F.col("label")).alias("n_wrong"))
-     .withColumn("error_rate", F.col("n_wrong") / F.col("n_test"))
+     .withColumn("error_rate", F.try_divide("n_wrong", "n_test"))
      .write.parquet(f"{out}/error_rate"))
     return predictions
 

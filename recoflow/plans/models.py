@@ -3,16 +3,20 @@
 Fitting ALS is the expensive step of the recommender jobs; the factors of a
 fit are written under the session's work folder (which also cuts the long
 ALS lineage) and reused by later jobs of the same application that ask for
-the same data and parameters.
+the same data and parameters.  Keys hold the state of the input files, so a
+changed table is never answered from an old fit.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recoflow.session import new_run_dir
+from recoflow.sources.tables import SCHEMAS, table_path
 
 _CACHE: dict[tuple, tuple[DataFrame, DataFrame]] = {}
 _TABLES: dict[tuple, DataFrame] = {}
@@ -24,6 +28,18 @@ def clear_cache() -> None:
     _TABLES.clear()
 
 
+def input_state(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> tuple:
+    """A fingerprint of the files behind ``tables``: paths, sizes and modification times.
+
+    It reads no column, only what Spark knows of each file, and changes whenever a table does.
+    """
+    files = [spark.read.schema(SCHEMAS[t]).parquet(table_path(data_dir, t)).select(
+        F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file"))
+        for t in tables]
+    return tuple(reduce(DataFrame.unionByName, files).distinct().agg(
+        F.count(F.lit(1)), F.bit_xor("file")).first())
+
+
 def cached_table(spark: SparkSession, key: tuple, build: Callable[[], DataFrame], job: str
                  ) -> DataFrame:
     """Write ``build()`` once under the work folder and reuse it for ``key``.

@@ -22,7 +22,7 @@ from recoflow.operators.factors import dot, fit_factors, score_pairs
 from recoflow.operators.merge import KEYS, ORDER, latest_ratings as latest_of, merge_batch
 from recoflow.operators.splits import SPLIT_NAMES, id_product_split as id_split, timestamp_split as ts_split
 from recoflow.operators.topk import top_k_by_dot
-from recoflow.plans.models import cached_factors, cached_table
+from recoflow.plans.models import cached_factors, cached_table, input_state
 from recoflow.session import new_run_dir
 from recoflow.sources.keyed import merge_keyed, read_keyed
 from recoflow.sources.ratings import (load_movies as read_catalog, quarantined_answers,
@@ -157,6 +157,9 @@ FROM movies GROUP BY movie_id HAVING count(*) >= 2"""
 # ---------------------------------------------------------------------------
 # Readers shared by the jobs.
 
+# Tables that the explicit model and the new users' profiles depend on.
+MODEL_TABLES = ("movie_ratings", "movie_answers", "movies")
+
 
 def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid ratings with every input column (ingested_at included)."""
@@ -248,7 +251,7 @@ def new_user_movie_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Fails when a new user id already occurs in ``movie_ratings``; null and
     out-of-range answers are written to a quarantine table.  Built and checked
-    once per application and data folder, then shared by the jobs.
+    once for each state of the input tables, then shared by the jobs.
     """
 
     def build():
@@ -258,7 +261,7 @@ def new_user_movie_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
             f"{new_run_dir(spark, 'movie-profiles')}/quarantine_answers")
         return movie_profiles(answers, onboarding_movie_seeds(spark, data_dir))
 
-    return cached_table(spark, ("movie_profiles", data_dir), build, "movie-profiles")
+    return cached_table(spark, ("movie_profiles", data_dir, input_state(spark, data_dir, MODEL_TABLES)), build, "movie-profiles")
 
 
 def quarantine_movie_answers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -489,14 +492,14 @@ def explicit_training(spark: SparkSession, data_dir: str, split: str = "id_produ
 def explicit_factors(spark: SparkSession, data_dir: str, split: str = "id_product",
                      rank: int = EXPLICIT_RANK, reg: float = EXPLICIT_REG,
                      max_iter: int = EXPLICIT_ITERATIONS) -> tuple[DataFrame, DataFrame]:
-    """(user_factors, movie_factors) of the explicit model, fitted once per application."""
+    """(user_factors, movie_factors) of the explicit model, fitted once for each state of its tables."""
 
     def fit():
         return tuple(fit_factors(explicit_training(spark, data_dir, split), "user_id", "movie_id",
                                  "rating", rank=rank, max_iter=max_iter, reg=reg))
 
-    return cached_factors(spark, ("explicit", data_dir, split, rank, reg, max_iter), fit,
-                          "explicit-factors")
+    return cached_factors(spark, ("explicit", data_dir, split, rank, reg, max_iter,
+                                  input_state(spark, data_dir, MODEL_TABLES)), fit, "explicit-factors")
 
 
 def fit_explicit_als(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from recoflow.operators.aliases import (alias_anomalies as anomalies_of, merge_p
 from recoflow.operators.approx import approx_distinct_per_key, heavy_hitters
 from recoflow.operators.factors import fit_factors
 from recoflow.operators.topk import top_k_by_dot
-from recoflow.plans.models import cached_factors, cached_table
+from recoflow.plans.models import cached_factors, cached_table, input_state
 from recoflow.plans.movies import assert_new_users
 from recoflow.session import new_run_dir
 from recoflow.sources.artists import (alias_targets, artist_line_rejects as rejects_of, artist_names,
@@ -139,6 +139,9 @@ UNION ALL SELECT 'chain', t.alias_id, p.rows FROM alias_targets t JOIN per_alias
 # ---------------------------------------------------------------------------
 # Catalogue and aliases.
 
+# Tables that the implicit model and the new users' profiles depend on.
+MODEL_TABLES = ("artist_plays", "artist_answers", "artist_aliases", "artist_lines")
+
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "artist_lines")
@@ -264,7 +267,7 @@ def new_user_artist_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """New users' answers about seed artists as play rows; fails on a user id already in plays.
 
     Null and out-of-range answers are written to a quarantine table.  Built and
-    checked once per application and data folder, then shared.
+    checked once for each state of the input tables, then shared.
     """
 
     def build():
@@ -274,7 +277,7 @@ def new_user_artist_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
             f"{new_run_dir(spark, 'artist-profiles')}/quarantine_answers")
         return artist_profiles(answers, artist_seeds(spark, data_dir))
 
-    return cached_table(spark, ("artist_profiles", data_dir), build, "artist-profiles")
+    return cached_table(spark, ("artist_profiles", data_dir, input_state(spark, data_dir, MODEL_TABLES)), build, "artist-profiles")
 
 
 def quarantine_artist_answers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,14 +296,15 @@ def implicit_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def implicit_factors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(user_factors, artist_factors) of the implicit model, fitted once per application."""
+    """(user_factors, artist_factors) of the implicit model, fitted once for each state of its tables."""
 
     def fit():
         return tuple(fit_factors(implicit_training(spark, data_dir), "user_id", "artist_id", "plays",
                                  rank=IMPLICIT_RANK, max_iter=IMPLICIT_ITERATIONS, reg=IMPLICIT_REG,
                                  implicit=True, alpha=IMPLICIT_ALPHA))
 
-    return cached_factors(spark, ("implicit", data_dir), fit, "implicit-factors")
+    return cached_factors(spark, ("implicit", data_dir, input_state(spark, data_dir, MODEL_TABLES)), fit,
+                          "implicit-factors")
 
 
 def fit_implicit_als(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -233,7 +233,7 @@ def categorical_classifier(spark: SparkSession, data_dir: str, output_dir: str |
     (predictions.where(F.col("in_test"))
      .agg(F.count(F.lit(1)).alias("n_test"),
           F.count_if(F.col("prediction") == F.col("label")).alias("n_correct"))
-     .withColumn("accuracy", F.col("n_correct") / F.col("n_test"))
+     .withColumn("accuracy", F.try_divide("n_correct", "n_test"))
      .write.mode("errorifexists").parquet(f"{out}/accuracy"))
     return predictions
 

@@ -14,6 +14,7 @@ deleted.  Superseded versions stay until an operator removes them.
 
 from __future__ import annotations
 
+import secrets
 import time
 from collections.abc import Sequence
 
@@ -76,7 +77,10 @@ def merge_keyed(spark: SparkSession, table_dir: str, updates: DataFrame, keys: S
                 "bucket", bucket)
     else:
         merged = upd
-    version = time.time_ns()
+    # Later than every committed version, even if this machine's clock is behind; the random part keeps
+    # apart from rows that a failed merge left behind.
+    newest = max((v for _, v in current), default=0)
+    version = max(time.time_ns(), newest + 1 + secrets.randbelow(1 << 20))
     staged = merged.select(*cols, "bucket").withColumn("version", F.lit(version))
     staged.write.mode("append").partitionBy("bucket", "version").parquet(f"{table_dir}/data")
     written = spark.read.parquet(f"{table_dir}/data").where(F.col("version") == version) \

@@ -17,13 +17,12 @@ from recoflow.llm.leaks import find_leaks
 from recoflow.llm.near import similarity_join
 from recoflow.llm.packing import pack
 from recoflow.llm.queries import toxicity_lexicon
-from recoflow.llm.toxicity import score_toxicity
+from recoflow.llm.toxicity import without_toxic
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that score under 0.5 for toxicity."""
-    scores = score_toxicity(docs, toxicity_lexicon(spark, sf_dir))
-    return _without(docs, scores.where("score >= 0.5"))
+    return without_toxic(docs, toxicity_lexicon(spark, sf_dir))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +37,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents without a benchmark passage."""
-    return _without(docs, find_leaks(docs, read_raw(spark, sf_dir, "benchmark")))
+    leaked = find_leaks(docs, read_raw(spark, sf_dir, "benchmark")).select("doc_id", "text_key").distinct()
+    return keep_rows(docs, saved(leaked, "leaked").withColumn("kept", F.lit(False)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,12 +46,6 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return pack(docs, os.environ["TOKENIZER_DIR"])
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Drop every row whose id and text occur in ``rejected``."""
-    rejected = saved(rejected.select("doc_id", "text_key").distinct(), "rejected")
-    return keep_rows(docs, rejected.withColumn("kept", F.lit(False)))
-
-
 STAGES = [
     ("toxicity", drop_toxic),
     ("exact copies", drop_exact_copies),

@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -178,8 +179,13 @@ def _measure(lexicon: Lexicon) -> Callable:
     return run
 
 
+def _scorer(lexicon: Lexicon) -> Callable[[str], float]:
+    automaton = lexicon.automaton()
+    return lambda text: lexicon.score(lexicon.features(automaton, fold(text)))
+
+
 def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Score every text of ``docs``: doc_id, text_key, score (0 to 1) and n_chars read.
+    """Score every text of ``docs``: doc_id, text_key and score (0 to 1).
 
     Null and empty texts have no match and get the lowest score.  Null ids are returned as such, repeated rows
     score alike, further columns are not read, and no rows give no rows.
@@ -187,8 +193,24 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     known = docs.sparkSession.sparkContext.broadcast(lexicon)
 
     def prepare() -> Callable:
-        lexicon = known.value
-        automaton = lexicon.automaton()
-        return lambda texts: [[lexicon.score(lexicon.features(automaton, fold(t))) for t in texts]]
+        score = _scorer(known.value)
+        return lambda texts: [[score(t) for t in texts]]
 
     return with_texts(texts_of(docs), prepare, "score double")
+
+
+def without_toxic(docs: DataFrame, lexicon: Lexicon, limit: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that score under ``limit``, with all their columns.
+
+    Each row is decided in the task that reads it, so no text is shuffled however many rows are toxic.  Scores are
+    those of ``score_toxicity``, null and empty texts included; further columns may have any name.
+    """
+    known = docs.sparkSession.sparkContext.broadcast(lexicon)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        score = _scorer(known.value)
+        for batch in batches:
+            texts = batch.column("text")
+            yield batch.filter(pa.array([score(t.as_py() or "") < limit for t in texts], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

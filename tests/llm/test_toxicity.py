@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from recoflow.llm.common import read_raw
 from recoflow.llm.queries import toxicity_scores
-from recoflow.llm.toxicity import fold, learn_lexicon, score_toxicity
+from recoflow.llm.toxicity import fold, learn_lexicon, score_toxicity, without_toxic
 from tests.llm.samples import odd_rows, table, text
 
 
@@ -29,6 +29,10 @@ def test_finds_disguised_words_and_leaves_clean_texts(spark):
     found = {r.doc_id: r.score for r in score_toxicity(table(spark, docs), lexicon).collect()}
     assert {i for i, s in found.items() if s >= 0.5} == {100, 101}
     assert score_toxicity(table(spark, []), lexicon).collect() == []
+    kept = without_toxic(table(spark, docs), lexicon)
+    assert sorted(map(str, kept.collect())) == sorted(
+        str(r) for r in table(spark, docs).collect() if r.doc_id not in (100, 101))
+    assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
 
 
 def test_without_labels_all_texts_score_alike(spark):

@@ -4,9 +4,11 @@ Each half-step joins the ratings to the other side's factors and sums, per
 id, the outer products and right-hand sides of its normal equations, then
 solves the small systems in batches with NumPy.  Sums are combined map-side,
 so an id holding a third of all ratings costs one partial row per partition
-instead of one task holding all of its ratings.  Factors are written after
-every half-step, which cuts lineage and lets a lost executor recompute only
-the current step.
+instead of one task holding all of its ratings.  Factors start from hashes of
+their ids and are written after every half-step, which cuts lineage and lets a
+lost executor recompute only the current one.  The same rows and seed
+therefore give the same factors on any cluster and partitioning, up to the
+rounding of sums taken in another order.
 
 Explicit: x_u solves (Y_u'Y_u + reg * n_u * I) x = Y_u' r_u.
 Implicit: x_u solves (Y'Y + Y_u' diag(alpha * |r|) Y_u + reg * n_u * I) x
@@ -25,6 +27,9 @@ from pyspark.sql import functions as F
 from recoflow.session import new_run_dir
 
 
+FACTORS = "id bigint, features array<float>"
+
+
 class Factors(NamedTuple):
     """User and item factor tables, each (id bigint, features array<float>)."""
 
@@ -106,13 +111,13 @@ def half_step(ratings: DataFrame, src: DataFrame, src_col: str, dst_col: str, ra
         *[F.sum(target * f[a]).alias(f"b{a}") for a in range(rank)],
         count.alias("n"))
     gram = _gram(src, rank) if implicit else None
-    return sums.mapInPandas(_solver(rank, reg, gram), "id bigint, features array<float>")
+    return sums.mapInPandas(_solver(rank, reg, gram), FACTORS)
 
 
-def fit_als_frames(ratings: DataFrame, user_col: str, item_col: str, rating_col: str, rank: int,
-                   max_iter: int, reg: float, implicit: bool = False, alpha: float = 1.0,
-                   seed: int = 42) -> Factors:
-    """Fit ALS; each iteration solves items from users, then users from items."""
+def fit_factors(ratings: DataFrame, user_col: str, item_col: str, rating_col: str, rank: int,
+                max_iter: int, reg: float, implicit: bool = False, alpha: float = 1.0,
+                seed: int = 42) -> Factors:
+    """Fit ALS; each of the ``max_iter`` (1 or more) iterations solves items from users, then users from items."""
     spark = ratings.sparkSession
     base = new_run_dir(spark, "als-frames")
     r = ratings.select(F.col(user_col).cast("bigint").alias("_u"), F.col(item_col).cast("bigint").alias("_i"),
@@ -122,10 +127,8 @@ def fit_als_frames(ratings: DataFrame, user_col: str, item_col: str, rating_col:
     users = initial_factors(r.select(F.col("_u").alias("id")).distinct(), rank, seed)
     items = None
     for step in range(max_iter):
-        items = half_step(r, users, "_u", "_i", rank, reg, implicit, alpha)
-        items.write.parquet(f"{base}/items_{step}")
-        items = spark.read.parquet(f"{base}/items_{step}")
-        users = half_step(r, items, "_i", "_u", rank, reg, implicit, alpha)
-        users.write.parquet(f"{base}/users_{step}")
-        users = spark.read.parquet(f"{base}/users_{step}")
+        half_step(r, users, "_u", "_i", rank, reg, implicit, alpha).write.parquet(f"{base}/items_{step}")
+        items = spark.read.schema(FACTORS).parquet(f"{base}/items_{step}")
+        half_step(r, items, "_i", "_u", rank, reg, implicit, alpha).write.parquet(f"{base}/users_{step}")
+        users = spark.read.schema(FACTORS).parquet(f"{base}/users_{step}")
     return Factors(users, items)

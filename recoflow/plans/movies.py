@@ -18,7 +18,8 @@ from recoflow.functions.hashing import uniform_hash
 from recoflow.functions.text import normalize_text
 from recoflow.operators.aggregates import count_per_key, latest_per_key, top_k
 from recoflow.operators.approx import approx_distinct_per_key, approx_quantiles_per_key
-from recoflow.operators.factors import dot, fit_factors, score_pairs
+from recoflow.operators.als_frames import fit_factors
+from recoflow.operators.factors import dot, score_pairs
 from recoflow.operators.merge import KEYS, ORDER, latest_ratings as latest_of, merge_batch
 from recoflow.operators.splits import SPLIT_NAMES, id_product_split as id_split, timestamp_split as ts_split
 from recoflow.operators.topk import top_k_by_dot

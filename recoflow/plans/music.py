@@ -9,7 +9,7 @@ from recoflow.operators.aggregates import sum_per_key, top_k
 from recoflow.operators.aliases import (alias_anomalies as anomalies_of, merge_plays,
                                         resolve_chains, resolve_one_hop, resolve_transitive)
 from recoflow.operators.approx import approx_distinct_per_key, heavy_hitters
-from recoflow.operators.factors import fit_factors
+from recoflow.operators.als_frames import fit_factors
 from recoflow.operators.topk import top_k_by_dot
 from recoflow.plans.models import cached_factors, cached_table, input_state
 from recoflow.plans.movies import assert_new_users

@@ -5,7 +5,8 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from recoflow.operators.factors import fit_als
+from recoflow.operators.als_frames import fit_factors
+from recoflow.operators.factors import score_pairs
 from recoflow.plans import movies, music
 
 
@@ -58,8 +59,8 @@ def test_planted_low_rank_matrix_is_recovered(spark):
     u, v = rng.normal(size=(40, 2)), rng.normal(size=(30, 2))
     rows = [(i, j, float(u[i] @ v[j])) for i in range(40) for j in range(30) if rng.random() < 0.6]
     df = spark.createDataFrame(rows, "user_id int, item_id int, rating double")
-    model = fit_als(df, "user_id", "item_id", "rating", rank=2, max_iter=15, reg=1e-4)
-    pred = model.transform(df).select(F.avg(F.pow(F.col("rating") - F.col("prediction"), 2))).first()[0]
+    users, items = fit_factors(df, "user_id", "item_id", "rating", rank=2, max_iter=15, reg=1e-4)
+    pred = score_pairs(df, users, items, "user_id", "item_id").select(F.avg(F.pow(F.col("rating") - F.col("prediction"), 2))).first()[0]
     assert pred < 1e-3
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from recoflow.operators.factors import dot, fit_factors
+from recoflow.operators.als_frames import fit_factors
+from recoflow.operators.factors import dot
 from recoflow.operators.splits import id_product_split
 from recoflow.operators.tree import fit_tree, node_table
 

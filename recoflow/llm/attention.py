@@ -17,6 +17,7 @@ CLASSES = OWN + SHARED
 GROUPS = 32
 MEMBERS = CLASSES // GROUPS
 PAD = CLASSES  # stands before a text and after its end
+FITTED = ("query", "key", "value", "own", "to_group", "to_class", "place")  # weights that are not counted
 
 
 @dataclass
@@ -123,41 +124,83 @@ def score_texts(model: Model, texts: list[np.ndarray], end: int) -> np.ndarray:
     return np.bincount(text, score_blocks(model, seen, targets).sum(axis=1), len(texts))
 
 
-def train(counts: np.ndarray, inputs: np.ndarray, targets: np.ndarray, steps: int = 500, batch: int = 96,
-          width: int = 32, rate: float = 0.015, seed: int = 3) -> Model:
-    """Fit the weights to sampled blocks (n, 2 * BLOCK inputs and BLOCK targets, -1 pads) with Adam.
+def start(counts: np.ndarray, pairs: np.ndarray, width: int = 32, seed: int = 3) -> Model:
+    """A model that knows how often ids occur and classes follow each other (``pairs``, by class before and after).
 
-    How often classes follow each other is counted; attention learns what the tokens before them add.
-    Without blocks, classes are scored by their frequencies alone.
+    What the tokens before them add is still unknown to its attention.
     """
     draw = np.random.default_rng(seed)
     model = Model(*make_classes(counts), {})
-    seen = np.where(inputs >= 0, model.class_of[inputs], PAD)
-    want = np.where(targets >= 0, model.class_of[targets], -1)
-    real = want >= 0
-    pair = np.zeros((CLASSES + 1, CLASSES))
-    np.add.at(pair, (seen[:, BLOCK:][real], want[real]), 1)
     prior = np.bincount(model.class_of, counts + 1.0, CLASSES)
+    pair = np.zeros((CLASSES + 1, CLASSES))
+    pair[:CLASSES] = pairs
     pair = (pair + 60 * prior / prior.sum()).reshape(-1, GROUPS, MEMBERS)
     groups = pair.sum(axis=2)
 
-    def start(*shape: int, size: float) -> np.ndarray:
+    def some(*shape: int, size: float) -> np.ndarray:
         return (draw.standard_normal(shape) * size).astype(np.float32)
 
-    w = {**{n: start(CLASSES + 1, width, size=0.2) for n in ("query", "key", "value", "own")},
-         "to_group": start(width, GROUPS, size=0.02), "to_class": start(GROUPS, width, MEMBERS, size=0.02),
-         "place": np.where(np.arange(2 * BLOCK) <= np.arange(BLOCK)[:, None] + BLOCK, 0, -1e9).astype(np.float32)}
-    moments = {n: (np.zeros_like(x), np.zeros_like(x)) for n, x in w.items()}
-    w["pair_group"] = np.log(groups / groups.sum(axis=1, keepdims=True)).astype(np.float32)
-    w["pair_class"] = np.log(pair / groups[..., None]).astype(np.float32)
-    model.weights = w
+    model.weights = {
+        **{n: some(CLASSES + 1, width, size=0.2) for n in ("query", "key", "value", "own")},
+        "to_group": some(width, GROUPS, size=0.02), "to_class": some(GROUPS, width, MEMBERS, size=0.02),
+        "place": np.where(np.arange(2 * BLOCK) <= np.arange(BLOCK)[:, None] + BLOCK, 0, -1e9).astype(np.float32),
+        "pair_group": np.log(groups / groups.sum(axis=1, keepdims=True)).astype(np.float32),
+        "pair_class": np.log(pair / groups[..., None]).astype(np.float32)}
+    return model
+
+
+def count_pairs(class_of: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """How often each class follows each other one in a stream of ids."""
+    classes = class_of[ids]
+    return np.bincount(classes[:-1] * CLASSES + classes[1:], minlength=CLASSES * CLASSES).reshape(CLASSES, CLASSES)
+
+
+class Trainer:
+    """Fits the weights of attention with Adam, in place; counted weights stay as they are."""
+
+    def __init__(self, weights: dict[str, np.ndarray]):
+        self.weights, self.steps = weights, 0
+        self.moments = {n: (np.zeros_like(weights[n]), np.zeros_like(weights[n])) for n in FITTED}
+
+    def step(self, seen: np.ndarray, want: np.ndarray, rate: float) -> None:
+        """Learn from blocks of classes ``seen`` (n, 2 * BLOCK) and the classes ``want`` after them (-1 pads)."""
+        self.steps += 1
+        rate *= (1 - 0.99 ** self.steps) ** 0.5 / (1 - 0.9 ** self.steps)
+        grads = _gradients(self.weights, seen, want)
+        for n, (m, s) in self.moments.items():
+            g = grads[n]
+            m += np.float32(0.1) * (g - m)
+            g *= g
+            g -= s
+            g *= np.float32(0.01)
+            s += g
+            np.sqrt(s, out=g)
+            g += np.float32(1e-8)
+            np.divide(m, g, out=g)
+            g *= np.float32(rate)
+            self.weights[n] -= g
+
+
+def train(counts: np.ndarray, inputs: np.ndarray, targets: np.ndarray, steps: int = 500, batch: int = 96,
+          width: int = 32, rate: float = 0.015, seed: int = 3, pairs: np.ndarray | None = None) -> Model:
+    """Fit the weights to blocks (n, 2 * BLOCK inputs and BLOCK targets, -1 pads), ``batch`` of them in each step.
+
+    How often classes follow each other is given as ``pairs``, or else counted in the blocks; attention learns what
+    the tokens before them add.  Without blocks, only counts are known.
+    """
+    draw = np.random.default_rng(seed)
+    class_of, _ = make_classes(counts)
+    seen = np.where(inputs >= 0, class_of[inputs], PAD)
+    want = np.where(targets >= 0, class_of[targets], -1)
+    if pairs is None:
+        real = want >= 0
+        pairs = np.zeros((CLASSES, CLASSES))
+        np.add.at(pairs, (seen[:, BLOCK:][real], want[real]), 1)
+    model = start(counts, pairs, width, seed)
+    trainer = Trainer(model.weights)
     for step in range(1, steps + 1 if len(seen) else 1):
         chosen = draw.integers(0, len(seen), batch)
-        grads = _gradients(w, seen[chosen], want[chosen])
-        for n, (m, s) in moments.items():
-            m += 0.1 * (grads[n] - m)
-            s += 0.01 * (grads[n] ** 2 - s)
-            w[n] -= rate * (1 - step / (steps + 1)) * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.99 ** step)) + 1e-8)
+        trainer.step(seen[chosen], want[chosen], rate * (1 - step / (steps + 1)))
     return model
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from recoflow.llm import attention
 from recoflow.llm.common import read_raw
 from recoflow.llm.queries import language_model_scores
-from recoflow.llm.scoring import learn, score_documents
+from recoflow.llm.scoring import END, learn, score_documents, subwords
 from tests.llm.samples import odd_rows, table
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -43,6 +43,20 @@ def test_rare_words_are_looked_up_elsewhere(spark, small_dir):
     assert all_near == few_near
 
 
+def test_learns_from_every_text_however_few_blocks_it_begins_with(spark, small_dir):
+    docs = read_raw(spark, small_dir, "documents")
+    texts = [[END, *subwords((r.text or "").encode(), FOLDER).tolist(), END] for r in docs.collect()]
+    counts = np.bincount([i for t in texts for i in t[1:]], minlength=END + 1)
+    class_of, _ = attention.make_classes(counts)
+    pairs = np.zeros((attention.CLASSES, attention.CLASSES))
+    for (a, b), n in Counter(p for t in texts for p in zip(t, t[1:])).items():
+        pairs[class_of[a], class_of[b]] += n
+    begun, model = (learn(docs, FOLDER, most_blocks=1, rounds=n)[0] for n in (0, 2))
+    assert np.allclose(model.weights["pair_class"], attention.start(counts, pairs).weights["pair_class"], atol=1e-5)
+    ids = [np.array(t[1:-1], dtype=np.int64) for t in texts]
+    assert attention.score_texts(model, ids, END).sum() > attention.score_texts(begun, ids, END).sum()
+
+
 def test_probabilities_add_up_and_match_a_token_by_token_pass():
     draw = np.random.default_rng(1)
     counts = draw.integers(0, 50, 3000)

@@ -6,10 +6,10 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recoflow.llm.common import text_bytes, text_hash
+from recoflow.llm.common import text_hash
 from recoflow.llm.words import PUNCTUATION, Words, hash_words, mix
 
 #: Words of a seed that must agree (1); those that may differ (0).
@@ -84,6 +84,11 @@ class Passages:
             yield doc, item, *rest
 
 
+def _lowered() -> Column:
+    """The text in lower case, letters of all scripts included, as UTF-8 bytes; null as empty."""
+    return F.lower(F.coalesce("text", F.lit(""))).cast("binary")
+
+
 def _scan(passages: Callable[[], Passages]) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,7 +110,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_words: int = 13,
     overlap), n_equal (words that agree) and text_key.  Clean documents have no row.  An overlap
     scores 1 for an equal word and -2 for a changed one, and needs ``least_words`` equal words, or the
     whole item if that is shorter; items of fewer words than a seed (8) are never found.  Words are
-    runs of letters, digits and non-ASCII characters, A-Z as lower case.  Null and empty texts match
+    runs of letters, digits and non-ASCII characters, in lower case.  Null and empty texts match
     nothing; null ids are returned as such; repeated rows each give their rows.  Further columns are
     not read, and an empty table on either side gives no rows.
 
@@ -114,11 +119,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_words: int = 13,
     one block needs one pass over the documents.
     """
     spark = docs.sparkSession
-    items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), text_bytes().alias("_bytes"))
+    items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), _lowered().alias("_bytes"))
     size = items.agg(F.coalesce(F.sum(F.length("_bytes")), F.lit(0))).first()[0]
     blocks = 1 + size // (6 * block_words)  # a word and its gap take six bytes or so
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_hash().alias("text_key"),
-                       text_bytes().alias("_bytes"))
+                       _lowered().alias("_bytes"))
     found = None
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "_bytes"), F.lit(blocks)) == block).distinct().collect()

@@ -98,13 +98,17 @@ def _counted(counts: tuple[Counter, Counter]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"entry": list(counts[toxic]), "toxic": toxic, "n": list(counts[toxic].values())})
 
 
-def _fit_scale(features: np.ndarray, toxic: np.ndarray) -> tuple[float, float, float]:
-    """Logistic regression of the labels on the two features, by Newton's method with a small penalty."""
+def _fit_scale(features: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> tuple[float, float, float]:
+    """Logistic regression of the labels on the two features, by Newton's method with a small penalty.
+
+    ``weight`` says how many labelled texts each row stands for.
+    """
     x = np.column_stack([np.ones(len(features)), features])
     w = np.zeros(3)
     for _ in range(25):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.05 * np.eye(3), x.T @ (toxic - p) - 0.05 * w)
+        step = np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + 0.05 * np.eye(3),
+                               x.T @ (weight * (toxic - p)) - 0.05 * w)
         w += np.clip(step, -5, 5)
     return float(w[0]), float(w[1]), float(w[2])
 
@@ -114,7 +118,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, most_rows: int = 12_000, m
     """Learn a lexicon from the texts of ``docs`` whose ids ``labels`` marks as toxic (1) or clean (0).
 
     Of each label, about ``most_rows`` rows are used, chosen by a hash of the id; this bounds what is broadcast
-    and what is read again.  Rows with a null in id, text or label are left out.  An entry is a word or its
+    and what is read again.  Scores are calibrated to the shares of the labels among all labelled rows.  Rows with a null in id, text or label are left out.  An entry is a word or its
     beginning.  It needs a log-likelihood ratio of ``least_evidence`` against chance, and its weight is its log odds
     in toxic texts.  Phrases of two words that hold an entry but occur in clean texts only become exceptions.
     Without toxic or clean rows the lexicon is empty, and every text scores alike.
@@ -123,8 +127,8 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, most_rows: int = 12_000, m
     totals = {r[0]: r[1] for r in marked.groupBy("toxic").count().collect()}
     if len(totals) < 2:
         return Lexicon({}, scale=(-2.0 if totals.get(0) else 2.0 if totals else -2.0, 0.0, 0.0))
-    share = F.when(F.col("toxic") == 1, F.lit(min(1.0, most_rows / totals[1]))).otherwise(
-        F.lit(min(1.0, most_rows / totals[0])))
+    shares = {label: min(1.0, most_rows / total) for label, total in totals.items()}
+    share = F.when(F.col("toxic") == 1, F.lit(shares[1])).otherwise(F.lit(shares[0]))
     picked = marked.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
     chosen = saved(docs.where("text is not null").select("doc_id", "text").join(F.broadcast(picked), "doc_id")
                    .select("text", "toxic"), "labelled")
@@ -147,13 +151,14 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, most_rows: int = 12_000, m
              .orderBy(F.desc("evidence"), "entry").limit(most_entries).select("entry", "weight").collect())
     lexicon = Lexicon({r[0]: r[1] for r in found})
     if not found:
-        return Lexicon({}, scale=(math.log(n[1] / n[0]), 0.0, 0.0))
+        return Lexicon({}, scale=(math.log(n[1] / shares[1] / (n[0] / shares[0])), 0.0, 0.0))
 
     seen = chosen.mapInPandas(_phrases(lexicon), "phrase string, toxic int, n long").groupBy("phrase").agg(toxic, clean)
     excused = seen.where("phrase like '% %' and toxic = 0 and clean >= 5").orderBy(F.desc("clean"), "phrase")
     lexicon.exceptions = {r[0] for r in excused.limit(most_entries).collect()}
     sample = chosen.mapInPandas(_measure(lexicon), "total double, density double, toxic int").toPandas()
-    lexicon.scale = _fit_scale(sample[["total", "density"]].to_numpy(), sample["toxic"].to_numpy())
+    toxic = sample["toxic"].to_numpy()
+    lexicon.scale = _fit_scale(sample[["total", "density"]].to_numpy(), toxic, 1 / np.where(toxic == 1, shares[1], shares[0]))
     return lexicon
 
 

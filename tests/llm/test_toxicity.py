@@ -35,6 +35,17 @@ def test_finds_disguised_words_and_leaves_clean_texts(spark):
     assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
 
 
+def test_scores_do_not_depend_on_how_many_rows_are_sampled(spark):
+    # "snarkel" is a made-up insult, which some clean texts hold too.
+    rows = [(i, text(i, 40) + (" snarkel" if i // 8 % 100 < (60 if i % 8 == 0 else 8) else ""), int(i % 8 == 0))
+            for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    whole, sampled = (learn_lexicon(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), most_rows=n)
+                      for n in (4000, 300))
+    a, b = (score_toxicity(table(spark, [(1, text(9999, 40) + " snarkel")]), x).first().score for x in (whole, sampled))
+    assert abs(a - b) < 0.15
+
+
 def test_without_labels_all_texts_score_alike(spark):
     docs, labels = labelled(spark)
     lexicon = learn_lexicon(docs, labels.limit(0))

@@ -15,7 +15,7 @@ from recoflow.llm.common import saved, text_bytes, text_hash
 from recoflow.llm.components import components
 from recoflow.llm.words import Words, hash_words, windows
 
-BANDS, ROWS = 32, 8
+BANDS, ROWS = 48, 6  # a pair at a similarity of 0.8 shares no band with a probability under 1e-6
 HASHES = BANDS * ROWS
 _STEP = 32  # MinHash values compared before each pruning decision
 _TILE = 1 << 7  # n-grams hashed at once

@@ -10,7 +10,7 @@ import pytest
 from recoflow.llm.common import keep_rows, read_raw
 from recoflow.llm.components import components
 from recoflow.llm.exact import find_copies, split_buckets
-from recoflow.llm.near import least_matches, similarity_join
+from recoflow.llm.near import BANDS, ROWS, least_matches, similarity_join
 from tests.llm.samples import odd_rows, table, text, words
 
 UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -73,6 +73,12 @@ def test_posterior_keeps_pairs_that_may_reach_the_threshold():
     assert least[256] > 100  # dissimilar pairs are dropped
 
 
+def test_pairs_at_the_threshold_share_a_band():
+    equal = np.random.default_rng(2).random((50_000, BANDS, ROWS), dtype=np.float32) < 0.8
+    assert equal.all(axis=2).any(axis=1).all()
+    assert (1 - 0.8 ** ROWS) ** BANDS < 1e-6
+
+
 def brute_exact(rows):
     same = {}
     for i, t in rows:

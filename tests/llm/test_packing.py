@@ -16,7 +16,6 @@ FOLDER = os.environ["TOKENIZER_DIR"]
 def check(docs, length):
     pieces = pack(docs, FOLDER, length).collect()
     tokenizer = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     want = sorted(tuple(tokenizer.encode(r.text or "", add_special_tokens=False).ids) + (1,) for r in docs.collect())
     sequences = defaultdict(list)
     for p in pieces:
@@ -39,6 +38,7 @@ def check(docs, length):
 def test_round_trip(spark, small_dir, odd_dir):
     check(read_raw(spark, small_dir, "documents"), 2048)
     check(table(spark, odd_rows()), 64)
+    check(table(spark, [(1, "one <|endoftext|> two<|endoftext|><|endoftext|>\n"), (2, "<|endoftext|>"), (3, "<|endoftext|")]), 8)
     check(read_raw(spark, odd_dir, "documents"), 256)
     assert pack(table(spark, []), FOLDER).collect() == []
 

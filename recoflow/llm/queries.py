@@ -15,14 +15,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recoflow.llm.common import id_remainder, read_raw
+from recoflow.llm.divergence import audit_sources
 from recoflow.llm.exact import find_copies
 from recoflow.llm.language import identify_languages, learn_languages
 from recoflow.llm.leaks import find_leaks
 from recoflow.llm.licenses import scan_licenses
+from recoflow.llm.mixing import mix_sources
 from recoflow.llm.near import similarity_join
 from recoflow.llm.packing import pack
 from recoflow.llm.pages import extract_articles
 from recoflow.llm.private import find_private
+from recoflow.llm.resampling import resample
 from recoflow.llm.scoring import learn, score_documents
 from recoflow.llm.toxicity import Lexicon, learn_lexicon, score_toxicity
 
@@ -117,3 +120,19 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every licence notice of every document, with its family and how near it is to a template."""
     return scan_licenses(read_raw(spark, data_dir, "documents"))
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix takes that gives each source its target share."""
+    found = mix_sources(read_raw(spark, data_dir, "documents"))
+    return found.select("doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn to be worded like the benchmark; every document with its score."""
+    return resample(read_raw(spark, data_dir, "documents"), read_raw(spark, data_dir, "benchmark"))
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that set each apart."""
+    return audit_sources(read_raw(spark, data_dir, "documents"))

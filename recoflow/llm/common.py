@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -67,6 +69,16 @@ def keep_rows(docs: DataFrame, found: DataFrame) -> DataFrame:
     return rest.unionByName(matching(repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
+def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """Cut ``batch`` so that each part holds about ``most_bytes`` of the binary ``column``, or one long value."""
+    ends = np.cumsum(pc.binary_length(batch.column(column)).to_numpy(zero_copy_only=False))
+    at = 0
+    while at < len(batch):
+        to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + most_bytes, side="right")))
+        yield batch.slice(at, to - at)
+        at = to
+
+
 def with_texts(rows: DataFrame, prepare: Callable[[], Callable[[list[str]], list]], added: str) -> DataFrame:
     """Replace the column ``text`` (no nulls) of ``rows`` by the columns ``added``, computed from it.
 

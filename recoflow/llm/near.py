@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recoflow.llm.common import saved, text_bytes, text_hash
+from recoflow.llm.common import saved, slices, text_bytes, text_hash
 from recoflow.llm.components import components
 from recoflow.llm.words import Words, hash_words, windows
 
@@ -43,7 +43,7 @@ def signature(grams: np.ndarray) -> np.ndarray:
 
 def _sign(width: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, "_bytes")):
             sets = shingle_sets(batch.column("_bytes"), width)
             parts = [sets.hashes[a:b] for a, b in zip(sets.first, sets.first[1:])]
             prints = [int(np.bitwise_xor.reduce(p, initial=0)) ^ int(p.sum(dtype=np.uint64)) << 64

@@ -1,14 +1,16 @@
-"""Alternating least squares written as DataFrame joins and grouped sums.
-
-Each half-step joins the ratings to the other side's factors and sums, per
-id, the outer products and right-hand sides of its normal equations, then
-solves the small systems in batches with NumPy.  Sums are combined map-side,
-so an id holding a third of all ratings costs one partial row per partition
-instead of one task holding all of its ratings.  Factors start from hashes of
-their ids and are written after every half-step, which cuts lineage and lets a
-lost executor recompute only the current one.  The same rows and seed
-therefore give the same factors on any cluster and partitioning, up to the
-rounding of sums taken in another order.
+"""Alternating least squares over ratings that are grouped once and summed where they lie.
+
+Ratings are written twice before the first step: each user's together, and each item's together, cut
+into rows of bounded length.  A half-step joins one side's factors to its rows, so a factor moves once
+for each row instead of once for each rating.  Tasks sum the outer products and right-hand sides of
+the other side's normal equations with NumPy before the shuffle: an id holding a third of all ratings
+costs one partial sum for each batch instead of one task holding all of its ratings.  The sums are
+then sorted by id, added up and solved in batches.
+
+Factors start from the leading directions of the ratings, found by power iteration from hashes of the
+ids, and are written after every half-step, which cuts lineage and lets a lost executor recompute
+only the current one.  The same rows and seed therefore give the same factors on any cluster and
+partitioning, up to the rounding of sums taken in another order.
 
 Explicit: x_u solves (Y_u'Y_u + reg * n_u * I) x = Y_u' r_u.
 Implicit: x_u solves (Y'Y + Y_u' diag(alpha * |r|) Y_u + reg * n_u * I) x
@@ -17,17 +19,26 @@ Implicit: x_u solves (Y'Y + Y_u' diag(alpha * |r|) Y_u + reg * n_u * I) x
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recoflow.session import new_run_dir
 
-
 FACTORS = "id bigint, features array<float>"
+_SUMS = "id bigint, sums array<double>"
+_ROW_RATINGS = 100_000  # ratings of one id that lie in one row
+_STEP = 1 << 17  # ratings summed at once
+_EXTRA = 8  # directions beyond the rank that the power iteration carries
+
+#: What to sum for each other id, one array after the other: from the factors (rank x ratings) and values of ratings.
+Terms = Callable[[np.ndarray, np.ndarray], Iterator[np.ndarray]]
+#: Features of each id from its summed terms.
+Finish = Callable[[np.ndarray], np.ndarray]
 
 
 class Factors(NamedTuple):
@@ -37,81 +48,140 @@ class Factors(NamedTuple):
     items: DataFrame
 
 
-def _normal(seed: int, key: Column, j: int) -> Column:
-    """A standard normal number determined by seed, id and component (Box-Muller)."""
-    def unit(k: int) -> Column:
-        h = F.xxhash64(F.lit(seed), key, F.lit(j), F.lit(k))
-        return (F.pmod(h, F.lit(1 << 52)).cast("double") + 0.5) / float(1 << 52)
-    return F.sqrt(-2.0 * F.log(unit(0))) * F.cos(2.0 * np.pi * unit(1))
+def grouped(ratings: DataFrame, by: str, other: str) -> DataFrame:
+    """The ``ratings`` of each ``by`` id as (id, others, values); ids with very many take several rows."""
+    rows = F.ceil(F.count(F.lit(1)) / _ROW_RATINGS)
+    many = ratings.groupBy(by).agg(rows.alias("_rows")).where("_rows > 1")
+    row = F.pmod(F.xxhash64(other), F.coalesce("_rows", F.lit(1)))
+    return (ratings.join(many, by, "left").groupBy(F.col(by).alias("id"), row.alias("_row"))
+            .agg(F.collect_list(F.struct(other, "_r")).alias("_all"))
+            .select("id", F.col(f"_all.{other}").alias("others"), F.col("_all._r").alias("values")))
+
 
+def _normals(ids: np.ndarray, n: int, seed: int) -> np.ndarray:
+    """``n`` standard normal numbers for each id, determined by seed and id (Box-Muller)."""
+    def unit(k: int) -> np.ndarray:
+        x = ids.astype(np.uint64)[:, None] * np.uint64(2 * n) + np.arange(k * n, (k + 1) * n, dtype=np.uint64)
+        x = x + np.uint64(seed * 0x9E3779B97F4A7C15 % (1 << 64))
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+            x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
+        return ((x ^ (x >> np.uint64(31))) >> np.uint64(11)).astype(np.float64) / (1 << 53) + 2.0 ** -54
+    return np.sqrt(-2 * np.log(unit(0))) * np.cos(2 * np.pi * unit(1))
 
-def initial_factors(ids: DataFrame, rank: int, seed: int) -> DataFrame:
-    """Random unit-length factors per id, the same for the same seed and id."""
-    comps = [_normal(seed, F.col("id"), j) for j in range(rank)]
-    norm = F.sqrt(sum((c * c for c in comps), F.lit(0.0)))
-    return ids.select("id", F.array(*[(c / norm).cast("float") for c in comps]).alias("features"))
 
+def _matrix(lists: pa.ListArray, dtype=np.float64) -> np.ndarray:
+    return lists.flatten().to_numpy(zero_copy_only=False).astype(dtype).reshape(len(lists), -1)
 
-def _pairs(rank: int) -> list[tuple[int, int]]:
-    return [(a, b) for a in range(rank) for b in range(a, rank)]
 
+def _added(ids: np.ndarray, columns: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Each id of the sorted ``ids``, with the sums of its part of all ``columns``."""
+    first = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
+    return ids[first], np.stack([np.add.reduceat(c, first) for c in columns], axis=1)
 
-def _solver(rank: int, reg: float, gram: np.ndarray | None):
-    pairs = _pairs(rank)
-    rows = np.array([a for a, _ in pairs])
-    cols = np.array([b for _, b in pairs])
 
-    def solve(batches):
-        for pdf in batches:
-            if pdf.empty:
+def _partial_sums(terms: Terms, start: Callable[[np.ndarray], np.ndarray] | None) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not len(batch):
                 continue
-            upper = pdf[[f"a{i}" for i in range(len(pairs))]].to_numpy(dtype=np.float64)
-            rhs = pdf[[f"b{i}" for i in range(rank)]].to_numpy(dtype=np.float64)
-            n = pdf["n"].to_numpy(dtype=np.float64)
-            a = np.zeros((len(pdf), rank, rank))
-            a[:, rows, cols] = upper
-            a[:, cols, rows] = upper
-            if gram is not None:
-                a += gram
-            a += (reg * n)[:, None, None] * np.eye(rank)
-            x = np.linalg.solve(a, rhs[:, :, None])[:, :, 0]
-            yield pd.DataFrame({"id": pdf["id"].to_numpy(dtype=np.int64),
-                                "features": list(x.astype(np.float32))})
-
-    return solve
-
-
-def _gram(factors: DataFrame, rank: int) -> np.ndarray:
-    """Y'Y over all factors: one global aggregate of rank * (rank + 1) / 2 sums."""
-    f = [F.col("features")[i].cast("double") for i in range(rank)]
-    sums = factors.agg(*[F.sum(f[a] * f[b]).alias(f"g{k}") for k, (a, b) in enumerate(_pairs(rank))]
-                       ).first()
-    g = np.zeros((rank, rank))
-    for k, (a, b) in enumerate(_pairs(rank)):
-        g[a, b] = g[b, a] = sums[f"g{k}"] or 0.0
-    return g
-
-
-def half_step(ratings: DataFrame, src: DataFrame, src_col: str, dst_col: str, rank: int,
-              reg: float, implicit: bool, alpha: float) -> DataFrame:
-    """Solve every ``dst_col`` id's factor from the ``src`` factors (id, features)."""
-    f = [F.col("_f")[i].cast("double") for i in range(rank)]
-    r = F.col("_r")
-    if implicit:
-        weight = F.lit(alpha) * F.abs(r)
-        target = F.when(r > 0, 1.0 + F.lit(alpha) * r).otherwise(F.lit(0.0))
-        count = F.count_if(r > 0)
-    else:
-        weight = F.lit(1.0)
-        target = r
-        count = F.count(F.lit(1))
-    joined = ratings.join(src.select(F.col("id").alias(src_col), F.col("features").alias("_f")), src_col)
-    sums = joined.groupBy(F.col(dst_col).alias("id")).agg(
-        *[F.sum(weight * f[a] * f[b]).alias(f"a{k}") for k, (a, b) in enumerate(_pairs(rank))],
-        *[F.sum(target * f[a]).alias(f"b{a}") for a in range(rank)],
-        count.alias("n"))
-    gram = _gram(src, rank) if implicit else None
-    return sums.mapInPandas(_solver(rank, reg, gram), FACTORS)
+            factors = np.ascontiguousarray((start(batch.column("id").to_numpy()) if start else _matrix(batch.column("features"))).T)
+            lists = batch.column("others")
+            others, values = lists.flatten().to_numpy(), batch.column("values").flatten().to_numpy()
+            whose = np.repeat(np.arange(len(batch)), lists.value_lengths().to_numpy())
+            for at in range(0, len(others), _STEP):
+                order = at + np.argsort(others[at:at + _STEP], kind="stable")
+                ids, sums = _added(others[order], terms(factors[:, whose[order]], values[order]))
+                yield pa.RecordBatch.from_arrays([pa.array(ids), _lists(sums, pa.float64())], names=["id", "sums"])
+    return run
+
+
+def _lists(rows: np.ndarray, kind: pa.DataType) -> pa.ListArray:
+    edges = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
+    return pa.ListArray.from_arrays(pa.array(edges), pa.array(rows.ravel(), kind))
+
+
+def _finish_sums(finish: Finish) -> Callable:
+    """Add up the sums of each id, which come in order, and turn them into features."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def made(ids: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(ids), _lists(finish(sums).astype(np.float32), pa.float32())],
+                                              names=["id", "features"])
+        held = None
+        for batch in batches:
+            if not len(batch):
+                continue
+            ids, sums = batch.column("id").to_numpy(), _matrix(batch.column("sums"))
+            if held:
+                ids, sums = np.concatenate([held[0], ids]), np.concatenate([held[1], sums])
+            ids, sums = _added(ids, sums.T)
+            held = ids[-1:], sums[-1:]  # the next batch may go on with the last id
+            if len(ids) > 1:
+                yield made(ids[:-1], sums[:-1])
+        if held:
+            yield made(*held)
+    return run
+
+
+def _summed(rows: DataFrame, factors: DataFrame | None, terms: Terms, finish: Finish,
+            start: Callable[[np.ndarray], np.ndarray] | None = None) -> DataFrame:
+    """Features of the ids in ``others`` from the factors of the ids that ``rows`` are grouped by."""
+    joined = rows if factors is None else rows.join(factors, "id").select("features", "others", "values")
+    return (joined.mapInArrow(_partial_sums(terms, start), _SUMS).repartition("id").sortWithinPartitions("id")
+            .mapInArrow(_finish_sums(finish), FACTORS))
+
+
+def _gram(factors: DataFrame) -> tuple[np.ndarray, int]:
+    """Y'Y over all factors, and how many there are: tasks hand on one number for each cell."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for y in (_matrix(b.column("features")) for b in batches if len(b)):
+            own = np.append((y.T @ y).ravel(), len(y))
+            total = own if total is None else total + own
+        if total is not None:
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], names=["cell", "v"])
+
+    cells = factors.select("features").mapInArrow(run, "cell bigint, v double").groupBy("cell").agg(F.sum("v")).collect()
+    found = np.array([v for _, v in sorted(map(tuple, cells))] or [0.0])
+    rank = int(len(found[1:]) ** 0.5)
+    return found[:-1].reshape(rank, rank), int(found[-1])
+
+
+def _leading(gram: np.ndarray, n: int, rank: int) -> np.ndarray:
+    """The map from carried directions to the ``rank`` leading ones, with factors of about unit length."""
+    if not n:
+        return np.zeros((rank + _EXTRA, rank))
+    size, axes = np.linalg.eigh(gram)
+    size, axes = size[::-1][:rank], axes[:, ::-1][:, :rank]
+    axes = axes * np.sign(axes[np.abs(axes).argmax(axis=0), np.arange(rank)])  # the sign is free, so fix it
+    return axes / np.sqrt(np.maximum(size, size[0] * 1e-12)) * np.sqrt(n / rank)
+
+
+def half_step(rows: DataFrame, factors: DataFrame, rank: int, reg: float, implicit: bool, alpha: float,
+              turn: np.ndarray | None = None) -> DataFrame:
+    """Solve the factor of every id in ``others`` from the ``factors`` of the ids that ``rows`` are grouped by.
+
+    ``turn`` is applied to the factors first.
+    """
+    a, b = np.triu_indices(rank)
+    gram = _gram(factors)[0] if implicit else np.zeros((1, 1))
+    if implicit and turn is not None:
+        gram = turn.T @ gram @ turn
+
+    def terms(f: np.ndarray, r: np.ndarray) -> Iterator[np.ndarray]:
+        f = f if turn is None else turn.T @ f
+        liked = (r > 0).astype(float) if implicit else np.ones(len(r))
+        weighted = f * (alpha * np.abs(r)) if implicit else f
+        yield from (weighted[i] * f[j] for i, j in zip(a, b))
+        yield from f * (liked * (1 + alpha * r) if implicit else r)
+        yield liked
+
+    def finish(sums: np.ndarray) -> np.ndarray:
+        left = np.zeros((len(sums), rank, rank))
+        left[:, a, b] = left[:, b, a] = sums[:, :len(a)]
+        left += gram + (reg * sums[:, -1])[:, None, None] * np.eye(rank)
+        return np.linalg.solve(left, sums[:, len(a):-1, None])[:, :, 0]
+
+    return _summed(rows, factors, terms, finish)
 
 
 def fit_factors(ratings: DataFrame, user_col: str, item_col: str, rating_col: str, rank: int,
@@ -120,15 +190,22 @@ def fit_factors(ratings: DataFrame, user_col: str, item_col: str, rating_col: st
     """Fit ALS; each of the ``max_iter`` (1 or more) iterations solves items from users, then users from items."""
     spark = ratings.sparkSession
     base = new_run_dir(spark, "als-frames")
-    r = ratings.select(F.col(user_col).cast("bigint").alias("_u"), F.col(item_col).cast("bigint").alias("_i"),
-                       F.col(rating_col).cast("double").alias("_r"))
-    r.write.parquet(f"{base}/ratings")
-    r = spark.read.parquet(f"{base}/ratings")
-    users = initial_factors(r.select(F.col("_u").alias("id")).distinct(), rank, seed)
-    items = None
+
+    def written(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{base}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{base}/{name}")
+
+    r = written(ratings.select(F.col(user_col).cast("bigint").alias("_u"), F.col(item_col).cast("bigint").alias("_i"),
+                               F.col(rating_col).cast("double").alias("_r")), "ratings")
+    by_user, by_item = written(grouped(r, "_u", "_i"), "by_user"), written(grouped(r, "_i", "_u"), "by_item")
+
+    def weighted(f: np.ndarray, r: np.ndarray) -> Iterator[np.ndarray]:
+        yield from f * (r > 0 if implicit else r)
+
+    items = _summed(by_user, None, weighted, lambda sums: sums, start=lambda ids: _normals(ids, rank + _EXTRA, seed))
+    users = written(_summed(by_item, items, weighted, lambda sums: sums), "start")
+    turn = _leading(*_gram(users), rank)
     for step in range(max_iter):
-        half_step(r, users, "_u", "_i", rank, reg, implicit, alpha).write.parquet(f"{base}/items_{step}")
-        items = spark.read.schema(FACTORS).parquet(f"{base}/items_{step}")
-        half_step(r, items, "_i", "_u", rank, reg, implicit, alpha).write.parquet(f"{base}/users_{step}")
-        users = spark.read.schema(FACTORS).parquet(f"{base}/users_{step}")
+        items = written(half_step(by_user, users, rank, reg, implicit, alpha, turn), f"items_{step}")
+        users, turn = written(half_step(by_item, items, rank, reg, implicit, alpha), f"users_{step}"), None
     return Factors(users, items)

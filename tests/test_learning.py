@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from recoflow.operators.als_frames import fit_factors
@@ -11,7 +12,8 @@ from recoflow.operators.splits import id_product_split
 from recoflow.operators.tree import fit_tree, node_table
 
 
-def test_als_predicts_held_out_pairs(spark):
+@pytest.mark.parametrize("seed", range(10))
+def test_als_predicts_held_out_pairs(spark, seed):
     # Planted rank-2 ratings over made-up ids; the id-product rule holds out about 60%.
     rng = np.random.default_rng(11)
     u, v = rng.normal(size=(60, 2)), rng.normal(size=(50, 2))
@@ -19,7 +21,7 @@ def test_als_predicts_held_out_pairs(spark):
     df = id_product_split(spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double"))
     train = df.where(F.col("split") == "training").drop("split")
     test = df.where(F.col("split") == "test").drop("split")
-    users, items = fit_factors(train, "user_id", "movie_id", "rating", rank=2, max_iter=15, reg=1e-3)
+    users, items = fit_factors(train, "user_id", "movie_id", "rating", rank=2, max_iter=15, reg=1e-3, seed=seed)
     scored = (test.join(users.select(F.col("id").alias("user_id"), F.col("features").alias("a")), "user_id")
               .join(items.select(F.col("id").alias("movie_id"), F.col("features").alias("b")), "movie_id"))
     rmse = scored.select(F.sqrt(F.avg(F.pow(F.col("rating") - dot(F.col("a"), F.col("b")), 2)))).first()[0]

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recoflow.functions.hashing import uniform_hash
 from recoflow.functions.text import strip_spaces, tokenize
+from recoflow.operators.naive_bayes import predict_counts
 from recoflow.operators.tree import (NUM_FEATURES, count_vectors, fit_tree, fit_tree_on_counts,
                                      node_table, saved_node_table, saved_tree_path, spread,
                                      term_count_rows, tree_feature_map, tree_model)
@@ -138,6 +139,12 @@ def message_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_line.groupBy("path", "label", "bucket").agg(F.sum("count").alias("count"))
 
 
+def _content() -> list[Column]:
+    """Aggregates over a message's lines that are equal for equal contents (see ``mail_corpus_summary``)."""
+    sums = [F.sum(F.xxhash64(F.lit(i), "line_no", "text").cast("decimal(20,0)")).alias(f"_h{i}") for i in (1, 2)]
+    return [*sums, F.count(F.lit(1)).alias("_n")]
+
+
 def mail_corpus_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per class: messages, lines, distinct message contents, empty subjects, mean tokens.
 
@@ -148,10 +155,7 @@ def mail_corpus_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     chance.  No message is ever gathered into one row, however long it is.
     """
     lines = read_mail_lines(spark, data_dir)
-    h1 = F.xxhash64(F.lit(1), "line_no", "text").cast("decimal(20,0)")
-    h2 = F.xxhash64(F.lit(2), "line_no", "text").cast("decimal(20,0)")
-    messages = lines.groupBy("class_name", "path").agg(
-        F.sum(h1).alias("_h1"), F.sum(h2).alias("_h2"), F.count(F.lit(1)).alias("_n"))
+    messages = lines.groupBy("class_name", "path").agg(*_content())
     per_class = messages.groupBy("class_name").agg(
         F.count(F.lit(1)).alias("messages"),
         F.countDistinct("_h1", "_h2", "_n").alias("distinct_messages"))
@@ -285,3 +289,44 @@ def message_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     examples = spark.read.parquet(path)
     model = fit_tree_on_counts(examples.select("term_counts", "label"))
     return model.transform(examples).select("path", "label", "in_test", "prediction")
+
+
+def message_text_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of test messages that the message-level tree gets wrong: n_test, n_wrong, error_rate."""
+    tested = message_text_classifier(spark, data_dir).where("in_test")
+    return tested.agg(F.count(F.lit(1)).alias("n_test"), F.count_if(F.col("prediction") != F.col("label")).alias("n_wrong")).withColumn(
+        "error_rate", F.try_divide("n_wrong", "n_test"))
+
+
+def mail_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tree, Naive Bayes and always guessing the more frequent class, on messages that none has seen.
+
+    Test messages are those of the text classifier's test paths.  Training messages with the same content as
+    one of them are left out.  Three rows: model, n_test, ham_as_spam, spam_as_ham, error_rate.
+    """
+    out = new_run_dir(spark, "mail-comparison")
+    contents = read_mail_lines(spark, data_dir).groupBy("path", class_label().alias("label")).agg(*_content()).withColumn(
+        "in_test", uniform_hash(SPLIT_SEED, F.col("path")) < TEST_SHARE)
+    tested = contents.where("in_test").select("_h1", "_h2", "_n").distinct().withColumn("_known", F.lit(True))
+    contents.join(tested, ["_h1", "_h2", "_n"], "left").select(
+        "path", "label", "in_test", F.col("_known").isNull().alias("in_training")).write.parquet(f"{out}/messages")
+    message_term_counts(spark, data_dir).drop("label").write.parquet(f"{out}/counts")
+    messages, counts = spark.read.parquet(f"{out}/messages"), spark.read.parquet(f"{out}/counts")
+
+    n_ham, n_spam = messages.where("in_training").agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
+    majority = messages.withColumn("prediction", F.lit(float(n_ham > n_spam)))
+    bayes = predict_counts(messages, counts, ["path"], F.col("in_training"), NUM_FEATURES)
+    vectors = count_vectors(counts, ["path"], universe=messages).join(messages, "path")
+    vectors.repartition("path").sortWithinPartitions("path").write.parquet(f"{out}/vectors")
+    vectors = spark.read.parquet(f"{out}/vectors")
+    tree = majority  # without training messages there is no tree to grow
+    if n_ham + n_spam:
+        tree = fit_tree_on_counts(vectors.where("in_training").select("term_counts", "label")).transform(vectors)
+
+    def errors(name: str, predicted: DataFrame) -> DataFrame:
+        wrong = lambda label: F.count_if((F.col("label") == label) & (F.col("prediction") != label))
+        return predicted.where("in_test").agg(
+            F.lit(name).alias("model"), F.count(F.lit(1)).alias("n_test"), wrong(1).alias("ham_as_spam"), wrong(0).alias("spam_as_ham"))
+
+    return errors("tree", tree).unionByName(errors("naive_bayes", bayes)).unionByName(errors("majority", majority)).withColumn(
+        "error_rate", F.try_divide(F.col("ham_as_spam") + F.col("spam_as_ham"), "n_test"))

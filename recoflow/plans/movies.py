@@ -22,6 +22,7 @@ from recoflow.operators.als_frames import fit_factors
 from recoflow.operators.factors import dot, score_pairs
 from recoflow.operators.merge import KEYS, ORDER, latest_ratings as latest_of, merge_batch
 from recoflow.operators.splits import SPLIT_NAMES, id_product_split as id_split, timestamp_split as ts_split
+from recoflow.operators.popular import popular_unseen
 from recoflow.operators.topk import top_k_by_dot
 from recoflow.plans.models import cached_factors, cached_table, input_state
 from recoflow.session import new_run_dir
@@ -731,3 +732,25 @@ def explicit_recommender(spark: SparkSession, data_dir: str, output_dir: str | N
     explicit_test_error(spark, data_dir).write.mode("errorifexists").parquet(f"{out}/test_error")
     recs.write.mode("errorifexists").parquet(f"{out}/recommendations")
     return spark.read.parquet(f"{out}/recommendations")
+
+
+def cold_start_recommendations(spark: SparkSession, data_dir: str, k: int = NEW_USER_RECS) -> DataFrame:
+    """The ``k`` most-rated catalogue movies not yet seen, for every user whom the explicit model lacks.
+
+    These are the raters and new users without a training row.  A user has seen what they validly rated, and
+    the movies that their latest answer scores 1 to 5.  Columns: user_id, rank, movie_id, title, ratings.
+    """
+    answers = read_table(spark, data_dir, "movie_answers")
+    everyone = read_ratings(spark, data_dir).select("user_id").unionByName(answers.select("user_id")).distinct()
+    cold = everyone.join(explicit_training(spark, data_dir).select("user_id"), "user_id", "left_anti")
+    path = f"{new_run_dir(spark, 'cold-start')}/users"
+    cold.write.parquet(path)
+    cold = spark.read.parquet(path)
+    latest = latest_per_key(answers.where(F.col("answer").isNotNull()), ["user_id", "movie_id"], ["answered_at", "answer"], ["answer"])
+    ratings = _ratings(spark, data_dir)
+    seen = ratings.select("user_id", "movie_id").unionByName(
+        latest.where(F.col("answer").between(1, 5)).select("user_id", "movie_id"))
+    movies = read_catalog(spark, data_dir).join(count_per_key(ratings, "movie_id", "ratings"), "movie_id", "left").select(
+        "movie_id", "title", F.coalesce("ratings", F.lit(0)).alias("ratings"))
+    return popular_unseen(cold, seen, movies, [F.col("ratings").desc(), F.col("movie_id")], k, "user_id", "movie_id").select(
+        "user_id", "rank", "movie_id", "title", "ratings")

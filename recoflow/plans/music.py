@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recoflow.functions.hashing import uniform_hash
+from recoflow.functions.text import normalize_text
 from recoflow.operators.aggregates import sum_per_key, top_k
 from recoflow.operators.aliases import (alias_anomalies as anomalies_of, merge_plays,
                                         resolve_chains, resolve_one_hop, resolve_transitive)
 from recoflow.operators.approx import approx_distinct_per_key, heavy_hitters
 from recoflow.operators.als_frames import fit_factors
+from recoflow.operators.popular import popular_unseen
+from recoflow.operators.spelling import best_within_one_edit
 from recoflow.operators.topk import top_k_by_dot
 from recoflow.plans.models import cached_factors, cached_table, input_state
 from recoflow.plans.movies import assert_new_users
@@ -369,3 +373,71 @@ def recommend_new_artists_unheard(spark: SparkSession, data_dir: str, k: int = R
                         exclude=profiles.select("user_id", "artist_id"),
                         user_col="user_id", item_col="artist_id")
     return recs.join(names, "artist_id").select("user_id", "rank", "artist_id", "name", "score")
+
+
+# ---------------------------------------------------------------------------
+# Catalogue upkeep and model quality.
+
+
+def suggest_artist_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artists that look like misspellings of a more played one, as suggested alias rows.
+
+    Names are normalised and match when they are equal or one character apart.  Each artist outside the
+    alias table is linked to the most played matching one (ties: smaller id), if that has more plays, or as
+    many and a smaller id; links therefore form no cycle.  Columns: alias_id, alias_name, canonical_id,
+    canonical_name, edits.
+    """
+    names = artist_names(artists_drop_bad(_lines(spark, data_dir))).join(
+        _targets(spark, data_dir).select(F.col("alias_id").alias("artist_id")), "artist_id", "left_anti")
+    artists = names.select("artist_id", normalize_text(F.col("name")).alias("name")).where("name <> ''").join(
+        item_play_totals(spark, data_dir).select("artist_id", "plays"), "artist_id", "left")
+    own = F.struct(F.coalesce("plays", F.lit(0)).alias("plays"), (-F.col("artist_id")).alias("place"))
+    # Written once: the matches and both sides of the links read it.
+    path = f"{new_run_dir(spark, 'suggest-aliases')}/artists"
+    artists.select("artist_id", "name", own.alias("own")).write.parquet(path)
+    artists = spark.read.parquet(path)
+    best = best_within_one_edit(artists.groupBy("name").agg(F.max("own").alias("best")))
+    linked = artists.join(best, "name").where("best > own").select(
+        F.col("artist_id").alias("alias_id"), F.col("name").alias("alias_name"), (-F.col("best.place")).alias("canonical_id"))
+    targets = artists.select(F.col("artist_id").alias("canonical_id"), F.col("name").alias("canonical_name"))
+    return linked.join(targets, "canonical_id").select(
+        "alias_id", "alias_name", "canonical_id", "canonical_name",
+        (F.col("alias_name") != F.col("canonical_name")).cast("int").alias("edits"))
+
+
+def implicit_ranking_quality(spark: SparkSession, data_dir: str, k: int = RECS, held_out: float = 0.1,
+                             seed: int = 11) -> DataFrame:
+    """How many held-out plays the implicit model finds, next to a plain popularity list.
+
+    A seeded tenth of the (user, artist) pairs is held out from the fit.  Every user with a testable pair
+    gets ``k`` artists they have no training row for, once by the model and once by total plays.  Two rows:
+    ranking ('model', 'popular'), users, test_pairs, hits, recall.
+    """
+    out = new_run_dir(spark, "ranking-quality")
+    pairs = resolve_aliases(spark, data_dir).where("plays > 0").withColumn(
+        "held_out", uniform_hash(seed, F.col("user_id"), F.col("artist_id")) < held_out)
+    pairs.write.parquet(f"{out}/pairs")
+    pairs = spark.read.parquet(f"{out}/pairs")
+    train = pairs.where("not held_out").drop("held_out")
+    users, artists = fit_factors(train, "user_id", "artist_id", "plays", rank=IMPLICIT_RANK, max_iter=IMPLICIT_ITERATIONS,
+                                 reg=IMPLICIT_REG, implicit=True, alpha=IMPLICIT_ALPHA)
+    users = users.withColumnRenamed("id", "user_id")
+    artists = artists.withColumnRenamed("id", "artist_id")
+    test = pairs.where("held_out").select("user_id", "artist_id").join(users, "user_id", "left_semi").join(
+        artists, "artist_id", "left_semi")
+    test.write.parquet(f"{out}/test")
+    test = spark.read.parquet(f"{out}/test")
+    asked = test.select("user_id").distinct()
+    plays = sum_per_key(train, "artist_id", "plays", "plays")
+    lists = {
+        "model": top_k_by_dot(users.join(asked, "user_id", "left_semi"), artists, k, exclude=train, item_col="artist_id"),
+        "popular": popular_unseen(asked, train, plays, [F.col("plays").desc(), F.col("artist_id")], k, "user_id", "artist_id"),
+    }
+    listed = [rows.select("user_id", "artist_id", F.lit(name).alias("ranking")) for name, rows in lists.items()]
+    hits = listed[0].unionByName(listed[1]).join(test, ["user_id", "artist_id"], "left_semi").groupBy("ranking").agg(
+        F.count(F.lit(1)).alias("hits"))
+    sizes = test.agg(F.countDistinct("user_id").alias("users"), F.count(F.lit(1)).alias("test_pairs")).first()
+    rankings = spark.createDataFrame([(name, *sizes) for name in lists], "ranking string, users bigint, test_pairs bigint")
+    found = F.coalesce("hits", F.lit(0))
+    return rankings.join(hits, "ranking", "left").select(
+        "ranking", "users", "test_pairs", found.alias("hits"), F.try_divide(found, "test_pairs").alias("recall"))

@@ -13,6 +13,7 @@ from recoflow.sources.delimited import read_delimited, write_delimited
 from recoflow.sources.weather import FEATURES, labelled_days, load_coded_days as usable_coded_days
 from recoflow.sources.weather import quarantined_days, read_observations
 from recoflow.sources.tables import read_table
+from recoflow.sources.text_formats import read_keyed_examples
 
 SPLIT_SEED = 11
 SPLIT_WEIGHTS = (0.4, 0.6)
@@ -299,3 +300,14 @@ def observation_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     model = NaiveBayesModel.from_table(fit_table(kept, FEATURES, smoothing=SMOOTHING), FEATURES)
     combos = kept.groupBy(*FEATURES).agg(F.count(F.lit(1)).alias("rows"))
     return model.transform(combos, [*FEATURES, "rows"])
+
+
+def load_text_examples(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SPLIT_SEED) -> DataFrame:
+    """Labelled days by way of text files without a key, keyed by line and split 40/60.
+
+    The examples are written as comma-separated numbers under ``output_dir`` (a fresh folder under the
+    work folder by default) and read from there alone.  Columns: day_id, the four features, label, part.
+    """
+    path = f"{output_dir or new_run_dir(spark, 'text-examples')}/examples"
+    write_delimited(labelled_days(spark, data_dir).select(*FEATURES, "label"), path, sep=",", header=False)
+    return day_parts(read_keyed_examples(spark, path), seed)

@@ -8,7 +8,7 @@ can be skipped with ``header=True``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 RATINGS_CSV_SCHEMA = "user_id BIGINT, movie_id BIGINT, rating DOUBLE, rated_at BIGINT"
@@ -88,3 +88,34 @@ def read_features_csv(spark: SparkSession, path: str, header: bool = False) -> D
     """Four numeric features per line, for scoring; a bad line fails the job."""
     schema = ", ".join(f"{c} DOUBLE" for c in FEATURE_COLUMNS)
     return _strict(_csv(spark, path, schema, header=header))
+
+
+def read_keyed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of text files as (line_key, line), each with a lasting key.
+
+    The key is the line's place in all files, one after the other by name: the bytes before it, with one for
+    each line end.  It depends on the files alone, not on how they are split among tasks, and stays when
+    files with later names are added.  Lines are placed within their split first, then each split after
+    those before it.
+    """
+    split = ["_file", "_begin"]
+    lines = spark.read.text(path).select(
+        F.col("value").alias("line"), F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_begin"),
+        F.monotonically_increasing_id().alias("_row"), (F.octet_length("value") + 1).cast("bigint").alias("_bytes"))
+    before = lambda window: F.coalesce(F.sum("_bytes").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    splits = lines.groupBy(*split).agg(F.sum("_bytes").alias("_bytes")).select(
+        *split, before(Window.orderBy(*split)).alias("_before"))  # one row for each split
+    placed = lines.withColumn("_within", before(Window.partitionBy(*split).orderBy("_row")))
+    return placed.join(splits, split).select((F.col("_before") + F.col("_within")).alias("line_key"), "line")
+
+
+def read_keyed_examples(spark: SparkSession, path: str) -> DataFrame:
+    """Coded examples of text files that carry no row key: day_id, four features and label.
+
+    ``day_id`` is the key of ``read_keyed_lines``.  A line that is not five numbers fails the job.
+    """
+    lines = read_keyed_lines(spark, path).withColumn("_n", F.transform(F.split("line", ",", -1), lambda v: v.try_cast("double")))
+    bad = (F.size("_n") != 5) | F.exists("_n", lambda v: v.isNull())
+    numbers = F.when(bad, F.raise_error(F.concat(F.lit("not five numbers: "), "line"))).otherwise(F.col("_n"))
+    return lines.select(F.col("line_key").alias("day_id"), numbers.alias("_n")).select(
+        "day_id", *[F.col("_n")[i].alias(c) for i, c in enumerate((*FEATURE_COLUMNS, "label"))])

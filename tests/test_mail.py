@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
@@ -161,3 +162,30 @@ def test_message_without_tokens_keeps_a_row(spark):
     paths = spark.createDataFrame([("a", 1.0), ("b", 0.0)], "path string, label double")
     got = {r["path"]: r["term_counts"] for r in count_vectors(counts, ["path", "label"], universe=paths).collect()}
     assert got["a"][5] == 2.0 and got["b"].numNonzeros() == 0
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_model_comparison_equals_a_numpy_naive_bayes(spark, folder, request):
+    data = request.getfixturevalue(folder)
+    rows = {r["model"]: r for r in mail.mail_model_comparison(spark, data).collect()}
+    content, label, x = {}, {}, {}
+    for r in mail.read_mail_lines(spark, data).collect():
+        content.setdefault(r["path"], []).append((r["line_no"], r["text"]))
+        label[r["path"]] = int(r["class_name"] == "ham")
+        x.setdefault(r["path"], np.zeros(10_000))
+    for r in mail.message_term_counts(spark, data).collect():
+        x[r["path"]][r["bucket"]] = r["count"]
+    test = {r["path"] for r in mail._examples(spark, data).where("in_test").select("path").distinct().collect()}
+    tested = {tuple(sorted(content[p])) for p in test}
+    train = [p for p in content if p not in test and tuple(sorted(content[p])) not in tested]
+    joint = []
+    for c in (0, 1):
+        own = [x[p] for p in train if label[p] == c]
+        sums = np.sum(own, axis=0) if own else np.zeros(10_000)
+        joint.append((np.log((len(own) + 1) / (len(train) + 2)), np.log((sums + 1) / (sums.sum() + 10_000))))
+    predicted = {p: int(joint[1][0] + x[p] @ joint[1][1] > joint[0][0] + x[p] @ joint[0][1]) for p in test}
+    wrong = lambda guess: [sum(label[p] == c and guess(p) != c for p in test) for c in (1, 0)]
+    assert [rows["naive_bayes"]["ham_as_spam"], rows["naive_bayes"]["spam_as_ham"]] == wrong(predicted.get)
+    most = int(sum(label[p] for p in train) * 2 > len(train))
+    assert [rows["majority"]["ham_as_spam"], rows["majority"]["spam_as_ham"]] == wrong(lambda p: most)
+    assert {r["n_test"] for r in rows.values()} == {len(test)} and set(rows) == {"tree", "naive_bayes", "majority"}

@@ -5,8 +5,9 @@ from __future__ import annotations
 
 import time
 
+import numpy as np
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 from recoflow.plans import movies, music, weather
@@ -22,7 +23,7 @@ PARTS = 4
 def _arrive(spark, data_dir, name, folder, parts, order_col=None):
     """Append the rows of ``parts`` (arrival quarters) of a table to ``folder``, one file each."""
     df = read_table(spark, data_dir, name)
-    order = F.col(order_col) if order_col else F.monotonically_increasing_id()
+    order = order_col if isinstance(order_col, Column) else F.col(order_col) if order_col else F.monotonically_increasing_id()
     tagged = df.withColumn("_part", F.ntile(PARTS).over(Window.orderBy(order)))
     for p in parts:
         (tagged.where(F.col("_part") == p).drop("_part").coalesce(1)
@@ -156,3 +157,39 @@ def test_watermark_drops_rows_for_closed_hours(spark, scratch):
         spark, scratch, out_dir=out, stream=stream_folder(spark, src, "movie_ratings", 1))
     counts = {r["window_start"].timestamp(): r["ratings"] for r in got.collect()}
     assert counts.get(float(t0)) == 3
+
+
+def test_new_user_recommendations_equal_one_plain_pass(spark, small_dir, scratch):
+    # Latest answers arrive first.
+    found = _run_in_two_goes(spark, small_dir, "movie_answers", scratch, answers.streaming_new_user_recommendations, F.desc("answered_at")).collect()
+    out = f"{scratch}/out"
+    factors = {r["id"]: np.array(r["features"], dtype=float) for r in spark.read.parquet(f"{out}/movie_factors").collect()}
+    titles = {r["movie_id"]: r["title"] for r in movies.load_movies(spark, small_dir).collect()}
+    profiles = {}
+    for r in movies.new_user_movie_profiles(spark, small_dir).collect():
+        profiles.setdefault(r["user_id"], {})[r["movie_id"]] = r["rating"]
+    lists = {}
+    for r in found:
+        lists.setdefault(r["user_id"], []).append(r)
+    candidates = np.array(sorted(titles.keys() & factors.keys()))
+    matrix = np.stack([factors[m] for m in candidates])
+    assert lists.keys() == {u for u, p in profiles.items() if p.keys() & factors.keys()}
+    for user, rows in lists.items():
+        known = [m for m in profiles[user] if m in factors]
+        y, r = np.stack([factors[m] for m in known]), np.array([profiles[user][m] for m in known])
+        x = np.linalg.solve(y.T @ y + 0.01 * len(known) * np.eye(8), y.T @ r)
+        scores = np.where(np.isin(candidates, list(profiles[user])), -np.inf, matrix @ x)
+        rows.sort(key=lambda r: r["rank"])
+        assert [r["rank"] for r in rows] == list(range(1, 21))
+        assert np.allclose([r["score"] for r in rows], np.sort(scores)[::-1][:20], rtol=1e-3, atol=1e-4)
+        assert all(r["title"] == titles[r["movie_id"]] and r["movie_id"] not in profiles[user] for r in rows)
+    quarantined = spark.read.parquet(f"{out}/quarantine_answers").count()
+    assert quarantined == movies.quarantine_movie_answers(spark, small_dir).count()
+
+
+def test_new_users_may_not_be_raters(spark, small_dir, scratch):
+    rater = movies.read_ratings(spark, small_dir).first()["user_id"]
+    (read_table(spark, small_dir, "movie_answers").limit(1).withColumn("user_id", F.lit(rater)).write.parquet(f"{scratch}/source"))
+    with pytest.raises(Exception, match="already occurs"):
+        answers.streaming_new_user_recommendations(spark, small_dir, out_dir=f"{scratch}/out",
+                                                   stream=stream_folder(spark, f"{scratch}/source", "movie_answers", 1))

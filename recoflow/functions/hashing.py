@@ -2,87 +2,35 @@
 
 from __future__ import annotations
 
-import pandas as pd
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import StructField, StructType
 
-HASH_SEED = 42
-_MASK = 0xFFFFFFFF
-
-
-def _rotl(x: int, r: int) -> int:
-    return ((x << r) | (x >> (32 - r))) & _MASK
-
-
-def murmur3_32(data: bytes, seed: int = HASH_SEED) -> int:
-    """MurmurHash3 x86 32-bit of ``data``, returned as a signed 32-bit integer.
-
-    This is the hash that ``pyspark.ml.feature.HashingTF`` applies to the UTF-8
-    bytes of a term, so buckets computed here equal its vector indices.
-    """
-    c1, c2 = 0xCC9E2D51, 0x1B873593
-    h = seed & _MASK
-    n = len(data)
-    body = n - n % 4
-    for i in range(0, body, 4):
-        k = int.from_bytes(data[i:i + 4], "little")
-        k = _rotl((k * c1) & _MASK, 15)
-        h ^= (k * c2) & _MASK
-        h = (_rotl(h, 13) * 5 + 0xE6546B64) & _MASK
-    if n > body:
-        k = int.from_bytes(data[body:], "little")
-        k = _rotl((k * c1) & _MASK, 15)
-        h ^= (k * c2) & _MASK
-    h ^= n
-    h ^= h >> 16
-    h = (h * 0x85EBCA6B) & _MASK
-    h ^= h >> 13
-    h = (h * 0xC2B2AE35) & _MASK
-    h ^= h >> 16
-    return h - (1 << 32) if h >= (1 << 31) else h
+_VECTOR = StructType([StructField("v", VectorUDT())])
 
 
 def term_bucket(term: str, num_buckets: int) -> int:
-    """Non-negative bucket of one term."""
-    return murmur3_32(term.encode("utf-8")) % num_buckets
-
+    """The bucket that ``HashingTF`` gives one term."""
+    return HashingTF(numFeatures=num_buckets).indexOf(term)
 
-BUCKET_COUNTS_TYPE = T.StructType([
-    T.StructField("buckets", T.ArrayType(T.IntegerType())),
-    T.StructField("counts", T.ArrayType(T.DoubleType())),
-])
 
+def vector_counts(vector: Column) -> Column:
+    """The entries of a sparse vector as an array of (bucket, count), in order of buckets.
 
-def bucket_counts(tokens: Column, num_buckets: int = 10000) -> Column:
-    """Per row, the hash buckets of its tokens with their counts (sorted by bucket).
-
-    An Arrow-batched pandas UDF; terms repeat heavily, so each batch hashes a
-    distinct term once.
+    SQL functions can't look into a vector column, but its JSON form has all parts, so no Python runs.
     """
+    parts = F.from_json(F.to_json(F.struct(vector.alias("v"))), "v struct<indices:array<int>,values:array<double>>")["v"]
+    return F.arrays_zip(parts["indices"].alias("bucket"), parts["values"].alias("count"))
+
 
-    @F.pandas_udf(BUCKET_COUNTS_TYPE)
-    def _bucket_counts(series: pd.Series) -> pd.DataFrame:
-        cache: dict[str, int] = {}
-        out_buckets, out_counts = [], []
-        for row in series:
-            if row is None:
-                out_buckets.append(None)
-                out_counts.append(None)
-                continue
-            counts: dict[int, float] = {}
-            for term in row:
-                b = cache.get(term)
-                if b is None:
-                    b = term_bucket(term, num_buckets)
-                    cache[term] = b
-                counts[b] = counts.get(b, 0.0) + 1.0
-            keys = sorted(counts)
-            out_buckets.append(keys)
-            out_counts.append([counts[k] for k in keys])
-        return pd.DataFrame({"buckets": out_buckets, "counts": out_counts})
-
-    return _bucket_counts(tokens)
+def counts_vector(counts: Column, num_buckets: int) -> Column:
+    """The reverse of ``vector_counts``: a sparse vector from an array of (bucket, count), by way of JSON."""
+    ordered = F.array_sort(counts)
+    parts = F.struct(F.lit(0).alias("type"), F.lit(num_buckets).alias("size"), ordered["bucket"].alias("indices"),
+                     ordered["count"].alias("values"))
+    return F.from_json(F.to_json(F.struct(parts.alias("v"))), _VECTOR)["v"]
 
 
 def legacy_bucket(term: Column, num_buckets: int = 10000) -> Column:

@@ -8,7 +8,8 @@ from pyspark.ml.feature import HashingTF, VarianceThresholdSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recoflow.functions.hashing import bucket_counts, legacy_bucket
+from recoflow.functions.hashing import counts_vector, legacy_bucket, vector_counts
+from recoflow.session import new_run_dir
 
 NUM_FEATURES = 10000
 TREE_SEED = 42
@@ -18,8 +19,7 @@ def term_count_rows(df: DataFrame, keys: list[str], tokens_col: str = "tokens",
                     num_buckets: int = NUM_FEATURES, legacy: bool = False) -> DataFrame:
     """One row per (keys..., bucket) with the number of tokens hashed into it.
 
-    Buckets are counted inside each row's task (no shuffle); the bucket of a
-    token equals its index in ``HashingTF(numFeatures=num_buckets)``.  With
+    ``HashingTF`` counts them inside each row's task (no shuffle).  With
     ``legacy`` the older RDD-based counter's buckets are used instead, counted
     with a group-by on the exploded tokens.
     """
@@ -27,9 +27,9 @@ def term_count_rows(df: DataFrame, keys: list[str], tokens_col: str = "tokens",
         tokens = df.select(*keys, F.explode(F.col(tokens_col)).alias("_t"))
         return tokens.groupBy(*keys, legacy_bucket(F.col("_t"), num_buckets).cast("int").alias("bucket")) \
             .agg(F.count(F.lit(1)).cast("double").alias("count"))
-    counted = df.select(*keys, bucket_counts(F.col(tokens_col), num_buckets).alias("_bc"))
-    return counted.select(*keys, F.inline(F.arrays_zip(
-        F.col("_bc.buckets").alias("bucket"), F.col("_bc.counts").alias("count"))))
+    tokens = df.select(*keys, F.coalesce(tokens_col, F.array().cast("array<string>")).alias("_tokens"))
+    hashed = HashingTF(inputCol="_tokens", outputCol="_vector", numFeatures=num_buckets).transform(tokens)
+    return hashed.select(*keys, F.inline(vector_counts(F.col("_vector"))))
 
 
 def tree_pipeline(num_features: int = NUM_FEATURES, max_depth: int = 5, max_bins: int = 32,
@@ -42,18 +42,17 @@ def tree_pipeline(num_features: int = NUM_FEATURES, max_depth: int = 5, max_bins
     return Pipeline(stages=[tf, dt])
 
 
-def spread(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Spread a small input over the cluster's cores before compute-heavy fitting.
+def written_by_key(df: DataFrame, keys: list[str], job: str) -> DataFrame:
+    """Write the examples once, hash-partitioned on ``keys`` and sorted by them, and read them back.
 
-    An input with fewer partitions than the default parallelism (a small table
-    stored as one file) is hash-partitioned on ``keys`` and sorted by them in
-    each partition, so every rerun sees the same rows in the same order (the
-    tree's threshold sample depends on both).  Larger inputs are left as read.
+    A fit makes several passes, which then read vectors instead of hashing texts again.  Every rerun sees
+    the same rows in the same order, on which the tree's threshold sample depends.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *keys).sortWithinPartitions(*keys)
+    spark = df.sparkSession
+    path = f"{new_run_dir(spark, job)}/examples"
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.repartition(parts, *keys).sortWithinPartitions(*keys).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def fit_tree(examples: DataFrame, num_features: int = NUM_FEATURES, max_depth: int = 5,
@@ -62,13 +61,14 @@ def fit_tree(examples: DataFrame, num_features: int = NUM_FEATURES, max_depth: i
              keys: list[str] | None = None) -> PipelineModel:
     """Fit the term-count tree on (tokens, label) rows.
 
-    ``keys`` identify an example; given them, a small input is first spread
-    over the cluster (see ``spread``).  See ``fit_tree_on_counts`` for the tree.
+    ``keys`` identify an example; given them, the vectors are written first
+    (see ``written_by_key``).  See ``fit_tree_on_counts`` for the tree.
     """
     tf = HashingTF(inputCol=tokens_col, outputCol="term_counts", numFeatures=num_features)
+    counted = tf.transform(examples).drop(tokens_col)
     if keys:
-        examples = spread(examples, keys).select(tokens_col, label_col)
-    fitted = fit_tree_on_counts(tf.transform(examples), max_depth=max_depth, max_bins=max_bins,
+        counted = written_by_key(counted, keys, "term-counts")
+    fitted = fit_tree_on_counts(counted, max_depth=max_depth, max_bins=max_bins,
                                 impurity=impurity, seed=seed, label_col=label_col)
     return PipelineModel(stages=[tf, *fitted.stages])
 
@@ -99,21 +99,14 @@ def count_vectors(counts: DataFrame, keys: list[str], num_buckets: int = NUM_FEA
     """Sparse term-count vectors from (keys..., bucket, count) rows.
 
     Each group holds at most ``num_buckets`` entries, whatever the size of the
-    text behind it; a small Python helper packs them into a vector.  Keys in
+    text behind it.  Keys in
     ``universe`` without any count get an empty vector.
     """
-    from pyspark.ml.linalg import SparseVector, VectorUDT
-
-    @F.udf(VectorUDT())
-    def pack(entries):
-        pairs = sorted((e["bucket"], e["count"]) for e in entries)
-        return SparseVector(num_buckets, [p[0] for p in pairs], [p[1] for p in pairs])
-
     grouped = counts.groupBy(*keys).agg(F.collect_list(F.struct("bucket", "count")).alias("_e"))
     if universe is not None:
         grouped = universe.select(*keys).distinct().join(grouped, list(keys), "left")
     entries = F.coalesce(F.col("_e"), F.array().cast("array<struct<bucket:int,count:double>>"))
-    return grouped.select(*keys, pack(entries).alias(out_col))
+    return grouped.select(*keys, counts_vector(entries, num_buckets).alias(out_col))
 
 
 def tree_model(model: PipelineModel) -> DecisionTreeClassificationModel:

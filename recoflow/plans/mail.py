@@ -9,8 +9,8 @@ from recoflow.functions.hashing import uniform_hash
 from recoflow.functions.text import strip_spaces, tokenize
 from recoflow.operators.naive_bayes import predict_counts
 from recoflow.operators.tree import (NUM_FEATURES, count_vectors, fit_tree, fit_tree_on_counts,
-                                     node_table, saved_node_table, saved_tree_path, spread,
-                                     term_count_rows, tree_feature_map, tree_model)
+                                     node_table, saved_node_table, saved_tree_path,
+                                     term_count_rows, tree_feature_map, tree_model, written_by_key)
 from recoflow.plans.models import input_state
 from recoflow.session import new_run_dir
 from recoflow.sources.mail import class_label, mail_examples as examples_of, read_mail_lines
@@ -282,11 +282,7 @@ def message_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     Same hashed term counts, labels, test paths and tree settings as the line
     classifier; one row per message: path, label, in_test, prediction.
     """
-    # The vectors feed several passes (selection, split finding, binning,
-    # scoring): write them once instead of hashing the text again each time.
-    path = f"{new_run_dir(spark, 'message-classifier')}/examples"
-    spread(message_examples(spark, data_dir), ["path"]).write.parquet(path)
-    examples = spark.read.parquet(path)
+    examples = written_by_key(message_examples(spark, data_dir), ["path"], "message-classifier")
     model = fit_tree_on_counts(examples.select("term_counts", "label"))
     return model.transform(examples).select("path", "label", "in_test", "prediction")
 
@@ -317,8 +313,7 @@ def mail_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     majority = messages.withColumn("prediction", F.lit(float(n_ham > n_spam)))
     bayes = predict_counts(messages, counts, ["path"], F.col("in_training"), NUM_FEATURES)
     vectors = count_vectors(counts, ["path"], universe=messages).join(messages, "path")
-    vectors.repartition("path").sortWithinPartitions("path").write.parquet(f"{out}/vectors")
-    vectors = spark.read.parquet(f"{out}/vectors")
+    vectors = written_by_key(vectors, ["path"], "mail-comparison")
     tree = majority  # without training messages there is no tree to grow
     if n_ham + n_spam:
         tree = fit_tree_on_counts(vectors.where("in_training").select("term_counts", "label")).transform(vectors)

@@ -7,7 +7,8 @@ import pytest
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
-from recoflow.functions.hashing import murmur3_32, term_bucket
+from recoflow.functions.hashing import term_bucket
+from recoflow.operators.tree import term_count_rows
 from recoflow.plans import mail
 from tests.compare import assert_same_rows, duck
 
@@ -27,11 +28,11 @@ def test_mail_job_matches_sql(spark, request, which, job, sql):
     assert_same_rows(job(spark, data_dir), duck(data_dir), sql)
 
 
-def test_known_buckets():
+def test_known_buckets(spark):
     assert term_bucket("a", 10000) == 6467
     assert term_bucket("abcd", 10000) == 7100
     assert term_bucket("daily", 10000) == 6368
-    assert murmur3_32(b"") == 142593372
+    assert term_bucket("", 10000) == 142593372 % 10000
 
 
 def test_buckets_equal_hashing_tf(spark):
@@ -42,6 +43,13 @@ def test_buckets_equal_hashing_tf(spark):
     tf = HashingTF(inputCol="t", outputCol="v", numFeatures=10000).transform(df)
     for row in tf.collect():
         assert list(row["v"].indices) == [term_bucket(row["w"], 10000)]
+    assert [r["bucket"] for r in term_count_rows(df, ["w"], "t").collect()] == [term_bucket(w, 10000) for w in words]
+
+
+def test_term_counts_run_without_python(spark, small_dir):
+    for job in (mail.hashed_term_counts, mail.message_term_counts, mail.message_examples):
+        plan = job(spark, small_dir)._jdf.queryExecution().toString()
+        assert not any(word in plan for word in ("Python", "Pandas", "Arrow"))
 
 
 def test_tokenize_rules(spark):

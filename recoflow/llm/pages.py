@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
+from difflib import SequenceMatcher
+from functools import lru_cache, reduce
+from hashlib import blake2b
 from html import unescape
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recoflow.llm.common import saved
@@ -30,7 +33,11 @@ ASIDE_NAMES = re.compile(
     r"side|widget|comments?|respond|disqus|reply|replies|cookies?|consent|notice|alert|popup|modal|newsletter|"
     r"subscribe|social|share|sharing|related|recommended|login|search|complementary|navigation|contentinfo)(?:$|[\s_-])",
     re.I)
+#: Elements that make up running text.
+FLOW = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd pre blockquote figure figcaption table caption thead tbody tfoot tr td th".split())
 SLOT = "#text"
+_MAIN = re.compile(r"(?:^|(?<=/))(?:article|main)(?:\.[^/]*)?(?=/|$)")
+_ARTICLE = re.compile(r"(?:^|/)article(?:[./]|$)")
 
 
 def parse(html: str) -> list[tuple[str, str]]:
@@ -73,44 +80,49 @@ def parse(html: str) -> list[tuple[str, str]]:
     return blocks
 
 
-# A wrapper is a list of parts [path, fixed text or SLOT, repeated, optional].
+@lru_cache(maxsize=4096)
+def is_aside(path: str) -> bool:
+    """Whether an element on ``path`` holds no article text."""
+    for element in path.split("/"):
+        name, _, names = element.partition(".")
+        if name in ASIDE or names and name not in ("html", "body", "article", "main") and ASIDE_NAMES.search(names):
+            return True
+    return False
+
+
+@lru_cache(maxsize=4096)
+def container(path: str) -> str:
+    """The element around a run of text: ``path`` without the paragraphs, lists and tables at its end, digits as #."""
+    elements = path.split("/")
+    while elements and elements[-1].partition(".")[0] in FLOW and not is_aside(elements[-1]):
+        elements.pop()
+    return re.sub(r"\d+", "#", "/".join(elements))
+
+
+# A wrapper is a list of parts [path, digest of a fixed text or SLOT, repeated, optional, pages that have it].
 Wrapper = list[list]
 
 
 def fold(blocks: list[tuple[str, str]]) -> Wrapper:
-    """Fold neighbouring blocks of one path into a repeated group with a text slot."""
-    parts: Wrapper = []
+    """The parts of one page: what comes several times on one path is a repeated group."""
+    groups: dict[str, list[str]] = {}
     for path, text in blocks:
-        if parts and parts[-1][0] == path:
-            parts[-1][1:3] = [SLOT, True]
-        else:
-            parts.append([path, text, False, False])
-    return parts
+        groups.setdefault(path, []).append(text)
+    return [[path, blake2b("\n\n".join(texts).encode(), digest_size=8).hexdigest(), len(texts) > 1, False, 1]
+            for path, texts in groups.items()]
 
 
 def align(left: Wrapper, right: Wrapper) -> list[tuple[int | None, int | None]]:
-    """Pair the parts of two streams by path, in order, so that as many as possible match."""
-    n, m = len(left), len(right)
-    best = [[0] * (m + 1) for _ in range(n + 1)]
-    for i in range(n - 1, -1, -1):
-        for j in range(m - 1, -1, -1):
-            best[i][j] = 1 + best[i + 1][j + 1] if left[i][0] == right[j][0] else max(best[i + 1][j], best[i][j + 1])
+    """Pair the parts of two streams by path, in order, longest common runs first."""
     pairs, i, j = [], 0, 0
-    while i < n or j < m:
-        if i < n and j < m and left[i][0] == right[j][0]:
-            pairs.append((i, j))
-            i, j = i + 1, j + 1
-        elif j == m or i < n and best[i + 1][j] >= best[i][j + 1]:
-            pairs.append((i, None))
-            i += 1
-        else:
-            pairs.append((None, j))
-            j += 1
+    for a, b, n in SequenceMatcher(None, [x[0] for x in left], [x[0] for x in right], autojunk=False).get_matching_blocks():
+        pairs += [(k, None) for k in range(i, a)] + [(None, k) for k in range(j, b)] + [(a + k, b + k) for k in range(n)]
+        i, j = a + n, b + n
     return pairs
 
 
 def generalise(wrapper: Wrapper, page: Wrapper) -> Wrapper:
-    """Make ``wrapper`` match ``page`` too.
+    """Make ``wrapper`` match ``page`` (or another wrapper) too.
 
     Differing texts become a slot, a part that one side lacks becomes optional, and a part that repeats on
     either side becomes repeated.
@@ -118,66 +130,63 @@ def generalise(wrapper: Wrapper, page: Wrapper) -> Wrapper:
     merged = []
     for i, j in align(wrapper, page):
         if i is None or j is None:
-            path, text, repeated, _ = wrapper[i] if j is None else page[j]
-            merged.append([path, text, repeated, True])
+            path, text, repeated, _, pages = wrapper[i] if j is None else page[j]
+            merged.append([path, text, repeated, True, pages])
         else:
             a, b = wrapper[i], page[j]
-            merged.append([a[0], a[1] if a[1] == b[1] else SLOT, a[2] or b[2], a[3]])
+            merged.append([a[0], a[1] if a[1] == b[1] else SLOT, a[2] or b[2], a[3] or b[3], a[4] + b[4]])
     return merged
 
 
-def is_aside(path: str) -> bool:
-    """Whether an element on ``path`` holds no article text."""
-    for element in path.split("/"):
-        name, _, names = element.partition(".")
-        if name in ASIDE or names and name not in ("html", "body", "article", "main") and ASIDE_NAMES.search(names):
-            return True
-    return False
+def shared_texts(wrapper: Wrapper, least_pages: int = 6) -> dict[str, str]:
+    """Path and digest of the texts that are the same on all pages that have the part."""
+    slots = {part[0] for part in wrapper if part[1] == SLOT}
+    return {part[0]: part[1] for part in wrapper if part[0] not in slots and part[4] >= least_pages}
+
+
+def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The wrapper of the pages of one host and structure, for each of them in a batch."""
+    for batch in batches:
+        found: dict[tuple[str, str], Wrapper] = {}
+        for host, html in zip(batch.column("host").to_pylist(), batch.column("html")):
+            page = fold([(container(path), text) for path, text in parse(html.as_py()) if not is_aside(path)])
+            key = host, "\n".join(part[0] for part in page)
+            found[key] = generalise(found[key], page) if key in found else page
+        hosts, shapes = zip(*found) if found else ((), ())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(hosts, pa.string()), pa.array(shapes, pa.string()), pa.array(map(json.dumps, found.values()), pa.string())],
+            names=["host", "shape", "wrapper"])
+
+
+def _merged(rows: pd.DataFrame) -> pd.DataFrame:
+    """One wrapper for all rows of a host: first for each shape, then for one shape after the other."""
+    by_shape = [reduce(generalise, map(json.loads, own)) for _, own in rows.groupby("shape")["wrapper"]]
+    return pd.DataFrame({"host": rows["host"][:1], "shape": rows["shape"].min(), "wrapper": json.dumps(reduce(generalise, by_shape))})
 
 
-def infer(pages: list[str], most_parts: int = 400) -> dict:
-    """Infer the wrapper of a host from some of its pages, and which part of it holds the article.
+def article(html: str, shared: dict[str, str]) -> str:
+    """The article of a page, without the ``shared`` texts of its host.
 
-    Returns the path below which the article lies and the texts that every page repeats there.
+    An ``article`` or ``main`` element that holds a quarter of the page's own text holds the article; otherwise all text
+    that is not aside belongs to it.  Texts within an ``article`` element stay even if shared, and so does everything
+    where shared texts outweigh the others, as on copies of one page.
     """
-    folded = [f for f in (fold(parse(p)) for p in pages) if f and len(f) <= most_parts]
-    if not folded:
-        return {"root": "", "fixed": []}
-    wrapper = folded[0]
-    for page in folded[1:]:
-        wrapper = generalise(wrapper, page)
-        if len(wrapper) > 2 * most_parts:
-            break
-    mass: dict[str, int] = {}
-    for page in folded:
-        slots = {part[0] for part in wrapper if part[1] == SLOT or len(folded) == 1}
-        for path, text, repeated, _ in page:
-            if path in slots and not is_aside(path):
-                elements = path.split("/")
-                for depth in range(1, len(elements) + 1):
-                    key = "/".join(elements[:depth])
-                    mass[key] = mass.get(key, 0) + (400 if repeated else len(text))
-    total = max(mass.values(), default=0)
-    tagged = [p for p in mass if p.rpartition("/")[2].partition(".")[0] in ("article", "main") and mass[p] >= total / 4]
-    root = max(tagged, key=lambda p: (mass[p], len(p)), default="") or max(
-        (p for p in mass if mass[p] >= 0.9 * total and p.rpartition("/")[2].partition(".")[0] not in ("p", "li", "h1")),
-        key=len, default="")
-    fixed = [part[1] for part in wrapper if part[1] != SLOT and not part[3]] if len(folded) >= 6 else []
-    return {"root": root, "fixed": fixed}
-
-
-def _article(html: str, wrapper: dict) -> str:
-    blocks = parse(html)
-    root, fixed = wrapper["root"], set(wrapper["fixed"])
-    inside = [b for b in blocks if b[0] == root or b[0].startswith(root + "/")] if root else blocks
-    if not inside:  # a page of another make
-        inside = [b for b in blocks if re.search(r"(?:^|/)(?:article|main)\b", b[0])] or blocks
-    return "\n\n".join(text for path, text in inside if text not in fixed and not is_aside(path))
+    blocks = [(path, text, container(path)) for path, text in parse(html) if not is_aside(path)]
+    same = {part[0] for part in fold([(around, text) for _, text, around in blocks]) if shared.get(part[0]) == part[1]} if shared else ()
+    own = [b for b in blocks if b[2] not in same or _ARTICLE.search(b[0])]
+    if 2 * sum(len(b[1]) for b in own) < sum(len(b[1]) for b in blocks):
+        own = blocks
+    size: Counter[str] = Counter()
+    for path, text, _ in own:
+        size.update({path[:m.end()]: len(text) for m in _MAIN.finditer(path)})
+    least = sum(len(b[1]) for b in own) / 4
+    root = max((p for p in size if size[p] >= least), key=lambda p: (size[p], len(p)), default=None)
+    return "\n\n".join(text for path, text, _ in own if root is None or (path + "/").startswith(root + "/"))
 
 
 @lru_cache(maxsize=4096)
-def _wrapper(text: str) -> dict:
-    return json.loads(text)
+def _shared(wrapper: str) -> dict[str, str]:
+    return shared_texts(json.loads(wrapper))
 
 
 def host_of(url: Column) -> Column:
@@ -185,7 +194,7 @@ def host_of(url: Column) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
 
 
-def extract_articles(pages: DataFrame, sample: int = 12) -> DataFrame:
+def extract_articles(pages: DataFrame, buckets: int = 64) -> DataFrame:
     """Extract the main text of every page: page_id, url and text, one row for each row of ``pages``.
 
     A text holds the article's blocks in page order, joined by an empty line, with white space inside a block
@@ -193,23 +202,21 @@ def extract_articles(pages: DataFrame, sample: int = 12) -> DataFrame:
     are left out.  Pages without a host share one wrapper.  Null and empty pages give an empty text, null ids and
     urls are returned as such, repeated rows are treated alike, further columns are not read, and no rows give none.
 
-    For each host, ``sample`` pages, chosen by a hash of their text, are aligned one after the other into a
-    wrapper; that bounds what a task holds.  Every page is then read with its host's wrapper.  Wrappers are
-    small, so Spark broadcasts them where their written size allows and otherwise splits large hosts.
+    All pages of a host shape its wrapper.  Tasks merge pages of equal structure first; the distinct structures of a
+    host are then aligned in ``buckets`` by hash, and the results with each other, in an order that doesn't depend on
+    how the table is split.  Every page is read with its host's wrapper.  Wrappers are small, so Spark broadcasts
+    them where their written size allows and otherwise splits large hosts.
     """
     rows = pages.select(F.col("page_id").cast("bigint").alias("page_id"), "url",
                         F.coalesce("html", F.lit("")).alias("html"), host_of(F.col("url")).alias("host"))
-    rank = F.row_number().over(Window.partitionBy("host").orderBy(F.xxhash64("html"), "page_id"))
-    chosen = rows.where("html <> ''").withColumn("rank", rank).where(F.col("rank") <= sample).select("host", "html")
-    wrappers = saved(chosen.groupBy("host").applyInPandas(
-        lambda own: pd.DataFrame({"host": own["host"][:1], "wrapper": json.dumps(infer(sorted(set(own["html"]))))}),
-        "host string, wrapper string"), "wrappers")
+    wrapper = "host string, shape string, wrapper string"
+    outlines = rows.select("host", "html").mapInArrow(_outlines, wrapper)
+    parts = outlines.groupBy("host", F.pmod(F.xxhash64("shape"), F.lit(buckets))).applyInPandas(_merged, wrapper)
+    wrappers = saved(parts.groupBy("host").applyInPandas(_merged, wrapper).drop("shape"), "wrappers")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        plain = json.dumps({"root": "", "fixed": []})
         for batch in batches:
-            found = [_article(h, _wrapper(w or plain)) for h, w in zip(
-                batch.column("html").to_pylist(), batch.column("wrapper").to_pylist())]
+            found = [article(h.as_py(), _shared(w or "[]")) for h, w in zip(batch.column("html"), batch.column("wrapper").to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(found, pa.string())],
                                              names=["page_id", "url", "text"])
 

@@ -27,6 +27,26 @@ def test_extracts_articles_of_several_hosts(spark):
     assert found == {r[0]: r[3] for r in made}
 
 
+def test_keeps_titles_shared_subheadings_and_every_make_of_a_host(spark):
+    """One host with two page makes, neither with an article element; a box is the same on all pages of the first."""
+    made = []
+    for i in range(40):
+        body = [text(i * 7 + k, 25) for k in range(1 + i % 3)]
+        if i % 4:
+            want = [text(i, 4), "Summary", *body]
+            html = (f"<div class=content id=post-{i}><h1>{want[0]}</h1><div class=body><h2>Summary</h2>"
+                    f"{''.join(f'<p>{b}</p>' for b in body)}</div></div><div class=box><p>Made by us</p><p>in town</p></div>")
+        else:
+            want = [text(i, 4), *body]
+            html = f"<table class=old><tr><td><h3>{want[0]}</h3><td>{''.join(f'<p>{b}</p>' for b in body)}</table>"
+        made.append((i, "https://one.example/" + str(i), f"<html><body>{html}</body></html>", "\n\n".join(want)))
+    copies = [(100 + i, "https://copy.example/", "<div><h1>One</h1><p>and the same</p></div>", "One\n\nand the same") for i in range(8)]
+    table = spark.createDataFrame([r[:3] for r in made + copies], "page_id bigint, url string, html string")
+    want = {r[0]: r[3] for r in made + copies}
+    assert {r.page_id: r.text for r in extract_articles(table).collect()} == want
+    assert {r.page_id: r.text for r in extract_articles(table.repartition(7)).collect()} == want
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None, 1), (2, "", "", 1), (None, "no url", "plain text", 1), (3, "http://a/", "<p", 1),
             (4, "http://a/", "<p>a<p>b", 1), (4, "http://a/", "<p>a<p>b", 1), (5, "http://b/", "<div>" * 3000 + "deep", 1)]

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recoflow.llm.common import text_bytes, text_hash
+from recoflow.llm.common import slices, text_bytes, text_hash
 from recoflow.llm.words import LOWER, PUNCTUATION, bytes_and_offsets, find_words, hash_places, mix
 
 #: Notices of common public licences, by family.
@@ -74,7 +74,7 @@ _FILTER_BITS = 18
 
 @dataclass
 class Paragraphs:
-    """Paragraphs (lines) of a batch of texts: bounds in the joined bytes, text, and features."""
+    """Lines or blocks of lines of a batch of texts: bounds in the joined bytes, text, and features."""
 
     start: np.ndarray
     end: np.ndarray
@@ -84,16 +84,23 @@ class Paragraphs:
     grams: np.ndarray  # hash of each feature
 
     @classmethod
-    def of(cls, texts: pa.Array, known: np.ndarray | None = None) -> Paragraphs:
-        """Word n-grams by paragraph, each once; only those in ``known`` (a table by leading bits) if given."""
+    def of(cls, texts: pa.Array, known: np.ndarray | None = None, blocks: bool = False) -> Paragraphs:
+        """Word n-grams by line, each once; only those in ``known`` (a table by leading bits) if given.
+
+        With ``blocks``, a paragraph goes on to the next line without a word, which may hold comment marks.
+        """
         data, offsets = bytes_and_offsets(texts)
         breaks = np.flatnonzero(data == 10) + 1
         start = np.unique(np.concatenate([offsets[:-1], breaks]))
         start = start[start < len(data)]
-        end = np.append(start[1:], len(data))
         places = find_words(data, np.append(start, len(data)), PUNCTUATION)
         hashes = hash_places(LOWER[data], places)
         owner = np.searchsorted(start, places.starts, side="right") - 1
+        if blocks and len(start):
+            after_gap = np.append(True, np.bincount(owner, minlength=len(start))[:-1] == 0)
+            start = start[after_gap | np.isin(start, offsets[:-1])]
+            owner = np.searchsorted(start, places.starts, side="right") - 1
+        end = np.append(start[1:], len(data))
         rows, grams = [], []
         for width in WIDTHS:
             n = max(0, len(hashes) - width + 1)
@@ -214,24 +221,28 @@ def train_classifier(others: list[str], copies: int = 40, steps: int = 250, seed
     return model
 
 
-def scan_licenses(docs: DataFrame, most_examples: int = 2_500, least: float = 0.5) -> DataFrame:
-    """Find the licence notices of every text, paragraph by paragraph.
+def scan_licenses(docs: DataFrame, most_examples: int = 2_500, most_chars: int = 2_000, least: float = 0.5) -> DataFrame:
+    """Find the licence notices of every text, whether on one line or wrapped over several.
 
-    Returns one row for each notice: doc_id, paragraph (its number in the text, from 0), family, probability,
-    similarity (share of the nearest template's n-grams that it holds), confirmed (at least ``least``), notice (the
-    paragraph) and text_key.  A paragraph is a line; the classifier must prefer a family to "no licence".  Null and
+    Returns one row for each notice: doc_id, paragraph (the number of its first line in the text, from 0), family,
+    probability, similarity (share of the nearest template's n-grams that it holds), confirmed (at least ``least``),
+    notice (its lines) and text_key.  The classifier judges single lines and blocks of lines up to an empty one, comment
+    marks aside, and must prefer a family to "no licence".  A block counts where it is confirmed and nearer to a
+    template than each of its lines; lines that aren't confirmed are left out beside one that is.  Null and
     empty texts have no notice, null ids are returned as such, repeated rows each give their rows, further columns
     are not read, and no rows give no rows.
 
-    The classifier is trained on the templates and on one line of each of about ``most_examples`` texts, chosen by a
-    hash.  N-grams that no template has carry no weight, so a paragraph costs little unless it holds some.
+    The classifier is trained on the templates and on one line (its first ``most_chars`` characters) of each of about
+    ``most_examples`` documents, chosen by a hash of id and text, so that copies count like other documents.
+    N-grams that no template has carry no weight, so a paragraph costs little unless it holds some.
     """
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_hash().alias("text_key"),
                        text_bytes().alias("_bytes"))
     share = min(1.0, most_examples / max(1, docs.count()))
     lines = F.split("text", "\n")
-    chosen = docs.where("text <> ''").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)).select(
-        F.substring(F.element_at(lines, (F.pmod(F.xxhash64("text", F.lit(1)), F.size(lines)) + 1).cast("int")), 1, 2000))
+    luck = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000))
+    chosen = docs.where("text <> ''").where(luck < int(share * 1_000_000)).select(F.substring(
+        F.element_at(lines, (F.pmod(F.xxhash64("doc_id", "text", F.lit(1)), F.size(lines)) + 1).cast("int")), 1, most_chars))
     model = docs.sparkSession.sparkContext.broadcast(train_classifier(sorted(r[0] for r in chosen.collect())))
     return rows.mapInArrow(_scan(lambda: model.value, least),
                            "doc_id bigint, paragraph bigint, family string, probability double, similarity double, "
@@ -241,25 +252,42 @@ def scan_licenses(docs: DataFrame, most_examples: int = 2_500, least: float = 0.
 def _scan(model: Callable[[], Classifier], least: float) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = model().known()
-        for whole in batches:
-            for at in range(0, len(whole), 1000):
-                yield _notices(whole.slice(at, 1000), model(), known, least)
+        for batch in (part for whole in batches for part in slices(whole, "_bytes")):
+            yield _notices(batch, model(), known, least)
     return run
 
 
-def _notices(batch: pa.RecordBatch, model: Classifier, known: np.ndarray, least: float) -> pa.RecordBatch:
-    texts = batch.column("_bytes")
-    found = Paragraphs.of(texts, known)
+def _judge(found: Paragraphs, model: Classifier) -> dict[int, tuple[float, str, float]]:
+    """Similarity, family and probability of each paragraph that looks like a notice."""
     p = model.probabilities(found)
     best = p.argmax(axis=1) if len(p) else np.zeros(0, dtype=np.int64)
-    data, _ = bytes_and_offsets(texts)
-    first = np.searchsorted(found.text, np.arange(len(texts)))
-    out = []
+    judged = {}
     for i in np.flatnonzero(best < len(FAMILIES)).tolist():
         low, high = np.searchsorted(found.rows, [i, i + 1])
-        near = float(model.similarity(found.grams[low:high], best[i]))
-        notice = bytes(data[found.start[i]:found.end[i]]).decode().rstrip("\n")
-        out.append((found.text[i], i - first[found.text[i]], FAMILIES[best[i]], p[i, best[i]], near, near >= least, notice))
+        judged[i] = float(model.similarity(found.grams[low:high], best[i])), FAMILIES[best[i]], float(p[i, best[i]])
+    return judged
+
+
+def _notices(batch: pa.RecordBatch, model: Classifier, known: np.ndarray, least: float) -> pa.RecordBatch:
+    texts = batch.column("_bytes")
+    lines, blocks = Paragraphs.of(texts, known), Paragraphs.of(texts, known, blocks=True)
+    by_block: dict[int, dict] = {}
+    for i, judged in _judge(lines, model).items():
+        by_block.setdefault(int(np.searchsorted(blocks.start, lines.start[i], side="right")) - 1, {})[i, i] = judged
+    for b, judged in _judge(blocks, model).items():
+        own = by_block.setdefault(b, {})
+        if judged[0] >= least and judged[0] > max((x[0] for x in own.values()), default=0):
+            low, high = np.searchsorted(lines.start, [blocks.start[b], blocks.end[b]])
+            by_block[b] = {(int(low), int(low + np.flatnonzero(lines.words[low:high])[-1])): judged}
+    data, _ = bytes_and_offsets(texts)
+    first = np.searchsorted(lines.text, np.arange(len(texts)))
+    out = []
+    for _, own in sorted(by_block.items()):
+        confirmed = any(x[0] >= least for x in own.values())
+        for (i, j), (near, family, p) in own.items():
+            if near >= least or not confirmed:
+                notice = bytes(data[lines.start[i]:lines.end[j]]).decode().rstrip("\n")
+                out.append((lines.text[i], i - first[lines.text[i]], family, p, near, near >= least, notice))
     text, *rest = zip(*out) if out else [()] * 7
     text = pa.array(text, pa.int64())
     types = (pa.int64(), pa.string(), pa.float64(), pa.float64(), pa.bool_(), pa.string())

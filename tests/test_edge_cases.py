@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -96,6 +97,25 @@ def test_random_parts_stable_under_repartition(spark):
     assert abs(share - 0.4) <= 4 * math.sqrt(0.24 / len(a))
 
 
+def test_alias_walks_equal_a_plain_walk(spark):
+    # Made-up aliases: a chain of 1,000, a cycle of 40 entered by a chain of 70, and random targets.
+    draw = random.Random(4)
+    to = {i: i + 1 for i in range(1, 1001)} | {2000 + i: 2000 + (i + 1) % 40 for i in range(40)}
+    to |= {3000 + i: 3001 + i for i in range(70)} | {3070: 2017}
+    to |= {i: draw.randrange(5000, 5400) for i in draw.sample(range(5000, 5400), 330)}
+
+    def walk(start):
+        path = [start]
+        while path[-1] in to and to[path[-1]] not in path:
+            path.append(to[path[-1]])
+        final = min(path[path.index(to[path[-1]]):]) if path[-1] in to else path[-1]
+        return final, path.index(final)
+
+    found = resolve_chains(spark.createDataFrame(list(to.items()), "alias_id bigint, canonical_id bigint")).collect()
+    assert len(found) == len(to)
+    assert {r.alias_id: (r.final_id, r.hops) for r in found} == {i: walk(i) for i in to}
+
+
 def test_alias_chains_and_cycles(spark):
     # Made-up alias edges: a chain 1->2->3, a self-alias 5, a cycle 7->8->9->7 entered from 6.
     edges = [(1, 2), (2, 3), (5, 5), (6, 7), (7, 8), (8, 9), (9, 7)]

@@ -98,23 +98,33 @@ class NaiveBayesModel:
         return df.select(*keep, *self.posterior_columns())
 
 
-def predict_counts(examples: DataFrame, counts: DataFrame, keys: Sequence[str], train: Column, num_features: int,
-                   smoothing: float = 1.0) -> DataFrame:
-    """Fit multinomial Naive Bayes on sparse counts and predict every example, by the formulas of ``fit_table``.
+def fit_counts(examples: DataFrame, counts: DataFrame, keys: Sequence[str], num_features: int,
+               smoothing: float = 1.0) -> tuple[DataFrame, float, float]:
+    """Fit multinomial Naive Bayes on sparse counts, by the formulas of ``fit_table``.
 
     ``examples`` is (keys..., label) with labels 0 and 1; ``counts`` is (keys..., bucket, count) for the features that an
-    example has.  Only examples for which ``train`` holds are learned from.  Adds ``prediction``, ties to 0.
-    The model is one row for each feature in use, at most ``num_features`` in all; scoring adds up the
-    counts of an example, so no example is gathered in one row.
+    example has.  The log odds of label 1 are the prior plus, for each feature, its count times its gain.  Returns the
+    gains of features in use (bucket, gain; at most ``num_features`` rows), the gain of all others, and the prior.
     """
     label_1 = F.col("label") == 1.0
-    n_0, n_1 = examples.where(train).agg(F.count_if(~label_1), F.count_if(label_1)).first()
-    learned = counts.join(examples.where(train).select(*keys, "label"), list(keys)).groupBy("bucket").agg(
+    n_0, n_1 = examples.agg(F.count_if(~label_1), F.count_if(label_1)).first()
+    learned = counts.join(examples.select(*keys, "label"), list(keys)).groupBy("bucket").agg(
         F.sum(F.when(label_1, 0.0).otherwise(F.col("count"))).alias("_0"), F.sum(F.when(label_1, F.col("count")).otherwise(0.0)).alias("_1"))
     total_0, total_1 = (v or 0.0 for v in learned.agg(F.sum("_0"), F.sum("_1")).first())
     scale = math.log((total_0 + num_features * smoothing) / (total_1 + num_features * smoothing))
-    gain = F.log((F.coalesce("_1", F.lit(0.0)) + smoothing) / (F.coalesce("_0", F.lit(0.0)) + smoothing)) + scale
-    sums = counts.join(learned, "bucket", "left").groupBy(*keys).agg(F.sum(F.col("count") * gain).alias("_gain"))
-    prior = math.log((n_1 + smoothing) / (n_0 + smoothing))
+    gains = learned.select("bucket", (F.log((F.col("_1") + smoothing) / (F.col("_0") + smoothing)) + scale).alias("gain"))
+    return gains, scale, math.log((n_1 + smoothing) / (n_0 + smoothing))
+
+
+def predict_counts(examples: DataFrame, counts: DataFrame, keys: Sequence[str], train: Column, num_features: int,
+                   smoothing: float = 1.0) -> DataFrame:
+    """Fit Naive Bayes by ``fit_counts`` and predict every example.
+
+    Only examples for which ``train`` holds are learned from.  Adds ``prediction``, ties to 0.  Scoring adds up the
+    counts of an example, so no example is gathered in one row.
+    """
+    gains, unknown, prior = fit_counts(examples.where(train), counts, keys, num_features, smoothing)
+    sums = counts.join(gains, "bucket", "left").groupBy(*keys).agg(
+        F.sum(F.col("count") * F.coalesce("gain", F.lit(unknown))).alias("_gain"))
     return examples.join(sums, list(keys), "left").withColumn(
         "prediction", (F.coalesce("_gain", F.lit(0.0)) + prior > 0).cast("double")).drop("_gain")

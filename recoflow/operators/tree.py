@@ -15,6 +15,13 @@ NUM_FEATURES = 10000
 TREE_SEED = 42
 
 
+def term_counts(df: DataFrame, keys: list[str], tokens_col: str = "tokens", num_buckets: int = NUM_FEATURES) -> DataFrame:
+    """Each row's keys and ``term_counts``, the array of (bucket, count) of its tokens; streams are fine too."""
+    tokens = df.select(*keys, F.coalesce(tokens_col, F.array().cast("array<string>")).alias("_tokens"))
+    hashed = HashingTF(inputCol="_tokens", outputCol="_vector", numFeatures=num_buckets).transform(tokens)
+    return hashed.select(*keys, vector_counts(F.col("_vector")).alias("term_counts"))
+
+
 def term_count_rows(df: DataFrame, keys: list[str], tokens_col: str = "tokens",
                     num_buckets: int = NUM_FEATURES, legacy: bool = False) -> DataFrame:
     """One row per (keys..., bucket) with the number of tokens hashed into it.
@@ -27,9 +34,7 @@ def term_count_rows(df: DataFrame, keys: list[str], tokens_col: str = "tokens",
         tokens = df.select(*keys, F.explode(F.col(tokens_col)).alias("_t"))
         return tokens.groupBy(*keys, legacy_bucket(F.col("_t"), num_buckets).cast("int").alias("bucket")) \
             .agg(F.count(F.lit(1)).cast("double").alias("count"))
-    tokens = df.select(*keys, F.coalesce(tokens_col, F.array().cast("array<string>")).alias("_tokens"))
-    hashed = HashingTF(inputCol="_tokens", outputCol="_vector", numFeatures=num_buckets).transform(tokens)
-    return hashed.select(*keys, F.inline(vector_counts(F.col("_vector"))))
+    return term_counts(df, keys, tokens_col, num_buckets).select(*keys, F.inline("term_counts"))
 
 
 def tree_pipeline(num_features: int = NUM_FEATURES, max_depth: int = 5, max_bins: int = 32,

@@ -19,6 +19,7 @@ from recoflow.functions.text import normalize_text
 from recoflow.operators.aggregates import count_per_key, latest_per_key, top_k
 from recoflow.operators.approx import approx_distinct_per_key, approx_quantiles_per_key
 from recoflow.operators.als_frames import fit_factors
+from recoflow.operators.coverage import choose_by_coverage
 from recoflow.operators.factors import dot, score_pairs
 from recoflow.operators.merge import KEYS, ORDER, latest_ratings as latest_of, merge_batch
 from recoflow.operators.splits import SPLIT_NAMES, id_product_split as id_split, timestamp_split as ts_split
@@ -215,6 +216,18 @@ def onboarding_movie_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return movie_seeds(_valid(spark, data_dir), read_catalog(spark, data_dir))
 
 
+def onboarding_seeds_by_coverage(spark: SparkSession, data_dir: str, count: int = SEED_COUNT, needed: int = 3) -> DataFrame:
+    """Up to ``count`` movies to ask new users about, so that many people have seen at least ``needed`` of them.
+
+    Raters stand for new users.  Movies are chosen one after another, each for the raters who haven't rated
+    enough chosen ones yet.  Columns: step, movie_id, title, helped, ready, share.
+    """
+    catalog = read_catalog(spark, data_dir)
+    rated = _ratings(spark, data_dir).select("user_id", "movie_id").join(catalog.select("movie_id"), "movie_id", "left_semi")
+    steps = choose_by_coverage(rated, "user_id", "movie_id", count, needed)  # at most ``count`` rows
+    return catalog.join(F.broadcast(steps), "movie_id").select("step", "movie_id", "title", "helped", "ready", "share")
+
+
 def latest_seed_answers(answers: DataFrame, seeds: DataFrame) -> DataFrame:
     """Per (user, seed movie): the non-null answer with the latest answered_at, ties by larger answer."""
     about_seeds = answers.where(F.col("answer").isNotNull()).join(

@@ -14,6 +14,7 @@ from recoflow.operators.approx import approx_distinct_per_key, heavy_hitters
 from recoflow.operators.als_frames import fit_factors
 from recoflow.operators.popular import popular_unseen
 from recoflow.operators.spelling import best_within_one_edit
+from recoflow.operators.together import chosen_together
 from recoflow.operators.topk import top_k_by_dot
 from recoflow.plans.models import cached_factors, cached_table, input_state
 from recoflow.plans.movies import assert_new_users
@@ -441,3 +442,37 @@ def implicit_ranking_quality(spark: SparkSession, data_dir: str, k: int = RECS,
     found = F.coalesce("hits", F.lit(0))
     return rankings.join(hits, "ranking", "left").select(
         "ranking", "users", "test_pairs", found.alias("hits"), F.try_divide(found, "test_pairs").alias("recall"))
+
+
+PLAYED_TOGETHER_SQL = f"""WITH {ALIAS_TARGETS_SQL},
+heard AS (SELECT p.user_id, coalesce(a.canonical_id, p.artist_id) AS artist_id
+          FROM artist_plays p LEFT JOIN alias_targets a ON p.artist_id = a.alias_id GROUP BY 1, 2 HAVING sum(p.plays) > 0),
+sizes AS (SELECT artist_id, count(*)::DOUBLE AS n FROM heard GROUP BY 1),
+cells AS (
+  SELECT s.*, a.n AS a, b.n AS b, (SELECT count(DISTINCT user_id) FROM heard)::DOUBLE AS n
+  FROM (SELECT x.artist_id, y.artist_id AS other_id, count(*) AS k FROM heard x JOIN heard y USING (user_id)
+        WHERE x.artist_id <> y.artist_id GROUP BY 1, 2) s
+  JOIN sizes a ON a.artist_id = s.artist_id JOIN sizes b ON b.artist_id = s.other_id),
+scored AS (
+  SELECT artist_id, other_id, k AS shared, CAST(b AS BIGINT) AS other_listeners,
+         2 * (k * ln(k * n / (a * b))
+              + CASE WHEN a > k THEN (a - k) * ln((a - k) * n / (a * (n - b))) ELSE 0 END
+              + CASE WHEN b > k THEN (b - k) * ln((b - k) * n / ((n - a) * b)) ELSE 0 END
+              + CASE WHEN n - a - b + k > 0 THEN (n - a - b + k) * ln((n - a - b + k) * n / ((n - a) * (n - b))) ELSE 0 END) AS score
+  FROM cells WHERE k * n > a * b)
+SELECT artist_id, CAST(row_number() OVER (PARTITION BY artist_id ORDER BY score DESC, other_id) AS INTEGER) AS rank,
+       other_id, shared, other_listeners, score
+FROM scored QUALIFY rank <= 10"""
+
+
+def artists_played_together(spark: SparkSession, data_dir: str, k: int = RECS) -> DataFrame:
+    """For each artist, the ``k`` artists whose listeners overlap with theirs most significantly.
+
+    Aliases are resolved first, and how often someone played an artist doesn't matter.  Columns: artist_id,
+    rank, other_id, shared and other_listeners (numbers of listeners), score (log-likelihood ratio).
+    """
+    path = f"{new_run_dir(spark, 'played-together')}/heard"
+    resolve_aliases(spark, data_dir).where("plays > 0").select("user_id", "artist_id").write.parquet(path)
+    return chosen_together(spark.read.parquet(path), "user_id", "artist_id", k).select(
+        F.col("item").alias("artist_id"), "rank", F.col("other").alias("other_id"), "shared",
+        F.col("other_users").alias("other_listeners"), "score")

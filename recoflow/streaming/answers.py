@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,23 +12,14 @@ from recoflow.plans import movies
 from recoflow.session import new_run_dir
 from recoflow.sources.keyed import merge_keyed, read_keyed
 from recoflow.sources.ratings import quarantined_answers
-from recoflow.streaming.common import file_sink, for_each_batch, stream_table
+from recoflow.streaming.common import file_sink, for_each_batch, kept, stream_table
 
 ANSWERS = "user_id bigint, movie_id bigint, answered_at timestamp, answer bigint"
 LISTS = "user_id bigint, rank int, movie_id bigint, title string, score double"
 
 
-def _kept(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """The table at ``path``, written once: what a stream starts with is fixed for its life, restarts included."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        build().write.parquet(path)
-        return spark.read.parquet(path)
-
-
 def _about_seeds(spark: SparkSession, data_dir: str, out: str, source: DataFrame) -> DataFrame:
-    seeds = _kept(spark, f"{out}/seeds", lambda: movies.onboarding_movie_seeds(spark, data_dir).select("movie_id"))
+    seeds = kept(spark, f"{out}/seeds", lambda: movies.onboarding_movie_seeds(spark, data_dir).select("movie_id"))
     return source.where(F.col("answer").isNotNull()).join(F.broadcast(seeds), "movie_id", "left_semi")
 
 
@@ -90,9 +78,9 @@ def streaming_new_user_recommendations(spark: SparkSession, data_dir: str, out_d
         return fit_factors(train, "user_id", "movie_id", "rating", rank=movies.EXPLICIT_RANK,
                            max_iter=movies.EXPLICIT_ITERATIONS, reg=movies.EXPLICIT_REG).items
 
-    factors = _kept(spark, f"{out}/movie_factors", fit)
-    catalog = _kept(spark, f"{out}/catalog", lambda: movies.load_movies(spark, data_dir).select("movie_id", "title"))
-    raters = _kept(spark, f"{out}/raters", lambda: movies.read_ratings(spark, data_dir).select("user_id").distinct())
+    factors = kept(spark, f"{out}/movie_factors", fit)
+    catalog = kept(spark, f"{out}/catalog", lambda: movies.load_movies(spark, data_dir).select("movie_id", "title"))
+    raters = kept(spark, f"{out}/raters", lambda: movies.read_ratings(spark, data_dir).select("user_id").distinct())
     candidates = factors.withColumnRenamed("id", "movie_id").join(catalog, "movie_id", "left_semi")
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -49,6 +49,15 @@ def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def kept(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table at ``path``, written once: what a stream starts with is fixed for its life, restarts included."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        build().write.parquet(path)
+        return spark.read.parquet(path)
+
+
 def file_sink(stream: DataFrame, path: str, checkpoint: str) -> None:
     """Append a stream to Parquet files at ``path`` exactly once (Spark's file sink log)."""
     run_available(stream.writeStream.outputMode("append").format("parquet").option("path", path),

@@ -10,13 +10,12 @@ changed table is never answered from an old fit.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recoflow.session import new_run_dir
-from recoflow.sources.tables import SCHEMAS, table_path
+from recoflow.sources.tables import table_path
 
 _CACHE: dict[tuple, tuple[DataFrame, DataFrame]] = {}
 _TABLES: dict[tuple, DataFrame] = {}
@@ -31,13 +30,10 @@ def clear_cache() -> None:
 def input_state(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> tuple:
     """A fingerprint of the files behind ``tables``: paths, sizes and modification times.
 
-    It reads no column, only what Spark knows of each file, and changes whenever a table does.
+    It takes one row for each file and opens none, and changes whenever a table does.
     """
-    files = [spark.read.schema(SCHEMAS[t]).parquet(table_path(data_dir, t)).select(
-        F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file"))
-        for t in tables]
-    return tuple(reduce(DataFrame.unionByName, files).distinct().agg(
-        F.count(F.lit(1)), F.bit_xor("file")).first())
+    files = spark.read.format("binaryFile").load([table_path(data_dir, t) for t in tables])
+    return tuple(files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
 
 
 def cached_table(spark: SparkSession, key: tuple, build: Callable[[], DataFrame], job: str

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from recoflow.operators.topk import top_k_by_dot
+from recoflow.operators.topk import best_items, by_length, top_k_by_dot
 
 
 def _brute(users, items, seen, k):
@@ -62,3 +62,30 @@ def test_top_k_without_exclusion(spark):
                        spark.createDataFrame(items, "item_id bigint, features array<float>"), 2)
     rows = sorted((r["user_id"], r["rank"], r["item_id"]) for r in got.collect())
     assert rows == [(1, 1, 11), (1, 2, 10), (2, 1, 12), (2, 2, 10)]
+
+
+@pytest.mark.parametrize("block", [1, 7, 64, 5000])
+def test_items_too_short_to_enter_a_list_are_skipped(block):
+    rng = np.random.default_rng(3)
+    # Made-up factors of very different lengths; every item comes twice, so that all scores tie.
+    factors = np.repeat(rng.normal(size=(1000, 6)) * rng.pareto(1.5, size=(1000, 1)), 2, axis=0)
+    ids = rng.permutation(2000).astype(np.int64)
+    users = rng.normal(size=(40, 6))
+    users[0] = 0
+    seen = [None if u % 3 else np.sort(rng.choice(2500, 300, replace=False)) for u in range(40)]
+    found, scored = best_items(users, seen, by_length(ids, factors), 10, block)
+    for u, (got, scores) in enumerate(found):
+        exact = (factors * users[u]).sum(axis=1)
+        free = ~np.isin(ids, [] if seen[u] is None else seen[u])
+        want = np.lexsort((ids[free], -exact[free]))[:10]
+        assert got.tolist() == ids[free][want].tolist()
+        assert np.array_equal(scores, exact[free][want])
+    assert scored < 0.3 * 40 * 2000 or block == 5000
+
+
+@pytest.mark.parametrize("users,items", [([], [(1, [1.0])]), ([(1, [1.0])], []), ([], [])])
+def test_empty_tables_give_no_lists(spark, users, items):
+    for most in (1, 100):
+        got = top_k_by_dot(spark.createDataFrame(users, "user_id bigint, features array<float>"),
+                           spark.createDataFrame(items, "item_id bigint, features array<float>"), 2, max_broadcast_items=most)
+        assert got.collect() == []

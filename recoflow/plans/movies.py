@@ -704,10 +704,13 @@ def similar_movies(spark: SparkSession, data_dir: str, k: int = ALL_USER_RECS) -
     return recs.select("movie_id", "rank", "similar_movie_id", F.col("score").alias("similarity"))
 
 
-def write_recommendations_by_user(recs: DataFrame, path: str, buckets: int = 64) -> None:
-    """Write recommendations clustered for lookup by user: bucketed folders, sorted by user."""
+def write_recommendations_by_user(recs: DataFrame, path: str, buckets: int = 64, tasks_per_bucket: int = 16) -> None:
+    """Write recommendations clustered for lookup by user: bucketed folders, sorted by user.
+
+    A bucket's users are spread over up to ``tasks_per_bucket`` tasks, each of which writes one file.
+    """
     (recs.withColumn("user_bucket", F.pmod(F.xxhash64("user_id"), F.lit(buckets)))
-     .repartition("user_bucket").sortWithinPartitions("user_id", "rank")
+     .repartition("user_bucket", F.pmod(F.hash("user_id"), F.lit(tasks_per_bucket))).sortWithinPartitions("user_bucket", "user_id", "rank")
      .write.mode("errorifexists").partitionBy("user_bucket").parquet(path))
 
 

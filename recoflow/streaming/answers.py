@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recoflow.operators.aggregates import latest_per_key
-from recoflow.operators.als_frames import fit_factors, grouped, half_step
+from recoflow.operators.als_frames import fit_factors, grouped, half_step, sent
 from recoflow.operators.topk import top_k_by_dot
 from recoflow.plans import movies
 from recoflow.session import new_run_dir
@@ -57,7 +57,7 @@ def solve_profiles(profiles: DataFrame, movie_factors: DataFrame, rank: int = mo
     one get no row.
     """
     rated = profiles.select(F.col("user_id").alias("_u"), F.col("movie_id").alias("_i"), F.col("rating").alias("_r"))
-    return half_step(grouped(rated, "_i", "_u"), movie_factors, rank, reg, False, 1.0).withColumnRenamed("id", "user_id")
+    return half_step(grouped(rated, "_u", "_i"), sent(movie_factors, rank), rank, reg).withColumnRenamed("id", "user_id")
 
 
 def streaming_new_user_recommendations(spark: SparkSession, data_dir: str, out_dir: str | None = None,

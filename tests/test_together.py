@@ -29,6 +29,15 @@ def test_very_active_users_lose_no_pair(spark):
     assert {(r["item"], r["other"]): r["shared"] for r in found} == want
 
 
+def test_pairs_of_items_are_counted_without_a_shuffle_of_pairs(spark, capsys):
+    pairs = spark.createDataFrame([(u, i) for u in range(9) for i in range(u, 30)], "user_id bigint, item_id bigint")
+    found = chosen_together(pairs, "user_id", "item_id", 3, task_pairs=500)
+    found.explain()
+    last = capsys.readouterr().out.split("Exchange")[0]  # all that happens after the last shuffle
+    assert "MapInArrow" in last and "Window" not in last and "Join" not in last
+    assert {tuple(r) for r in found.collect()} == {tuple(r) for r in chosen_together(pairs, "user_id", "item_id", 3).collect()}
+
+
 def test_nobody_plays_together_in_an_empty_table(spark):
     assert chosen_together(spark.createDataFrame([], "user_id bigint, item_id bigint"), "user_id", "item_id", 3).collect() == []
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recoflow.operators.als_frames import fit_factors
-from recoflow.operators.factors import dot
+from recoflow.operators.factors import with_scores
 from recoflow.operators.splits import id_product_split
 from recoflow.plans import movies
 from recoflow.session import new_run_dir
@@ -53,13 +53,10 @@ def refresh_explicit_model(spark: SparkSession, data_dir: str, current_until: st
             publish(spark, out, folders[name])
 
     rated = valid.where(~before["refreshed"]).select("user_id", "movie_id", "rating")
-    for side, key in (("users", "user_id"), ("movies", "movie_id")):  # whom the current model knows, the refreshed one does too
-        known = factors["current", side].select(F.col("id").alias(key), F.col("features").alias(f"current_{side}")).join(
-            factors["refreshed", side].select(F.col("id").alias(key), F.col("features").alias(f"refreshed_{side}")), key)
-        rated = rated.join(known, key, "left")
-    scored = F.col("current_users").isNotNull() & F.col("current_movies").isNotNull()
-    errors = {name: F.sqrt(F.avg(F.when(scored, F.pow(F.col("rating") - dot(F.col(f"{name}_users"), F.col(f"{name}_movies")), 2))))
-              for name in before}
+    for name in before:  # whom the current model knows, the refreshed one does too
+        rated = with_scores(rated, factors[name, "users"], factors[name, "movies"], "user_id", "movie_id", name)
+    scored = F.col("current").isNotNull() & F.col("refreshed").isNotNull()
+    errors = {name: F.sqrt(F.avg(F.when(scored, F.pow(F.col("rating") - F.col(name), 2)))) for name in before}
     found = rated.agg(F.count(F.lit(1)).alias("n_test"), F.count_if(scored).alias("n_scored"),
                       *[e.alias(name) for name, e in errors.items()]).first()
     sizes = valid.agg(*[F.count_if(rows).alias(name) for name, rows in before.items()]).first()

@@ -5,8 +5,9 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
+from recoflow.operators import als_frames
 from recoflow.operators.als_frames import fit_factors
-from recoflow.operators.factors import score_pairs
+from recoflow.operators.factors import score_pairs, with_scores
 from recoflow.plans import movies, music
 
 
@@ -134,3 +135,20 @@ def test_similar_movies_equal_brute_force(spark, small_dir):
         want = sorted(((-float(vecs[m] @ vecs[o]), o) for o in vecs if o != m))[:10]
         assert [o for _, o, _ in rows] == [o for _, o in want]
         assert all(abs(s + w) < 1e-5 for (_, _, s), (w, _) in zip(rows, want))
+
+
+def test_pairs_are_scored_where_they_lie(spark, monkeypatch, capsys):
+    users = spark.createDataFrame([(1, [1.0, 2.0]), (2, [0.5, -1.0])], "id bigint, features array<float>")
+    items = spark.createDataFrame([(7, [3.0, 1.0]), (0, [1.0, 1.0])], "id bigint, features array<float>")
+    rows = [(1, 7, "a"), (1, 7, "a"), (2, 0, "b"), (3, 7, "c"), (1, 9, "d"), (1, None, "e"), (None, 0, "f")]
+    pairs = spark.createDataFrame(rows, "user_id bigint, item_id bigint, note string")
+    expected = sorted([(*r, s) for r, s in zip(rows, [5.0, 5.0, -0.5, None, None, None, None])], key=str)
+    scored = with_scores(pairs, users, items, "user_id", "item_id")
+    scored.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert sorted(map(tuple, scored.collect()), key=str) == expected
+    monkeypatch.setattr(als_frames, "_PIECE_BYTES", 20)  # factors too large to be sent whole
+    assert sorted(map(tuple, with_scores(pairs, users, items, "user_id", "item_id").collect()), key=str) == expected
+    assert score_pairs(pairs, users, items, "user_id", "item_id").count() == 3
+    none = users.limit(0)
+    assert score_pairs(pairs, none, items, "user_id", "item_id").count() == 0

@@ -13,6 +13,7 @@ from recoflow.session import new_run_dir
 
 NUM_FEATURES = 10000
 TREE_SEED = 42
+_TASK_BYTES = 128 << 20  # of examples, with a number for each bucket in use, that one task of a fit holds
 
 
 def term_counts(df: DataFrame, keys: list[str], tokens_col: str = "tokens", num_buckets: int = NUM_FEATURES) -> DataFrame:
@@ -78,6 +79,15 @@ def fit_tree(examples: DataFrame, num_features: int = NUM_FEATURES, max_depth: i
     return PipelineModel(stages=[tf, *fitted.stages])
 
 
+def spread(examples: DataFrame, n_features: int) -> DataFrame:
+    """The ``examples`` in enough partitions for a fit, which holds 4 bytes for each example and feature.
+
+    Vectors are sparse, so their files say little about that size.  Examples already in enough partitions stay there.
+    """
+    parts = -(-examples.count() * n_features * 4 // _TASK_BYTES)
+    return examples.repartition(parts) if parts > 1 and examples.rdd.getNumPartitions() < parts else examples
+
+
 def fit_tree_on_counts(counted: DataFrame, max_depth: int = 5, max_bins: int = 32,
                        impurity: str = "gini", seed: int = TREE_SEED, label_col: str = "label",
                        counts_col: str = "term_counts") -> PipelineModel:
@@ -96,7 +106,8 @@ def fit_tree_on_counts(counted: DataFrame, max_depth: int = 5, max_bins: int = 3
     if not selector.selectedFeatures:
         dt.setFeaturesCol(counts_col)
         return PipelineModel(stages=[dt.fit(counted)])
-    return PipelineModel(stages=[selector, dt.fit(selector.transform(counted))])
+    examples = spread(counted, len(selector.selectedFeatures))
+    return PipelineModel(stages=[selector, dt.fit(selector.transform(examples))])
 
 
 def count_vectors(counts: DataFrame, keys: list[str], num_buckets: int = NUM_FEATURES,

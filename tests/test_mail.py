@@ -8,6 +8,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
 from recoflow.functions.hashing import term_bucket
+from recoflow.operators import tree
 from recoflow.operators.tree import term_count_rows
 from recoflow.plans import mail
 from tests.compare import assert_same_rows, duck
@@ -197,3 +198,17 @@ def test_model_comparison_equals_a_numpy_naive_bayes(spark, folder, request):
     most = int(sum(label[p] for p in train) * 2 > len(train))
     assert [rows["majority"]["ham_as_spam"], rows["majority"]["spam_as_ham"]] == wrong(lambda p: most)
     assert {r["n_test"] for r in rows.values()} == {len(test)} and set(rows) == {"tree", "naive_bayes", "majority"}
+
+
+def test_tree_examples_are_spread_by_their_size_in_memory(spark, monkeypatch):
+    rows = [(float(i % 2), [f"w{i % 7}", f"v{i % 2 if i % 5 else 2}"]) for i in range(60)]
+    counted = HashingTF(inputCol="tokens", outputCol="term_counts", numFeatures=50).transform(
+        spark.createDataFrame(rows, "label double, tokens array<string>").coalesce(1))
+    fit, partitions = tree.DecisionTreeClassifier.fit, []
+    monkeypatch.setattr(tree.DecisionTreeClassifier, "fit",
+                        lambda self, data: partitions.append(data.rdd.getNumPartitions()) or fit(self, data))
+    small = tree.tree_model(tree.fit_tree_on_counts(counted))
+    monkeypatch.setattr(tree, "_TASK_BYTES", 500)
+    large = tree.tree_model(tree.fit_tree_on_counts(counted))
+    assert partitions[0] == 1 and partitions[1] >= 4
+    assert small.toDebugString.split("\n")[1:] == large.toDebugString.split("\n")[1:]

@@ -18,6 +18,8 @@ GROUPS = 32
 MEMBERS = CLASSES // GROUPS
 PAD = CLASSES  # stands before a text and after its end
 FITTED = ("query", "key", "value", "own", "to_group", "to_class", "place")  # weights that are not counted
+_ONES = np.ones(2 * BLOCK, dtype=np.float32)  # a product with them adds up rows
+_AT_ONCE = 32  # blocks whose attention fits a core's cache
 
 
 @dataclass
@@ -55,15 +57,26 @@ def blocks(ids: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
 def attend(w: dict[str, np.ndarray], seen: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     """What the model knows after each token of the last block of ``seen`` (n, 2 * BLOCK)."""
     last = seen[:, BLOCK:]
-    q, k, v = w["query"][last], w["key"][seen], w["value"][seen]
+    q, k, v = w["query"].take(last, axis=0), w["key"].take(seen, axis=0), w["value"].take(seen, axis=0)
     a = q @ k.transpose(0, 2, 1)
     a += w["place"]
     np.exp(a, out=a)
     padded = np.flatnonzero((seen == PAD).any(axis=1))
-    a[padded] *= (seen[padded] != PAD)[:, None]
-    a /= a.sum(axis=-1, keepdims=True) + np.float32(1e-9)
-    z = np.tanh(w["own"][last] + a @ v)
-    return z, {"q": q, "k": k, "v": v, "a": a}
+    if len(padded):
+        a[padded] *= (seen[padded] != PAD)[:, None]
+    a /= (a @ _ONES[:2 * BLOCK] + np.float32(1e-9))[..., None]
+    read = a @ v
+    z = w["own"].take(last, axis=0)
+    z += read
+    np.tanh(z, out=z)
+    return z, {"q": q, "k": k, "v": v, "a": a, "read": read}
+
+
+def _choose(logits: np.ndarray, picked: np.ndarray) -> np.ndarray:
+    """Turn ``logits`` into probabilities, in place; returns the logarithm of each row's ``picked`` one."""
+    np.exp(logits, out=logits)
+    logits /= (logits @ _ONES[:logits.shape[1]])[:, None]
+    return np.log(logits.reshape(-1).take(picked + np.arange(len(logits)) * logits.shape[1]) + np.float32(1e-30))
 
 
 def predict(w: dict[str, np.ndarray], z: np.ndarray, before: np.ndarray, want: np.ndarray,
@@ -72,27 +85,28 @@ def predict(w: dict[str, np.ndarray], z: np.ndarray, before: np.ndarray, want: n
 
     With ``grads``, adds the gradients of the summed loss for the output weights and, as "z", for ``z``.
     """
-    group, member = np.divmod(want, MEMBERS)
-    found = np.zeros(len(want), dtype=np.float32)
-
-    def choose(rows: np.ndarray | slice, weights: str, at: int | None, logits: np.ndarray, picked: np.ndarray) -> None:
-        np.exp(logits, out=logits)
-        logits /= logits.sum(axis=-1, keepdims=True)
-        each = np.arange(len(logits))
-        found[rows] += np.log(logits[each, picked] + np.float32(1e-30))
-        if grads is not None:
-            logits[each, picked] -= 1
-            out = w[weights] if at is None else w[weights][at]
-            grads["z"][rows] += logits @ out.T
-            (grads[weights] if at is None else grads[weights][at])[...] += z[rows].T @ logits
-
-    choose(slice(None), "to_group", None, z @ w["to_group"] + w["pair_group"][before], group)
-    order = np.argsort(group, kind="stable")
-    ends = np.cumsum(np.bincount(group, minlength=GROUPS))
-    for g in range(GROUPS):
-        rows = order[ends[g - 1] if g else 0:ends[g]]
-        if len(rows):
-            choose(rows, "to_class", g, z[rows] @ w["to_class"][g] + w["pair_class"][before[rows], g], member[rows])
+    order = np.argsort((want // MEMBERS).astype(np.int16), kind="stable")  # tokens of a group share its weights
+    z, before, (group, member) = z.take(order, axis=0), before[order], np.divmod(want[order], MEMBERS)
+    ends = np.cumsum(np.bincount(group, minlength=GROUPS)).tolist()
+    parts = [(g, slice(lo, hi)) for g, (lo, hi) in enumerate(zip([0, *ends], ends)) if lo < hi]
+
+    groups = z @ w["to_group"]
+    groups += w["pair_group"].take(before, axis=0)
+    members = w["pair_class"].reshape(-1, MEMBERS).take(before * GROUPS + group, axis=0)
+    for g, rows in parts:
+        members[rows] += z[rows] @ w["to_class"][g]
+    found = np.empty(len(want), dtype=np.float32)
+    found[order] = _choose(groups, group) + _choose(members, member)
+    if grads is not None:
+        each = np.arange(len(want))
+        groups[each, group] -= 1
+        members[each, member] -= 1
+        back = groups @ w["to_group"].T
+        grads["to_group"] += z.T @ groups
+        for g, rows in parts:
+            back[rows] += members[rows] @ w["to_class"][g].T
+            grads["to_class"][g] += z[rows].T @ members[rows]
+        grads["z"][order] += back
     return found
 
 
@@ -206,24 +220,33 @@ def train(counts: np.ndarray, inputs: np.ndarray, targets: np.ndarray, steps: in
 
 def _gradients(w: dict[str, np.ndarray], seen: np.ndarray, want: np.ndarray) -> dict[str, np.ndarray]:
     """Gradients of the mean loss over the real targets."""
-    z, x = attend(w, seen)
+    parts = [slice(at, at + _AT_ONCE) for at in range(0, len(seen), _AT_ONCE)]
+    known = [attend(w, seen[part]) for part in parts]
+    z = np.concatenate([z for z, _ in known])
     real, last = want >= 0, seen[:, BLOCK:]
-    grads = {n: np.zeros_like(w[n]) for n in ("to_group", "to_class")} | {"z": np.zeros_like(z[real])}
+    grads = {n: np.zeros_like(w[n]) for n in ("to_group", "to_class")} | {"z": np.zeros((real.sum(), z.shape[2]), np.float32)}
     predict(w, z[real], last[real], want[real], grads)
     inner = np.zeros_like(z)
     inner[real] = grads.pop("z")
     inner *= 1 - z * z
-    attention = inner @ x["v"].transpose(0, 2, 1)
-    scores = x["a"] * (attention - (attention * x["a"]).sum(axis=-1, keepdims=True))
-
-    def by_class(classes: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        order = np.argsort(classes, axis=None, kind="stable")
-        present, begin = np.unique(classes.reshape(-1)[order], return_index=True)
-        out = np.zeros((CLASSES + 1, rows.shape[-1]), dtype=np.float32)
-        out[present] = np.add.reduceat(rows.reshape(-1, rows.shape[-1])[order], begin)
-        return out
-
-    grads |= {"own": by_class(last, inner), "value": by_class(seen, x["a"].transpose(0, 2, 1) @ inner),
-              "query": by_class(last, scores @ x["k"]), "key": by_class(seen, scores.transpose(0, 2, 1) @ x["q"]),
-              "place": scores.sum(axis=0)}
-    return {n: g / max(1, real.sum()) for n, g in grads.items()}
+
+    width = z.shape[2]
+    of_last, of_seen = (np.empty((*x.shape, 2 * width), dtype=np.float32) for x in (last, seen))
+    grads["place"] = np.zeros_like(w["place"])
+    for part, (_, x) in zip(parts, known):
+        scores = inner[part] @ x["v"].transpose(0, 2, 1)
+        scores -= ((inner[part] * x["read"]) @ _ONES[:width])[..., None]
+        scores *= x["a"]
+        grads["place"] += scores.sum(axis=0)
+        of_last[part, :, :width], of_last[part, :, width:] = inner[part], scores @ x["k"]
+        of_seen[part, :, :width] = x["a"].transpose(0, 2, 1) @ inner[part]
+        of_seen[part, :, width:] = scores.transpose(0, 2, 1) @ x["q"]
+
+    def by_class(classes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        cells = classes.reshape(-1, 1) * (2 * width) + np.arange(2 * width)
+        out = np.bincount(cells.reshape(-1), rows.reshape(-1), (CLASSES + 1) * 2 * width).astype(np.float32).reshape(-1, 2 * width)
+        return out[:, :width], out[:, width:]
+
+    grads["own"], grads["query"] = by_class(last, of_last)
+    grads["value"], grads["key"] = by_class(seen, of_seen)
+    return {n: g / np.float32(max(1, real.sum())) for n, g in grads.items()}

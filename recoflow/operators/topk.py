@@ -165,20 +165,21 @@ def top_k_by_dot(users: DataFrame, items: DataFrame, k: int, exclude: DataFrame
     user_bytes = n_users * (rank * 8 + 200) + (0 if exclude is None else exclude.count() * 8 / n_chunks)
     n_blocks = max(1, math.ceil(n_users / users_per_block), math.ceil(user_bytes / MAX_USER_BYTES))
 
-    def chunk_of(c):
-        return F.pmod(F.xxhash64(c), F.lit(n_chunks))
+    def part_of(c, parts):
+        # An int like the numbers that the other side is copied for: keys of two types would not meet in one task.
+        return F.pmod(F.xxhash64(c), F.lit(parts)).cast("int")
 
-    ub = (base.withColumn("_blk", F.pmod(F.xxhash64("_u"), F.lit(n_blocks)))
+    ub = (base.withColumn("_blk", part_of("_u", n_blocks))
           .withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.lit(n_chunks - 1)))))
     if pairs is not None:
         # Each (user, chunk) carries only the seen items of that chunk, so a
         # group's lists are bounded by the chunk size.
-        per_chunk_seen = pairs.withColumn("_chunk", chunk_of(F.col("_i"))).groupBy("_u", "_chunk").agg(
+        per_chunk_seen = pairs.withColumn("_chunk", part_of("_i", n_chunks)).groupBy("_u", "_chunk").agg(
             F.collect_list("_i").alias("_seen"))
         ub = ub.join(per_chunk_seen, ["_u", "_chunk"], "left")
     else:
         ub = ub.withColumn("_seen", F.lit(None).cast("array<bigint>"))
-    ib = (it.withColumn("_chunk", chunk_of(F.col("_i")))
+    ib = (it.withColumn("_chunk", part_of("_i", n_chunks))
           .withColumn("_blk", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))))
 
     def score_pair(upd: pd.DataFrame, ipd: pd.DataFrame) -> pd.DataFrame:

@@ -55,6 +55,22 @@ def test_top_k_matches_brute_force(spark, max_items, block):
     assert len(by_user[1]) == 5
 
 
+def test_blocks_of_users_meet_all_items_in_many_tasks(spark):
+    rng = np.random.default_rng(5)  # made-up factors
+    users, items = ([(i, rng.normal(size=3).astype(np.float32).tolist()) for i in range(n)] for n in (60, 90))
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        got = top_k_by_dot(spark.createDataFrame(users, "user_id bigint, features array<float>"),
+                           spark.createDataFrame(items, "item_id bigint, features array<float>"), 4, max_broadcast_items=25,
+                           users_per_block=9).collect()
+    finally:
+        spark.conf.set(setting, before)
+    want = {(u, rank, i) for u, best in _brute(users, items, {}, 4).items() for rank, (i, _) in enumerate(best, 1)}
+    assert len(got) == len(want) and {(r["user_id"], r["rank"], r["item_id"]) for r in got} == want
+
+
 def test_top_k_without_exclusion(spark):
     users = [(1, [1.0, 0.0]), (2, [0.0, 1.0])]
     items = [(10, [1.0, 1.0]), (11, [2.0, 0.0]), (12, [0.0, 3.0]), (13, [1.0, 1.0])]

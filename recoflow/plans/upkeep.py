@@ -91,11 +91,18 @@ def store_ratings(spark: SparkSession, data_dir: str, output_dir: str) -> None:
     publish(spark, output_dir, folder)
 
 
-def _rows_of(table: DataFrame, users: DataFrame, how: str) -> DataFrame:
-    """Rows of ``table`` that belong to ``users`` ("left_semi") or don't ("left_anti")."""
+def _joined(table: DataFrame, users: DataFrame, how: str) -> DataFrame:
+    """``table`` joined to the ``users`` that its rows belong to; movie factors belong to nobody."""
     if "side" not in table.columns:
         return table.join(users, "user_id", how)
-    return table.join(users.select(F.lit("user").alias("side"), F.col("user_id").alias("id")), ["side", "id"], how)
+    return table.join(users.withColumnRenamed("user_id", "id").withColumn("side", F.lit("user")), ["side", "id"], how)
+
+
+def _sizes(spark: SparkSession, folder: str, users: DataFrame) -> dict[str, tuple[int, int]]:
+    """For each stored table, its rows and how many of them belong to ``users``."""
+    marked = users.withColumn("asked", F.lit(True))
+    return {name: tuple(_joined(spark.read.parquet(f"{folder}/{name}"), marked, "left").agg(F.count(F.lit(1)), F.count("asked")).first())
+            for name in STORED}
 
 
 def erase_users(spark: SparkSession, requests: DataFrame, output_dir: str) -> DataFrame:
@@ -112,22 +119,23 @@ def erase_users(spark: SparkSession, requests: DataFrame, output_dir: str) -> Da
     before = published(spark, output_dir)
     if before is None:
         raise ValueError(f"no stored ratings are published at {output_dir}")
-    folder = _new_folder(spark, output_dir, "stored")
-    users = requests.select("user_id").distinct()
-
-    def left(at: str) -> int:
-        return sum(_rows_of(spark.read.parquet(f"{at}/{name}"), users, "left_semi").count() for name in STORED)
-
-    after = before
-    if left(before):
-        for name in STORED[:-1]:
-            _rows_of(spark.read.parquet(f"{before}/{name}"), users, "left_anti").write.parquet(f"{folder}/{name}")
-        _stored_factors(*(spark.read.parquet(f"{folder}/{name}") for name in ("ratings", "profiles"))).write.parquet(
-            f"{folder}/factors")
-        if left(folder):
-            raise RuntimeError(f"rows of erased users are left in {folder}; nothing was published")
-        publish(spark, output_dir, folder)
-        after = folder
-    return spark.createDataFrame(
-        [(name, *(spark.read.parquet(f"{at}/{name}").count() for at in (before, after))) for name in STORED],
-        "stored_table string, rows_before bigint, rows_after bigint")
+    # Every table is joined to the requests, so they are worked out once.  Counting them first lets Spark see whether
+    # they are few enough to go to the tables, which then stay where they are.
+    users = requests.select("user_id").distinct().persist()
+    try:
+        users.count()
+        old = new = _sizes(spark, before, users)
+        if any(asked for _, asked in old.values()):
+            folder = _new_folder(spark, output_dir, "stored")
+            for name in STORED[:-1]:
+                _joined(spark.read.parquet(f"{before}/{name}"), users, "left_anti").write.parquet(f"{folder}/{name}")
+            _stored_factors(*(spark.read.parquet(f"{folder}/{name}") for name in ("ratings", "profiles"))).write.parquet(
+                f"{folder}/factors")
+            new = _sizes(spark, folder, users)
+            if any(asked for _, asked in new.values()):
+                raise RuntimeError(f"rows of erased users are left in {folder}; nothing was published")
+            publish(spark, output_dir, folder)
+    finally:
+        users.unpersist()
+    return spark.createDataFrame([(name, old[name][0], new[name][0]) for name in STORED],
+                                 "stored_table string, rows_before bigint, rows_after bigint")

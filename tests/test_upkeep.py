@@ -83,6 +83,34 @@ def test_erased_users_leave_every_table(spark, small_dir, scratch, monkeypatch):
     assert published(spark, scratch) == after
 
 
+def test_requests_are_worked_out_once_and_odd_rows_stay(spark, scratch):
+    # Made-up ratings: a repeated one, a rejected one without a movie, and no profiles at all.
+    rated = "user_id bigint, movie_id bigint, rating double, rated_at bigint"
+    ratings = spark.createDataFrame([(u, m, float(1 + (u + m) % 5), u * m) for u in range(1, 7) for m in (10, 20, 30)] + [(2, 10, 3.0, 20)] * 2, rated)
+    tables = {"ratings": ratings, "quarantine": spark.createDataFrame([(1, None, 3.0, 5), (2, None, None, 5), (2, None, None, 5)], rated),
+              "current_ratings": ratings.distinct(), "profiles": ratings.select("user_id", "movie_id", "rating").limit(0),
+              "factors": spark.createDataFrame([("user", 1, [1.0]), ("movie", 1, [1.0])], "side string, id bigint, features array<float>")}
+    for name, table in tables.items():
+        table.write.parquet(f"{scratch}/first/{name}")
+    publish(spark, scratch, f"{scratch}/first")
+
+    evaluated = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def asking(user):
+        evaluated.add(1)
+        return user
+
+    held = len(spark.sparkContext._jsc.getPersistentRDDs())
+    requests = spark.createDataFrame([(1,), (1,), (99,), (None,)], "id bigint").select(asking("id").alias("user_id"))
+    found = {r["stored_table"]: (r["rows_before"], r["rows_after"]) for r in upkeep.erase_users(spark, requests, scratch).collect()}
+    assert evaluated.value == 4
+    assert len(spark.sparkContext._jsc.getPersistentRDDs()) == held
+    train = ratings.where("user_id != 1 and user_id * movie_id % 10 <= 3")
+    factors = sum(train.select(c).distinct().count() for c in ("user_id", "movie_id"))
+    assert found == {"ratings": (20, 17), "quarantine": (3, 2), "current_ratings": (18, 15), "profiles": (0, 0), "factors": (2, factors)}
+
+
 def test_nothing_to_erase_from(spark, scratch):
     with pytest.raises(ValueError, match="published"):
         upkeep.erase_users(spark, spark.createDataFrame([(1,)], "user_id bigint"), scratch)

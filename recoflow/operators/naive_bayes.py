streaming_inbox_filter: learn the words once, without a join when labels are plain

Symptom: before the inbox is filtered, learning the word model moved about ten times as much data as the mail takes on disk.
Evidence: all word counts were added up twice, once for the totals and once for the gains of single words. Each time they were shuffled by message, class and word, and then again by message, only to learn the class that they had been counted under.
Fix: the sums, one row for each hashed word and never over 10,000, are worked out once. Word counts keep their class. They are still joined to the messages if any message has several classes or no path.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 745 -> 661 s, shuffle 1.28 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.20 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2685 -> 1469 s, shuffle 7.90 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 1.15 GB, longest task 46 -> 52 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 865 -> 606 s, shuffle 1.28 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.20 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 236 -> 235 MB.

@@ -103,13 +103,17 @@ def fit_counts(examples: DataFrame, counts: DataFrame, keys: Sequence[str], num_
     """Fit multinomial Naive Bayes on sparse counts, by the formulas of ``fit_table``.
 
     ``examples`` is (keys..., label) with labels 0 and 1; ``counts`` is (keys..., bucket, count) for the features that an
-    example has.  The log odds of label 1 are the prior plus, for each feature, its count times its gain.  Returns the
+    example has.  Counts that have a ``label`` count for it, and others for that of their example.  The log odds of label 1 are the prior plus, for each feature, its count times its gain.  Returns the
     gains of features in use (bucket, gain; at most ``num_features`` rows), the gain of all others, and the prior.
     """
     label_1 = F.col("label") == 1.0
     n_0, n_1 = examples.agg(F.count_if(~label_1), F.count_if(label_1)).first()
-    learned = counts.join(examples.select(*keys, "label"), list(keys)).groupBy("bucket").agg(
+    if "label" not in counts.columns:
+        counts = counts.join(examples.select(*keys, "label"), list(keys))
+    learned = counts.groupBy("bucket").agg(
         F.sum(F.when(label_1, 0.0).otherwise(F.col("count"))).alias("_0"), F.sum(F.when(label_1, F.col("count")).otherwise(0.0)).alias("_1"))
+    # Totals and gains both need these sums, at most ``num_features`` rows, so all counts are added up once.
+    learned = counts.sparkSession.createDataFrame(learned.toArrow())
     total_0, total_1 = (v or 0.0 for v in learned.agg(F.sum("_0"), F.sum("_1")).first())
     scale = math.log((total_0 + num_features * smoothing) / (total_1 + num_features * smoothing))
     gains = learned.select("bucket", (F.log((F.col("_1") + smoothing) / (F.col("_0") + smoothing)) + scale).alias("gain"))

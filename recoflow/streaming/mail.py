@@ -29,7 +29,12 @@ def fit_word_model(spark: SparkSession, data_dir: str, mailbox: str) -> DataFram
     """
     others = ~_in_mailbox(mailbox)
     messages = read_mail_lines(spark, data_dir).where(others).select("path", class_label().alias("label")).distinct()
-    counts = message_term_counts(spark, data_dir).where(others).drop("label")
+    counts = message_term_counts(spark, data_dir).where(others)
+    labelled, paths = messages.agg(F.count(F.lit(1)), F.countDistinct("path")).first()
+    if labelled > paths:
+        # Some message is in several classes, each of which its words count for, or has no path, so that they count for
+        # none.  That takes a join with the messages; otherwise the words' own labels do.
+        counts = counts.drop("label")
     gains, unknown, prior = fit_counts(messages, counts, ["path"], NUM_FEATURES)
     buckets = spark.range(NUM_FEATURES).select(F.col("id").cast("int").alias("bucket"))
     return buckets.join(gains, "bucket", "left").select("bucket", F.coalesce("gain", F.lit(unknown)).alias("gain")).unionByName(

@@ -38,6 +38,12 @@ def _current_versions(spark: SparkSession, table_dir: str) -> list[tuple[int, in
     return [(r["bucket"], r["v"]) for r in rows]
 
 
+def _written_buckets(spark: SparkSession, table_dir: str, version: int) -> DataFrame:
+    """The buckets that ``version`` wrote, told by their folders: one row for each file, and none is opened."""
+    files = spark.read.format("binaryFile").load(f"{table_dir}/data")
+    return files.where(F.col("version") == version).select("bucket").distinct()
+
+
 def read_keyed(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
     """The current rows of a keyed table (empty with ``schema`` when it has none)."""
     current = _current_versions(spark, table_dir)
@@ -83,7 +89,5 @@ def merge_keyed(spark: SparkSession, table_dir: str, updates: DataFrame, keys: S
     version = max(time.time_ns(), newest + 1 + secrets.randbelow(1 << 20))
     staged = merged.select(*cols, "bucket").withColumn("version", F.lit(version))
     staged.write.mode("append").partitionBy("bucket", "version").parquet(f"{table_dir}/data")
-    written = spark.read.parquet(f"{table_dir}/data").where(F.col("version") == version) \
-        .select("bucket").distinct()
-    (written.coalesce(1).withColumn("version", F.lit(version))
+    (_written_buckets(spark, table_dir, version).coalesce(1).withColumn("version", F.lit(version))
      .write.mode("append").partitionBy("version").parquet(f"{table_dir}/_commits"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import random
@@ -227,6 +228,31 @@ def test_declared_schema_rejects_type_mismatch(spark, scratch):
         read_table(spark, scratch, "movie_ratings").collect()
 
 
+def test_upsert_of_odd_rows(spark, scratch):
+    # Made-up ratings with null user ids; the batch has a later, an earlier, a new and a repeated one.
+    def rows(*found):
+        return spark.createDataFrame([(u, m, r, at, dt.datetime(2024, 1, 1)) for u, m, r, at in found], movies.CURRENT_SCHEMA)
+
+    movies.write_current_ratings(rows((1, 1, 3.0, 5), (2, 1, 3.0, 5), (3, 1, 3.0, 5), (None, 1, 3.0, 5), (None, 2, 3.0, 5)), scratch)
+    batch = rows((1, 1, 4.0, 6), (2, 1, 1.0, 4), (9, 1, 3.0, 5), (9, 1, 3.0, 5), (None, 1, 5.0, 9), (None, 3, 5.0, 9))
+    merged = {(1, 1, 4.0, 6), (2, 1, 3.0, 5), (3, 1, 3.0, 5), (9, 1, 3.0, 5), (None, 1, 5.0, 9), (None, 2, 3.0, 5), (None, 3, 5.0, 9)}
+    for given, counts in ((batch, (3, 1, 1)), (batch, (2, 0, 3)), (batch.limit(0), (0, 0, 0))):
+        assert tuple(movies.upsert_table(spark, scratch, given).first()) == counts
+        found = [tuple(r)[:4] for r in movies.read_current_ratings(spark, scratch).collect()]
+        assert len(found) == len(merged) and set(found) == merged
+
+
+def test_written_buckets_are_found_without_reading_rows(spark, scratch):
+    from recoflow.sources import keyed
+    for bucket, version in ((3, 7), (5, 7), (5, 8)):
+        folder = f"{scratch}/data/bucket={bucket}/version={version}"
+        os.makedirs(folder)
+        for part in (0, 1):  # made-up text that no Parquet reader could open
+            with open(f"{folder}/part-{part}.parquet", "w") as f:
+                f.write("not a table")
+    assert sorted(r["bucket"] for r in keyed._written_buckets(spark, scratch, 7).collect()) == [3, 5]
+
+
 def test_upsert_job_equals_latest(spark, odd_dir, scratch):
     got = movies.upsert_ratings_job(spark, odd_dir, output_dir=f"{scratch}/u")
     want = movies.latest_ratings(spark, odd_dir).drop("versions")
